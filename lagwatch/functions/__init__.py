@@ -7,9 +7,11 @@ from lagwatch.functions.expressions import (
     clean_text,
     cohort_month,
     day_lag,
+    exact_fraction,
     exact_pct,
     label_ordinal,
     latest_stage_time,
+    monday_of,
     normalized_payment,
     outcome_end,
     pct_point_change,
@@ -24,9 +26,11 @@ __all__ = [
     "clean_text",
     "cohort_month",
     "day_lag",
+    "exact_fraction",
     "exact_pct",
     "label_ordinal",
     "latest_stage_time",
+    "monday_of",
     "normalized_payment",
     "outcome_end",
     "pct_point_change",

@@ -136,3 +136,20 @@ def clean_text(text: ColumnOrName) -> Column:
 def normalized_payment(payment: ColumnOrName = "payment_method_type") -> Column:
     """Payment type with case and surrounding white space ignored (``cod`` is ``COD``)."""
     return F.upper(clean_text(payment))
+
+
+def exact_fraction(num: ColumnOrName, den: ColumnOrName) -> Column:
+    """num / den as a decimal with 18 places, for exact ordering and equality of ratios.
+
+    Equal fractions give equal values and distinct fractions with denominators
+    below 10^8 stay distinct and correctly ordered, which doubles do not
+    guarantee.  Null when den is 0 or null.
+    """
+    n, d = _col(num), _col(den)
+    return F.when(d > 0, n.cast("decimal(38,18)") / d.cast("decimal(20,0)"))
+
+
+def monday_of(ts: ColumnOrName) -> Column:
+    """Date of the Monday that starts the week holding ``ts``."""
+    d = F.to_date(_col(ts))
+    return F.date_sub(d, (F.dayofweek(d) + F.lit(5)) % F.lit(7))

@@ -71,14 +71,21 @@ def bucket_pivot(lagged_rows: DataFrame, by: Sequence[str], tail: bool = False)
     return pivot.withColumn("fd_ratio_pct", safe_pct("fd_packages", "total_packages"))
 
 
-def fd_concentration_summary(base: DataFrame, anchor: str = "tts_time", ordered: bool = True) -> DataFrame:
+def fd_concentration_summary(
+    base: DataFrame, anchor: str = "tts_time", ordered: bool = True, keys: Sequence[str] = ()
+) -> DataFrame:
     """Per month, market and bucket: failed, delivered and total packages, the
-    failure ratio, and each bucket's share of the month's failures and successes."""
-    pivot = bucket_pivot(lagged(base, anchor), ["month", "market_code", "bucket"])
-    out = concentration(pivot).withColumn("time_lag_bucket", bucket_label("bucket"))
+    failure ratio, and each bucket's share of the month's failures and successes.
+
+    ``keys`` adds leading grouping columns (such as the snapshot value) so
+    several independent summaries come out of one pass.
+    """
+    cell = [*keys, "month", "market_code"]
+    pivot = bucket_pivot(lagged(base, anchor), [*cell, "bucket"])
+    out = concentration(pivot, by=cell).withColumn("time_lag_bucket", bucket_label("bucket"))
     if ordered:
-        out = out.orderBy("month", "market_code", "bucket")
-    return out.select(*SUMMARY_COLUMNS)
+        out = out.orderBy(*cell, "bucket")
+    return out.select(*keys, *SUMMARY_COLUMNS)
 
 
 def rts_fd_concentration_summary(base: DataFrame, ordered: bool = True) -> DataFrame:

@@ -113,6 +113,49 @@ def base_extraction(
     return package_join(f, lg).select(*EXTRACT_COLUMNS)
 
 
+def snapshot_history_extract(
+    fulfillment: DataFrame, logistics: DataFrame, snapshots: DataFrame, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The extract of several snapshots at once, each joined to the logistics
+    copy with the same ``ds`` value (kept as a leading ``ds`` column).
+
+    ``snapshots`` is a one-column DataFrame of the ``ds`` values wanted; the
+    rows of each value equal ``base_extraction`` pinned to that value for both
+    tables, and one pass over the data serves all of them.
+    """
+    f = fulfillment.join(snapshots, "ds", "left_semi")
+    f = market_filter(f, scope.markets)
+    f = sla_filter(f, scope.sla_flag, scope.max_order_to_rts_days)
+    f = terminal_filter(f, scope.terminal_statuses)
+    f = date_window_filter(f, scope.start, scope.end).select(
+        "ds",
+        "tracking_reference",
+        "market_code",
+        "buyer_account_id",
+        cohort_month("fulfillment_date").alias("month"),
+        "fulfillment_date",
+        classify_outcome("terminal_delivery_status").alias("outcome"),
+        "payment_method_type",
+        "buyer_risk_segment",
+        "category_level2_name",
+    )
+    lg = market_filter(logistics.join(snapshots, "ds", "left_semi"), scope.markets)
+    lg = lg.select(
+        "ds",
+        "tracking_reference",
+        "market_code",
+        stage_time("rts").alias("rts_time"),
+        stage_time("tts").alias("tts_time"),
+        stage_time("fd").alias("fd_time"),
+        stage_time("delivered").alias("delivered_time"),
+        "is_tts_on_time",
+        "is_rts_on_time",
+        "backlog_aging_days_from_handover",
+        "handover_timestamp",
+    )
+    return f.join(lg, ["ds", *PACKAGE_KEY]).select("ds", *EXTRACT_COLUMNS)
+
+
 def with_lag(base: DataFrame, anchor: str = "tts_time") -> DataFrame:
     """Add ``lag_days`` from ``anchor`` to the outcome's own end time, without filtering."""
     return base.withColumn("lag_days", day_lag(outcome_end(), anchor))

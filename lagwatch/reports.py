@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lagwatch.plans import distributions, extract
+from lagwatch.plans import approximate, breakdowns, diagnostics, distributions, extract, interventions, jobs, quality
 from lagwatch.sources import load_tables
+from lagwatch.streaming import feed_reports
+from lagwatch.streaming.feed import FeedTables
+from lagwatch.workdir import job_folder
 
 
 def _base(spark: SparkSession, root: str) -> DataFrame:
@@ -42,3 +45,408 @@ def fd_concentration_summary(spark: SparkSession, root: str) -> DataFrame:
 def rts_fd_concentration_summary(spark: SparkSession, root: str) -> DataFrame:
     """The concentration summary measured from ready-to-ship."""
     return distributions.rts_fd_concentration_summary(_base(spark, root))
+
+
+def _tables(spark: SparkSession, root: str):
+    return load_tables(spark, root)
+
+
+def _lagged(spark: SparkSession, root: str, anchor: str = "tts_time") -> DataFrame:
+    return extract.lagged(_base(spark, root), anchor)
+
+
+def _summary(spark: SparkSession, root: str) -> DataFrame:
+    return distributions.fd_concentration_summary(_base(spark, root), ordered=False)
+
+
+def _monthly(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.monthly_fd_overview(_lagged(spark, root))
+
+
+def _open(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return extract.open_packages(t.fulfillment, t.logistics)
+
+
+# Diagnostics of the analysis findings.
+
+
+def fd_ratio_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Does the failure ratio rise with transit days, and do the two latest buckets lead?"""
+    return diagnostics.fd_ratio_trend(_summary(spark, root))
+
+
+def peak_separation(spark: SparkSession, root: str) -> DataFrame:
+    """Buckets where successes and failures peak, and the gap between them."""
+    return diagnostics.peak_separation(_summary(spark, root))
+
+
+def healthy_window_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of successes in the 2-3 day window and success rates inside versus outside it."""
+    return diagnostics.healthy_window_share(_summary(spark, root))
+
+
+def monthly_fd_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Failures, failure ratio and tail share of failures per month and market."""
+    return _monthly(spark, root)
+
+
+def structural_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Which market persistently carries the highest tail share of failures."""
+    return diagnostics.structural_backlog(_monthly(spark, root))
+
+
+def tail_spike(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month jumps in each market's tail share of failures."""
+    return diagnostics.tail_spike(_monthly(spark, root))
+
+
+def masked_tail(spark: SparkSession, root: str) -> DataFrame:
+    """Markets whose failure ratio improves while the tail share stays flat."""
+    return diagnostics.masked_tail(_monthly(spark, root))
+
+
+def bucket_spike(spark: SparkSession, root: str) -> DataFrame:
+    """Day buckets whose failure ratio spikes against both neighbours."""
+    return diagnostics.bucket_spike(_summary(spark, root))
+
+
+def ramp_up_month(spark: SparkSession, root: str) -> DataFrame:
+    """Markets whose first month is an unrepresentative ramp-up."""
+    return diagnostics.ramp_up_month(_monthly(spark, root))
+
+
+def baseline_risk_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Failure ratio and concentrations per market and bucket over the baseline months."""
+    return diagnostics.baseline_risk_curve(_lagged(spark, root))
+
+
+def stage_elapsed_time(spark: SparkSession, root: str) -> DataFrame:
+    """Elapsed seconds and days between journey stages per extract row."""
+    return diagnostics.stage_elapsed_time(_base(spark, root))
+
+
+def monotone_fd_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Closest non-decreasing failure-ratio curve per market over the baseline."""
+    return breakdowns.monotone_fd_curve(diagnostics.baseline_risk_curve(_lagged(spark, root)))
+
+
+def fd_ratio_confidence_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Wilson score interval of every bucket's failure ratio."""
+    return breakdowns.fd_ratio_confidence_interval(_summary(spark, root))
+
+
+def tail_share_changepoint(spark: SparkSession, root: str) -> DataFrame:
+    """Week where each market's weekly tail share best splits into two levels."""
+    return breakdowns.tail_share_changepoint(interventions.weekly_tail_monitor(_lagged(spark, root)))
+
+
+# Work lists and buyer rules.
+
+
+def aged_cod_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Open cash-on-delivery packages a week or more past pickup, for buyer contact."""
+    return interventions.aged_cod_contacts(_open(spark, root))
+
+
+def intervention_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Open packages three days or more past pickup, for operational intervention."""
+    return interventions.intervention_queue(_open(spark, root))
+
+
+def open_backlog_age(spark: SparkSession, root: str) -> DataFrame:
+    """Open packages per market by days since pickup."""
+    return interventions.open_backlog_age(_open(spark, root))
+
+
+def lag_day_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Failures at exactly six days after pickup, by carrier backlog age and on-time flag."""
+    return interventions.lag_day_drilldown(_lagged(spark, root))
+
+
+def weekly_tail_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly tail share of failures per market with an escalation flag."""
+    return interventions.weekly_tail_monitor(_lagged(spark, root))
+
+
+def late_only_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers whose failures all followed late delivery."""
+    return interventions.late_only_buyers(_lagged(spark, root))
+
+
+def cod_block_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Block-list candidates after removing late-only buyers."""
+    t = _tables(spark, root)
+    late = interventions.late_only_buyers(_lagged(spark, root))
+    return interventions.cod_block_candidates(t.block_list, late)
+
+
+def delivery_kpi(spark: SparkSession, root: str) -> DataFrame:
+    """Share delivered within three days of pickup and early versus late failure ratios."""
+    return interventions.delivery_kpi(_lagged(spark, root))
+
+
+def buyer_failure_history(spark: SparkSession, root: str) -> DataFrame:
+    """Failed, tail-failed and delivered packages per buyer and market."""
+    return interventions.buyer_failure_history(_lagged(spark, root))
+
+
+def top_failing_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty buyers with the most failed packages in each market."""
+    return interventions.top_failing_buyers(interventions.buyer_failure_history(_lagged(spark, root)))
+
+
+def block_list_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many block-listed buyers have failures, late-only failures or no history."""
+    t = _tables(spark, root)
+    lagged_rows = _lagged(spark, root)
+    return interventions.block_list_coverage(
+        t.block_list,
+        interventions.buyer_failure_history(lagged_rows),
+        interventions.late_only_buyers(lagged_rows),
+    )
+
+
+# Breakdowns and scope summaries.
+
+
+def fd_concentration_by_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Failure ratio and concentration per payment type and bucket."""
+    return breakdowns.fd_concentration_by_payment(_lagged(spark, root))
+
+
+def fd_ratio_by_risk_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Failure ratio per buyer risk segment and bucket."""
+    return breakdowns.fd_ratio_by_risk_segment(_lagged(spark, root))
+
+
+def category_fd_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Failures, tail failures and failure ratio per market and product category."""
+    return breakdowns.category_fd_ratio(_lagged(spark, root))
+
+
+def top_tail_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Per market, the five categories with the highest tail share of failures."""
+    return breakdowns.top_tail_categories(breakdowns.category_fd_ratio(_lagged(spark, root)))
+
+
+def fd_concentration_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Failure counts and ratio per bucket by month and market, by month, and overall."""
+    return breakdowns.fd_concentration_rollup(_lagged(spark, root))
+
+
+def on_time_flag_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Failure ratio by the logistics on-time flags."""
+    return breakdowns.on_time_flag_outcomes(_base(spark, root))
+
+
+def payment_fd_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Failures, failure ratio and tail share per month, market and payment type."""
+    return breakdowns.payment_fd_overview(_lagged(spark, root))
+
+
+def tail_share_by_pickup_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Failures and tail share per market and weekday of pickup."""
+    return breakdowns.tail_share_by_pickup_weekday(_lagged(spark, root))
+
+
+def lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th percentile of pickup-to-outcome days."""
+    return breakdowns.lag_percentiles(_lagged(spark, root))
+
+
+def conflicting_outcome_packages(spark: SparkSession, root: str) -> DataFrame:
+    """Packages of the extract with both failed and delivered rows."""
+    return breakdowns.conflicting_outcome_packages(_base(spark, root))
+
+
+def lag_exclusion_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Packages kept by the lag distribution or dropped, with the reason."""
+    return breakdowns.lag_exclusion_audit(_base(spark, root))
+
+
+def sla_compliance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Finished packages per month and market and how many pass the SLA rule."""
+    return breakdowns.sla_compliance_summary(_tables(spark, root).fulfillment)
+
+
+def status_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and packages per month, market and status in the newest snapshot."""
+    return breakdowns.status_mix_by_month(_tables(spark, root).fulfillment)
+
+
+def split_outcome_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose packages ended differently."""
+    return breakdowns.split_outcome_orders(_tables(spark, root).fulfillment)
+
+
+def cohort_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Packages surviving each step from fulfillment to a valid pickup lag."""
+    t = _tables(spark, root)
+    base = extract.base_extraction(t.fulfillment, t.logistics)
+    return breakdowns.cohort_funnel(t.fulfillment, base, extract.lagged(base))
+
+
+# Data checks.
+
+
+def package_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Key problems between the newest snapshots, per market."""
+    t = _tables(spark, root)
+    return quality.package_key_audit(t.fulfillment, t.logistics)
+
+
+def stage_order_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Packages whose resolved journey times are out of order, per market."""
+    return quality.stage_order_violations(_tables(spark, root).logistics)
+
+
+def updated_variant_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How updated stage times relate to their primary values, per market and stage."""
+    return quality.updated_variant_audit(_tables(spark, root).logistics)
+
+
+def duplicate_row_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and exact repeats across the four source tables."""
+    t = _tables(spark, root)
+    return quality.duplicate_row_audit(t.fulfillment, t.logistics, t.tracking, t.block_list)
+
+
+def snapshot_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots held by each snapshot table."""
+    t = _tables(spark, root)
+    return quality.snapshot_inventory(t.fulfillment, t.logistics)
+
+
+def snapshot_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Packages whose statuses changed between the two newest fulfillment snapshots."""
+    return quality.snapshot_status_changes(_tables(spark, root).fulfillment)
+
+
+def handover_gap_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Packages handed to the current carrier more than a day after pickup."""
+    return quality.handover_gap_audit(_tables(spark, root).logistics)
+
+
+def delivery_survival_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of picked-up packages still without an outcome after each day."""
+    return quality.delivery_survival_curve(_tables(spark, root).logistics)
+
+
+def journey_stage_events(spark: SparkSession, root: str) -> DataFrame:
+    """The newest logistics snapshot as one row per recorded stage time, written for reuse."""
+    return jobs.write_journey_stage_events(spark, root, job_folder(spark, "journey_stage_events", root))
+
+
+def feed_snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Packages and stages where the feed and the newest snapshot disagree."""
+    t = _tables(spark, root)
+    return quality.feed_snapshot_reconciliation(t.tracking, t.logistics)
+
+
+# Approximate reports.
+
+
+def approx_distinct_packages(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct packages per month, market and outcome."""
+    return approximate.approx_distinct_packages(_base(spark, root))
+
+
+def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of pickup-to-outcome days."""
+    return approximate.approx_lag_quantiles(_lagged(spark, root))
+
+
+def approx_buyer_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct buyers with a failed delivery per month and market."""
+    return approximate.approx_buyer_reach(_base(spark, root))
+
+
+def sampled_fd_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Failure ratio per month and market from a ten percent package sample."""
+    return approximate.sampled_fd_ratio(_base(spark, root))
+
+
+# Scheduled jobs that write tables under the session's checkpoint folder.
+
+
+def daily_lag_report_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and store the extract and three lag reports for the newest snapshots."""
+    return jobs.daily_lag_report_refresh(spark, root, job_folder(spark, "daily_lag_reports", root))
+
+
+def snapshot_load_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Load both snapshot tables, quarantine unusable rows and count what was kept."""
+    return jobs.snapshot_load_validation(spark, root, job_folder(spark, "snapshot_load", root))
+
+
+def package_state_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Current logistics state per package, merged snapshot by snapshot."""
+    return jobs.package_state_merge(spark, root, job_folder(spark, "package_state", root))
+
+
+def fd_concentration_history(spark: SparkSession, root: str) -> DataFrame:
+    """Concentration summary of every snapshot present in both tables."""
+    return jobs.fd_concentration_history(spark, root, job_folder(spark, "fd_concentration_history", root))
+
+
+def pinned_snapshot_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The extract rebuilt from pinned snapshot values."""
+    return jobs.pinned_snapshot_extract(spark, root)
+
+
+# Tracking feed, consumed incrementally with Structured Streaming.
+
+
+def _feed(spark: SparkSession, root: str) -> FeedTables:
+    return FeedTables(spark, root, "tracking_updates.parquet")
+
+
+def stream_stage_times(spark: SparkSession, root: str) -> DataFrame:
+    """Latest time of each stage per package from the tracking feed."""
+    return _feed(spark, root).package_state()
+
+
+def stream_outcome_lag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Packages per market, outcome stage and pickup-to-outcome bucket from the feed."""
+    return feed_reports.outcome_lag_counts(_feed(spark, root).package_state())
+
+
+def stream_dedup_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The tracking feed with each event exactly once."""
+    return _feed(spark, root).events()
+
+
+def stream_late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Late and clock-skewed feed events per market and stage."""
+    return feed_reports.late_arrival_audit(_feed(spark, root).events())
+
+
+def stream_hourly_stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Feed events per market, stage and hour, leaving out events over a day late."""
+    return feed_reports.hourly_stage_counts(_feed(spark, root).events())
+
+
+def stream_sliding_pickup_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Packages picked up per market in 24-hour windows sliding every six hours."""
+    return feed_reports.sliding_pickup_volume(_feed(spark, root).events())
+
+
+def stream_scan_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each package's feed events grouped into sessions split by 30-minute gaps."""
+    return feed_reports.scan_sessions(_feed(spark, root).events())
+
+
+def stream_open_package_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Packages picked up a week or more ago with no outcome event yet."""
+    return feed_reports.open_package_alerts(_feed(spark, root).package_state())
+
+
+def stream_unmatched_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Feed events whose package is missing from the newest logistics snapshot."""
+    return feed_reports.unmatched_updates(_feed(spark, root).events(), _tables(spark, root).logistics)
+
+
+def stream_daily_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered and failed packages per market and outcome day from the feed."""
+    return feed_reports.daily_outcome_counts(_feed(spark, root).package_state())
