@@ -41,10 +41,14 @@ def spark_rows(df: DataFrame) -> list[tuple]:
 
 def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     """Assert that ``df`` holds exactly the rows of ``sql`` run over ``folder``."""
-    expected_pdf = duck(folder).execute(sql).df()
-    assert list(df.columns) == list(expected_pdf.columns)
+    cursor = duck(folder).execute(sql)
+    columns = [d[0] for d in cursor.description]
+    assert list(df.columns) == columns
     got = spark_rows(df)
-    want = _rows(expected_pdf)
+    want = sorted(
+        (tuple(_norm(v) for v in r) for r in cursor.fetchall()),
+        key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r),
+    )
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
