@@ -2,9 +2,12 @@
 
 from lagwatch.plans.sqltext import MARKETS_IN
 
-# Scoped finished packages of the newest fulfillment snapshot joined to the
-# newest logistics snapshot, stage times resolved to their latest variant.
-BASE_EXTRACTION_SQL = f"""
+def base_extraction_sql(
+    fulfillment_ds: str = "(SELECT max(ds) FROM fulfillment_core)",
+    logistics_ds: str = "(SELECT max(ds) FROM logistics_detail)",
+) -> str:
+    """The extract for the given snapshot expressions (the newest by default)."""
+    return f"""
 WITH f AS (
     SELECT tracking_reference, market_code, buyer_account_id,
            strftime(fulfillment_date, '%Y-%m') AS month, fulfillment_date,
@@ -12,7 +15,7 @@ WITH f AS (
                                          WHEN 'DELIVERED' THEN 'Delivered' END AS outcome,
            payment_method_type, buyer_risk_segment, category_level2_name
     FROM fulfillment_core
-    WHERE ds = (SELECT max(ds) FROM fulfillment_core)
+    WHERE ds = {fulfillment_ds}
       AND market_code IN {MARKETS_IN}
       AND sla_performance_flag = 'Within' AND order_to_rts_days <= 2
       AND terminal_delivery_status IN ('DELIVERY_FAILED', 'DELIVERED')
@@ -26,7 +29,7 @@ WITH f AS (
                     stage1_delivered_updated_ts) AS delivered_time,
            is_tts_on_time, is_rts_on_time, backlog_aging_days_from_handover, handover_timestamp
     FROM logistics_detail
-    WHERE ds = (SELECT max(ds) FROM logistics_detail) AND market_code IN {MARKETS_IN}
+    WHERE ds = {logistics_ds} AND market_code IN {MARKETS_IN}
 )
 SELECT f.tracking_reference, f.market_code, f.buyer_account_id, f.month, f.fulfillment_date,
        f.outcome, f.payment_method_type, f.buyer_risk_segment, f.category_level2_name,
@@ -36,6 +39,11 @@ FROM f JOIN l ON f.tracking_reference = l.tracking_reference AND f.market_code =
 """
 
 
+# Scoped finished packages of the newest fulfillment snapshot joined to the
+# newest logistics snapshot, stage times resolved to their latest variant.
+BASE_EXTRACTION_SQL = base_extraction_sql()
+
+
 def lagged_sql(anchor: str = "tts_time", base: str = BASE_EXTRACTION_SQL) -> str:
     """Extract rows with a valid calendar-day lag from ``anchor`` and its bucket number."""
     return f"""
