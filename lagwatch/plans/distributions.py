@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lagwatch.config import TAIL_FROM
 from lagwatch.functions import bucket_label, safe_pct
 from lagwatch.operators import concentration, outcome_pivot, package_counts, share_of_outcome
+from lagwatch.operators.ordering import small_report_order
 from lagwatch.plans.extract import lagged
 
 DISTRIBUTION_COLUMNS = (
@@ -51,7 +52,7 @@ def lag_distribution(base: DataFrame, anchor: str = "tts_time", ordered: bool =
     counts = package_counts(lagged(base, anchor), by)
     out = share_of_outcome(counts).withColumn("time_lag_bucket", bucket_label("bucket"))
     if ordered:
-        out = out.orderBy("month", "market_code", "outcome", "bucket")
+        out = small_report_order(out, ["month", "market_code", "outcome", "bucket"])
     return out.select(*DISTRIBUTION_COLUMNS)
 
 
@@ -84,7 +85,7 @@ def fd_concentration_summary(
     pivot = bucket_pivot(lagged(base, anchor), [*cell, "bucket"])
     out = concentration(pivot, by=cell).withColumn("time_lag_bucket", bucket_label("bucket"))
     if ordered:
-        out = out.orderBy(*cell, "bucket")
+        out = small_report_order(out, [*cell, "bucket"])
     return out.select(*keys, *SUMMARY_COLUMNS)
 
 
