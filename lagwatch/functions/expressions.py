@@ -84,7 +84,8 @@ def bucket_ordinal(days: ColumnOrName) -> Column:
 
 def bucket_label(ordinal: ColumnOrName) -> Column:
     """Report label of a bucket number; null for null."""
-    return F.element_at(F.array(*[F.lit(x) for x in BUCKET_LABELS]), _col(ordinal).cast("int"))
+    o = _col(ordinal)
+    return F.when(o.isNotNull(), F.element_at(F.array(*[F.lit(x) for x in BUCKET_LABELS]), o.cast("int")))
 
 
 def label_ordinal(label: ColumnOrName) -> Column:

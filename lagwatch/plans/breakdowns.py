@@ -34,6 +34,7 @@ from lagwatch.operators import (
     terminal_filter,
 )
 from lagwatch.operators.aggregations import count_flags, package_flags
+from lagwatch.operators.ranking import top_k
 from lagwatch.plans.distributions import bucket_pivot
 from lagwatch.plans.extract import with_lag
 from lagwatch.sources import latest_snapshot
@@ -97,11 +98,14 @@ def top_tail_categories(categories: DataFrame, min_failures: int = 30, k: int =
     c = categories.where(F.col("fd_packages") >= min_failures).withColumn(
         "_share", exact_fraction("tail_fd_packages", "fd_packages")
     )
-    w = Window.partitionBy("market_code").orderBy(
-        F.desc("_share"), F.desc("fd_packages"), F.asc_nulls_last("category")
+    ranked = top_k(
+        c,
+        ["market_code"],
+        [F.desc("_share"), F.desc("fd_packages"), F.asc_nulls_last("category")],
+        k,
+        slice_on=["category"],
     )
-    ranked = c.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k).select(
+    return ranked.select(
         "market_code", F.col("rank").cast("int"), "category", "fd_packages", "tail_share_pct"
     )
 

@@ -17,6 +17,7 @@ from lagwatch.config import OUTCOME_DELIVERED, OUTCOME_FAILED, PACKAGE_KEY, TAIL
 from lagwatch.functions import monday_of, outcome_end, pct_point_change, safe_pct
 from lagwatch.operators import outcome_pivot
 from lagwatch.operators.aggregations import count_flags, package_flags
+from lagwatch.operators.ranking import top_k
 
 
 def aged_cod_contacts(open_pkgs: DataFrame, days: int = 7) -> DataFrame:
@@ -116,9 +117,14 @@ def buyer_failure_history(lagged_rows: DataFrame) -> DataFrame:
 
 def top_failing_buyers(history: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` buyers with the most failed packages per market (ties by buyer id)."""
-    w = Window.partitionBy("market_code").orderBy(F.desc("failed_packages"), F.asc("buyer_account_id"))
-    ranked = history.where(F.col("failed_packages") > 0).withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k).select(
+    ranked = top_k(
+        history.where(F.col("failed_packages") > 0),
+        ["market_code"],
+        [F.desc("failed_packages"), F.asc("buyer_account_id")],
+        k,
+        slice_on=["buyer_account_id"],
+    )
+    return ranked.select(
         "market_code", F.col("rank").cast("int"), "buyer_account_id", "failed_packages", "tail_failed_packages"
     )
 

@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lagwatch.plans import approximate, breakdowns, diagnostics, distributions, extract, interventions, jobs, quality
+from lagwatch.plans import (
+    approximate,
+    breakdowns,
+    diagnostics,
+    distributions,
+    extract,
+    interventions,
+    jobs,
+    models,
+    quality,
+)
 from lagwatch.sources import load_tables
 from lagwatch.streaming import feed_reports
 from lagwatch.streaming.feed import FeedTables
@@ -450,3 +460,29 @@ def stream_unmatched_updates(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     """Delivered and failed packages per market and outcome day from the feed."""
     return feed_reports.daily_outcome_counts(_feed(spark, root).package_state())
+
+
+# Models and forecasts built on the lagged extract.
+
+
+def fd_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the failure-risk model and report train and held-out quality."""
+    return models.fd_risk_model(_lagged(spark, root))
+
+
+def open_package_fail_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Failure probability of each open package, ranked within its market."""
+    t = _tables(spark, root)
+    return models.open_package_fail_scores(
+        _lagged(spark, root), t.fulfillment, t.logistics, extract.open_packages(t.fulfillment, t.logistics)
+    )
+
+
+def buyer_failure_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Buyer segments by failure history for block-rule review."""
+    return models.buyer_failure_segments(_lagged(spark, root), _tables(spark, root).block_list)
+
+
+def tail_share_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next week's tail share of failures per market."""
+    return models.tail_share_forecast(interventions.weekly_tail_monitor(_lagged(spark, root)))

@@ -134,11 +134,16 @@ def open_package_alerts(state: DataFrame, as_of: dt.date = dt.date(2026, 8, 10),
 
 
 def unmatched_updates(events: DataFrame, logistics: DataFrame) -> DataFrame:
-    """Per market and stage, feed events whose package has no row in the newest logistics snapshot."""
+    """Per market and stage, feed events whose package has no row in the newest logistics snapshot.
+
+    Events are first reduced per package and stage (map-side), so a single
+    test label holding a large share of the feed is one row by the time the
+    anti-join shuffles on the package key.
+    """
     keys = latest_snapshot(logistics).select(*_KEY)
-    unmatched = events.join(keys, _KEY, "left_anti")
-    per_pkg = unmatched.groupBy("market_code", "stage", "tracking_reference").agg(F.count(F.lit(1)).alias("_n"))
-    return per_pkg.groupBy("market_code", "stage").agg(
+    per_pkg = events.groupBy("market_code", "stage", "tracking_reference").agg(F.count(F.lit(1)).alias("_n"))
+    unmatched = per_pkg.join(keys, _KEY, "left_anti")
+    return unmatched.groupBy("market_code", "stage").agg(
         F.sum("_n").cast("long").alias("unmatched_events"), F.count(F.lit(1)).alias("unmatched_packages")
     )
 
