@@ -10,10 +10,12 @@ from lagwatch.functions.expressions import (
     exact_fraction,
     exact_pct,
     label_ordinal,
+    lag_bucket,
     latest_stage_time,
     monday_of,
     normalized_payment,
     outcome_end,
+    outcome_lag,
     pct_point_change,
     safe_pct,
     stage_time,
@@ -29,10 +31,12 @@ __all__ = [
     "exact_fraction",
     "exact_pct",
     "label_ordinal",
+    "lag_bucket",
     "latest_stage_time",
     "monday_of",
     "normalized_payment",
     "outcome_end",
+    "outcome_lag",
     "pct_point_change",
     "safe_pct",
     "stage_time",

@@ -154,3 +154,13 @@ def monday_of(ts: ColumnOrName) -> Column:
     """Date of the Monday that starts the week holding ``ts``."""
     d = F.to_date(_col(ts))
     return F.date_sub(d, (F.dayofweek(d) + F.lit(5)) % F.lit(7))
+
+
+def outcome_lag(anchor: ColumnOrName = "tts_time") -> Column:
+    """Calendar days from ``anchor`` (RTS or TTS time) to the outcome's own end time."""
+    return day_lag(outcome_end(), anchor)
+
+
+def lag_bucket(days: ColumnOrName) -> Column:
+    """Bucket label of a day lag: '1 day' for 0 or 1, 'N days' to 7, '8 days and above'."""
+    return bucket_label(bucket_ordinal(days))

@@ -12,10 +12,13 @@ from lagwatch.operators.filters import (
 )
 from lagwatch.operators.joins import package_join
 from lagwatch.operators.ordering import report_order
-from lagwatch.operators.windows import concentration, share_of_outcome
+from lagwatch.operators.windows import concentration, fd_concentration, fd_ratio, sd_concentration, share_of_outcome
 
 __all__ = [
     "concentration",
+    "fd_concentration",
+    "fd_ratio",
+    "sd_concentration",
     "date_window_filter",
     "market_filter",
     "outcome_pivot",

@@ -43,3 +43,18 @@ def concentration(
     out = pivot.withColumns({tmp: F.sum(source).over(w) for source, _, tmp in totals})
     out = out.withColumns({name: safe_pct(F.col(source), F.col(tmp)) for source, name, tmp in totals})
     return out.drop(*[tmp for _, _, tmp in totals])
+
+
+def fd_concentration(pivot: DataFrame, by: Sequence[str] = ("month", "market_code")) -> DataFrame:
+    """Each bucket's share of its group's failed packages."""
+    return concentration(pivot, by, [("fd_packages", "fd_concentration_pct")])
+
+
+def sd_concentration(pivot: DataFrame, by: Sequence[str] = ("month", "market_code")) -> DataFrame:
+    """Each bucket's share of its group's delivered packages."""
+    return concentration(pivot, by, [("sd_packages", "sd_concentration_pct")])
+
+
+def fd_ratio(pivot: DataFrame) -> DataFrame:
+    """Add ``fd_ratio_pct``: the share of a bucket's packages that failed."""
+    return pivot.withColumn("fd_ratio_pct", safe_pct("fd_packages", "total_packages"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lagwatch.config import TAIL_FROM
 from lagwatch.functions import bucket_label, safe_pct
-from lagwatch.operators import concentration, outcome_pivot, package_counts, share_of_outcome
+from lagwatch.operators import concentration, fd_ratio, outcome_pivot, package_counts, share_of_outcome
 from lagwatch.operators.ordering import small_report_order
 from lagwatch.plans.extract import lagged
 
@@ -68,8 +68,7 @@ def tts_lag_distribution(base: DataFrame, ordered: bool = True) -> DataFrame:
 
 def bucket_pivot(lagged_rows: DataFrame, by: Sequence[str], tail: bool = False) -> DataFrame:
     """Failed, delivered and total packages per group, plus ``fd_ratio_pct``."""
-    pivot = outcome_pivot(lagged_rows, by, tail=(F.col("bucket") == TAIL_FROM) if tail else None)
-    return pivot.withColumn("fd_ratio_pct", safe_pct("fd_packages", "total_packages"))
+    return fd_ratio(outcome_pivot(lagged_rows, by, tail=(F.col("bucket") == TAIL_FROM) if tail else None))
 
 
 def fd_concentration_summary(
