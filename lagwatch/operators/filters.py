@@ -1,48 +1,68 @@
 """Row filters of the analysis scope.
 
-Each is a plain predicate, so Catalyst pushes it into the Parquet scan
+Each filter is a plain predicate, so Catalyst pushes it into the Parquet scan
 (``PushedFilters``) and infers the market filter for the other join side.
+The ``*_condition`` forms return the predicate itself, so a caller can apply
+several in one ``where``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwatch.config import DEFAULT_MARKETS, STATUS_DELIVERED, STATUS_FAILED
 
 
-def market_filter(df: DataFrame, markets=DEFAULT_MARKETS, column: str = "market_code") -> DataFrame:
-    """Keep rows of the listed markets (exact match; null never matches)."""
-    return df.where(F.col(column).isin(list(markets)))
+def market_condition(markets=DEFAULT_MARKETS, column: str = "market_code") -> Column:
+    """Listed markets only (exact match; null never matches)."""
+    return F.col(column).isin(list(markets))
 
 
-def sla_filter(df: DataFrame, flag: str = "Within", max_days: int = 2) -> DataFrame:
-    """Keep SLA-compliant rows: the flag exactly equal and order-to-RTS days at most ``max_days``.
+def sla_condition(flag: str = "Within", max_days: int = 2) -> Column:
+    """SLA-compliant rows: the flag exactly equal and order-to-RTS days at most ``max_days``.
 
     Null days fail; there is no lower bound.  Case and spaces of the flag count.
     """
-    return df.where((F.col("sla_performance_flag") == flag) & (F.col("order_to_rts_days") <= max_days))
+    return (F.col("sla_performance_flag") == flag) & (F.col("order_to_rts_days") <= max_days)
 
 
-def terminal_filter(df: DataFrame, statuses=(STATUS_FAILED, STATUS_DELIVERED)) -> DataFrame:
-    """Keep finished packages: failed or delivered."""
-    return df.where(F.col("terminal_delivery_status").isin(list(statuses)))
+def terminal_condition(statuses=(STATUS_FAILED, STATUS_DELIVERED)) -> Column:
+    """Finished packages: failed or delivered."""
+    return F.col("terminal_delivery_status").isin(list(statuses))
 
 
-def date_window_filter(
-    df: DataFrame, start: dt.date, end: dt.date, column: str = "fulfillment_date"
-) -> DataFrame:
-    """Keep times in ``[start, end)``.
+def date_window_condition(start: dt.date, end: dt.date, column: str = "fulfillment_date") -> Column:
+    """Times in ``[start, end)``.
 
     A plain range on the timestamp reaches the Parquet reader as a pushed
     filter; comparing formatted strings would not.
     """
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end, dt.time())
-    return df.where((F.col(column) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(column) < F.lit(hi).cast("timestamp_ntz")))
+    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    return (F.col(column) >= lo) & (F.col(column) < hi)
+
+
+def market_filter(df: DataFrame, markets=DEFAULT_MARKETS, column: str = "market_code") -> DataFrame:
+    """Keep rows of the listed markets."""
+    return df.where(market_condition(markets, column))
+
+
+def sla_filter(df: DataFrame, flag: str = "Within", max_days: int = 2) -> DataFrame:
+    """Keep SLA-compliant rows."""
+    return df.where(sla_condition(flag, max_days))
+
+
+def terminal_filter(df: DataFrame, statuses=(STATUS_FAILED, STATUS_DELIVERED)) -> DataFrame:
+    """Keep finished packages."""
+    return df.where(terminal_condition(statuses))
+
+
+def date_window_filter(df: DataFrame, start: dt.date, end: dt.date, column: str = "fulfillment_date") -> DataFrame:
+    """Keep times in ``[start, end)``."""
+    return df.where(date_window_condition(start, end, column))
 
 
 def stage_present_filter(df: DataFrame, stage_column: str) -> DataFrame:

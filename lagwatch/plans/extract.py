@@ -23,15 +23,15 @@ from lagwatch.functions import (
     outcome_end,
     stage_time,
 )
-from lagwatch.operators import (
-    date_window_filter,
-    market_filter,
-    package_join,
-    sla_filter,
-    terminal_filter,
-    valid_lag_filter,
+from lagwatch.operators import market_filter, package_join, valid_lag_filter
+from lagwatch.operators.filters import (
+    date_window_condition,
+    market_condition,
+    sla_condition,
+    terminal_condition,
 )
 from lagwatch.sources import latest_snapshot
+from lagwatch.sources.tables import snapshot_condition
 
 EXTRACT_COLUMNS = (
     "tracking_reference",
@@ -56,12 +56,14 @@ EXTRACT_COLUMNS = (
 
 def fulfillment_base(fulfillment: DataFrame, scope: Scope = DEFAULT_SCOPE, at: str | None = None) -> DataFrame:
     """Scoped finished packages of one fulfillment snapshot, with month and outcome."""
-    df = latest_snapshot(fulfillment, at=at)
-    df = market_filter(df, scope.markets)
-    df = sla_filter(df, scope.sla_flag, scope.max_order_to_rts_days)
-    df = terminal_filter(df, scope.terminal_statuses)
-    df = date_window_filter(df, scope.start, scope.end)
-    return df.select(
+    keep = (
+        snapshot_condition(fulfillment, at=at)
+        & market_condition(scope.markets)
+        & sla_condition(scope.sla_flag, scope.max_order_to_rts_days)
+        & terminal_condition(scope.terminal_statuses)
+        & date_window_condition(scope.start, scope.end)
+    )
+    return fulfillment.where(keep).select(
         "tracking_reference",
         "market_code",
         "buyer_account_id",
@@ -92,7 +94,7 @@ def resolved_stages(logistics: DataFrame) -> DataFrame:
 
 def logistics_base(logistics: DataFrame, scope: Scope = DEFAULT_SCOPE, at: str | None = None) -> DataFrame:
     """Scoped rows of one logistics snapshot with resolved stage times."""
-    return resolved_stages(market_filter(latest_snapshot(logistics, at=at), scope.markets))
+    return resolved_stages(logistics.where(snapshot_condition(logistics, at=at) & market_condition(scope.markets)))
 
 
 def base_extraction(
@@ -123,11 +125,13 @@ def snapshot_history_extract(
     rows of each value equal ``base_extraction`` pinned to that value for both
     tables, and one pass over the data serves all of them.
     """
-    f = fulfillment.join(snapshots, "ds", "left_semi")
-    f = market_filter(f, scope.markets)
-    f = sla_filter(f, scope.sla_flag, scope.max_order_to_rts_days)
-    f = terminal_filter(f, scope.terminal_statuses)
-    f = date_window_filter(f, scope.start, scope.end).select(
+    keep = (
+        market_condition(scope.markets)
+        & sla_condition(scope.sla_flag, scope.max_order_to_rts_days)
+        & terminal_condition(scope.terminal_statuses)
+        & date_window_condition(scope.start, scope.end)
+    )
+    f = fulfillment.join(snapshots, "ds", "left_semi").where(keep).select(
         "ds",
         "tracking_reference",
         "market_code",

@@ -9,9 +9,9 @@ groups and partitions of older snapshots are skipped.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagwatch.sources.schemas import SCHEMAS
@@ -27,16 +27,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def snapshot_condition(df: DataFrame, partition: str = "ds", at: str | None = None) -> Column:
+    """Predicate selecting the newest snapshot of ``df`` (or the one named by ``at``)."""
+    if at is not None:
+        return F.col(partition) == F.lit(at)
+    return F.col(partition) == df.select(F.max(partition)).scalar()
+
+
 def latest_snapshot(df: DataFrame, partition: str = "ds", at: str | None = None) -> DataFrame:
     """Keep the newest snapshot of ``df``, or the one named by ``at``.
 
     The maximum is taken over the whole table before any other filter, so
     every report built on the same table agrees on which copy is newest.
     """
-    if at is not None:
-        return snapshot_at(df, at, partition)
-    newest = df.select(F.max(partition)).scalar()
-    return df.where(F.col(partition) == newest)
+    return df.where(snapshot_condition(df, partition, at))
 
 
 def snapshot_at(df: DataFrame, value: str, partition: str = "ds") -> DataFrame:
@@ -44,21 +48,34 @@ def snapshot_at(df: DataFrame, value: str, partition: str = "ds") -> DataFrame:
     return df.where(F.col(partition) == F.lit(value))
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The four input tables of one data root, read lazily."""
+    """The four input tables of one data root.
+
+    Each table is bound on first use, so a report touching two tables never
+    lists the files of the other two.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    @cached_property
+    def fulfillment(self) -> DataFrame:
+        return read_table(self.spark, self.root, "fulfillment_core")
+
+    @cached_property
+    def logistics(self) -> DataFrame:
+        return read_table(self.spark, self.root, "logistics_detail")
+
+    @cached_property
+    def tracking(self) -> DataFrame:
+        return read_table(self.spark, self.root, "tracking_updates")
 
-    fulfillment: DataFrame
-    logistics: DataFrame
-    tracking: DataFrame
-    block_list: DataFrame
+    @cached_property
+    def block_list(self) -> DataFrame:
+        return read_table(self.spark, self.root, "cod_block_list")
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
-    """Bind every input table under ``root``; nothing is read until an action."""
-    return Tables(
-        fulfillment=read_table(spark, root, "fulfillment_core"),
-        logistics=read_table(spark, root, "logistics_detail"),
-        tracking=read_table(spark, root, "tracking_updates"),
-        block_list=read_table(spark, root, "cod_block_list"),
-    )
+    """Bind the input tables under ``root``; nothing is read until an action."""
+    return Tables(spark, root)
