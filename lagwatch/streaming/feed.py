@@ -9,8 +9,8 @@ checkpoint so a restart resumes where it stopped:
 * ``package_state``: per package, the latest time of each stage and the number
   of distinct events, maintained as a streaming aggregation in update mode.
   Each micro-batch's changed rows are written to their own ``batch_id``
-  partition (a replay overwrites the same partition), and the current state is
-  the newest version of every key - a merge-on-read upsert.
+  partition of a change log (a replay overwrites the same partition); the
+  package table is the newest version of every key of that log.
 
 Reports then aggregate these tables in batch, so their results cover the
 whole feed regardless of arrival order, lateness or restarts.
@@ -106,8 +106,13 @@ class FeedTables:
         return self.spark.read.schema(TRACKING_SCHEMA).parquet(self._path("events"))
 
     def package_state(self) -> DataFrame:
-        """Latest stage times and distinct events per package, after consuming what has arrived."""
-        upsert_stream(stage_state(self._stream()), self._path("package_state"), self._path("package_state_checkpoint"))
-        return current_state(
-            self.spark, self._path("package_state"), _KEY, [*FEED_STAGES.keys(), "events"]
-        )
+        """Latest stage times and distinct events per package, after consuming what has arrived.
+
+        The per-batch changes are folded into the package table (one row per
+        package), rewritten from the change log after each run, so a stop
+        during the rewrite is repaired by the next run.
+        """
+        upsert_stream(stage_state(self._stream()), self._path("package_changes"), self._path("package_checkpoint"))
+        state = current_state(self.spark, self._path("package_changes"), _KEY, [*FEED_STAGES.keys(), "events"])
+        state.write.mode("overwrite").parquet(self._path("package_table"))
+        return self.spark.read.parquet(self._path("package_table"))
