@@ -3,8 +3,8 @@
     python -m lagwatch fd_concentration_summary /data/lag /out/summary
     python -m lagwatch --list
 
-Use ``spark-submit -m``-style launchers or ``spark-submit lagwatch/__main__.py``
-on a cluster; the session comes from the environment.
+On a cluster, submit ``lagwatch/__main__.py`` with spark-submit; the session
+and its settings come from the submission.
 """
 
 from __future__ import annotations

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lagwatch.config import DEFAULT_SCOPE, OUTCOME_DELIVERED, OUTCOME_FAILED, PACKAGE_KEY, TAIL_FROM, Scope
 from lagwatch.functions import (
     bucket_label,
+    bucket_ordinal,
     clean_text,
     cohort_month,
     day_lag,
@@ -407,3 +408,40 @@ def tail_share_changepoint(weekly: DataFrame) -> DataFrame:
         F.col("b.mean_after").alias("mean_after"),
         F.col("b.cost").alias("cost"),
     )
+
+
+def pickup_delay_distribution(base: DataFrame) -> DataFrame:
+    """Days from ready-to-ship to carrier pickup per month, market and day bucket.
+
+    The wait before pickup is the part of the RTS-measured lag that the
+    carrier does not own; comparing it with the pickup-to-outcome
+    distribution separates seller-side from carrier-side delay.  Packages
+    count once per bucket; null and negative delays are left out.
+    """
+    rows = base.withColumn("lag_days", day_lag("tts_time", "rts_time")).where(F.col("lag_days") >= 0)
+    rows = rows.withColumn("bucket", bucket_ordinal("lag_days"))
+    counts = package_counts(rows, ["month", "market_code", "bucket"])
+    w = Window.partitionBy("month", "market_code")
+    out = counts.withColumn("_all", F.sum("package_count").over(w))
+    return out.select(
+        "month",
+        "market_code",
+        bucket_label("bucket").alias("time_lag_bucket"),
+        "package_count",
+        safe_pct("package_count", "_all").alias("pct_of_packages"),
+    )
+
+
+def backlog_age_fd_ratio(lagged_rows: DataFrame) -> DataFrame:
+    """Failures, tail failures and failure ratio per market and carrier backlog
+    age (days with the current carrier), all months pooled."""
+    out = _ratio_and_tail(lagged_rows, ["market_code", "backlog_aging_days_from_handover"])
+    return out.select(
+        "market_code",
+        "backlog_aging_days_from_handover",
+        "fd_packages",
+        "tail_fd_packages",
+        "total_packages",
+        "fd_ratio_pct",
+        "tail_share_pct",
+    )

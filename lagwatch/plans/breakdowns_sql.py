@@ -227,3 +227,32 @@ SELECT month, market_code, time_lag_bucket, fd_packages, total_packages, p AS fd
        (p + z2 / (2 * n)) / (1 + z2 / n) + 1.959964 * sqrt(p * (1 - p) / n + z2 / (4 * n * n)) / (1 + z2 / n) AS ci_high
 FROM s
 """
+
+# Days from ready-to-ship to pickup per month, market and bucket, with share.
+PICKUP_DELAY_DISTRIBUTION_SQL = f"""
+WITH d AS (
+    SELECT month, market_code, tracking_reference,
+           CAST(tts_time AS DATE) - CAST(rts_time AS DATE) AS lag_days
+    FROM ({BASE_EXTRACTION_SQL}) b
+), c AS (
+    SELECT month, market_code, CASE WHEN lag_days <= 1 THEN 1 WHEN lag_days >= 8 THEN 8 ELSE lag_days END AS bucket,
+           CAST(count(DISTINCT tracking_reference) AS BIGINT) AS package_count
+    FROM d WHERE lag_days >= 0 GROUP BY ALL
+)
+SELECT month, market_code, {bucket_label('bucket')} AS time_lag_bucket, package_count,
+       {pct('package_count', 'CAST(sum(package_count) OVER (PARTITION BY month, market_code) AS BIGINT)')}
+           AS pct_of_packages
+FROM c
+"""
+
+# Failures, tail failures and failure ratio per market and carrier backlog age.
+BACKLOG_AGE_FD_RATIO_SQL = f"""
+WITH g AS (
+    SELECT market_code, backlog_aging_days_from_handover,
+           {_FD} AS fd_packages, {_TAIL} AS tail_fd_packages, {_TOTAL} AS total_packages
+    FROM ({LAGGED_TTS_SQL}) l GROUP BY ALL
+)
+SELECT market_code, backlog_aging_days_from_handover, fd_packages, tail_fd_packages, total_packages,
+       {pct('fd_packages', 'total_packages')} AS fd_ratio_pct, {pct('tail_fd_packages', 'fd_packages')} AS tail_share_pct
+FROM g
+"""

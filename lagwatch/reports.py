@@ -245,6 +245,16 @@ def fd_concentration_rollup(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.fd_concentration_rollup(_lagged(spark, root))
 
 
+def pickup_delay_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Days from ready-to-ship to carrier pickup per month, market and bucket."""
+    return breakdowns.pickup_delay_distribution(_base(spark, root))
+
+
+def backlog_age_fd_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Failure ratio and tail share per market and carrier backlog age."""
+    return breakdowns.backlog_age_fd_ratio(_lagged(spark, root))
+
+
 def on_time_flag_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Failure ratio by the logistics on-time flags."""
     return breakdowns.on_time_flag_outcomes(_base(spark, root))

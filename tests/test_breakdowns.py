@@ -23,6 +23,8 @@ CASES = [
     (reports.split_outcome_orders, q.SPLIT_OUTCOME_ORDERS_SQL),
     (reports.cohort_funnel, q.COHORT_FUNNEL_SQL),
     (reports.fd_ratio_confidence_interval, q.FD_RATIO_CONFIDENCE_INTERVAL_SQL),
+    (reports.pickup_delay_distribution, q.PICKUP_DELAY_DISTRIBUTION_SQL),
+    (reports.backlog_age_fd_ratio, q.BACKLOG_AGE_FD_RATIO_SQL),
 ]
 
 
