@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lagwatch.config import DEFAULT_SCOPE, OUTCOME_DELIVERED, OUTCOME_FAILED, PACKAGE_KEY, TAIL_FROM, Scope
+from lagwatch.config import DEFAULT_SCOPE, OUTCOME_DELIVERED, OUTCOME_FAILED, PACKAGE_KEY, Scope
 from lagwatch.functions import (
     bucket_label,
     bucket_ordinal,
@@ -31,13 +31,11 @@ from lagwatch.operators import (
     market_filter,
     outcome_pivot,
     package_counts,
-    sla_filter,
     terminal_filter,
 )
 from lagwatch.operators.aggregations import count_flags, package_flags
 from lagwatch.operators.ranking import top_k
 from lagwatch.plans.distributions import bucket_pivot
-from lagwatch.plans.extract import with_lag
 from lagwatch.sources import latest_snapshot
 
 
