@@ -48,8 +48,14 @@ def lag_distribution(base: DataFrame, anchor: str = "tts_time", ordered: bool =
     over buckets.  ``anchor`` is ``tts_time`` (picked up) or ``rts_time``
     (ready to ship).
     """
+    return lag_distribution_of(lagged(base, anchor), ordered)
+
+
+def lag_distribution_of(lagged_rows: DataFrame, ordered: bool = True) -> DataFrame:
+    """``lag_distribution`` from rows that already carry ``bucket`` (the
+    extract after ``lagged``, or ``extract.package_lags``)."""
     by = ["month", "market_code", "outcome", "bucket"]
-    counts = package_counts(lagged(base, anchor), by)
+    counts = package_counts(lagged_rows, by)
     out = share_of_outcome(counts).withColumn("time_lag_bucket", bucket_label("bucket"))
     if ordered:
         out = small_report_order(out, ["month", "market_code", "outcome", "bucket"])
@@ -80,8 +86,13 @@ def fd_concentration_summary(
     ``keys`` adds leading grouping columns (such as the snapshot value) so
     several independent summaries come out of one pass.
     """
+    return fd_concentration_of(lagged(base, anchor), ordered, keys)
+
+
+def fd_concentration_of(lagged_rows: DataFrame, ordered: bool = True, keys: Sequence[str] = ()) -> DataFrame:
+    """``fd_concentration_summary`` from rows that already carry ``bucket``."""
     cell = [*keys, "month", "market_code"]
-    pivot = bucket_pivot(lagged(base, anchor), [*cell, "bucket"])
+    pivot = bucket_pivot(lagged_rows, [*cell, "bucket"])
     out = concentration(pivot, by=cell).withColumn("time_lag_bucket", bucket_label("bucket"))
     if ordered:
         out = small_report_order(out, [*cell, "bucket"])

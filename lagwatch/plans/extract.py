@@ -9,10 +9,12 @@ unfinished counterpart used by the work lists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagwatch.config import DEFAULT_SCOPE, PACKAGE_KEY, Scope
+from lagwatch.config import DEFAULT_SCOPE, OUTCOME_DELIVERED, OUTCOME_FAILED, PACKAGE_KEY, Scope
 from lagwatch.functions import (
     bucket_label,
     bucket_ordinal,
@@ -176,6 +178,52 @@ def lagged(base: DataFrame, anchor: str = "tts_time") -> DataFrame:
     )
 
 
+def package_lags(
+    fulfillment: DataFrame,
+    logistics: DataFrame,
+    scope: Scope = DEFAULT_SCOPE,
+    anchor: str = "tts_time",
+    fulfillment_cols: Sequence[str] = (),
+    logistics_cols: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """The distinct rows of ``lagged(base_extraction(...))`` projected to what a
+    counting report needs, built without pairing every row of a key.
+
+    Counting reports only ask which (month, outcome, lag) combinations a
+    package has, so each side is reduced before the join: fulfillment to its
+    distinct (package, month, outcome, ``fulfillment_cols``) and logistics to
+    its distinct (package, outcome, lag, ``logistics_cols``), where every
+    logistics row yields one candidate end per outcome (failure time for
+    ``Failed``, delivery time for ``Delivered``, never the other).  The
+    reductions are aggregates combined map-side before their shuffle, so
+    repeated rows and a key holding a large share of all rows collapse early,
+    and the join on (package, outcome) sees a bounded number of rows per key
+    instead of the product of both sides' rows.
+
+    ``logistics_cols`` maps output names to expressions over a resolved
+    logistics row plus ``outcome`` and ``outcome_time``.  Columns: the package
+    key, ``month``, ``outcome``, the requested columns, ``lag_days``,
+    ``bucket`` and ``time_lag_bucket``.
+    """
+    extra = dict(logistics_cols or {})
+    f = fulfillment_base(fulfillment, scope).select(*PACKAGE_KEY, "month", "outcome", *fulfillment_cols).distinct()
+    ends = F.array(
+        F.struct(F.lit(OUTCOME_FAILED).alias("outcome"), F.col("fd_time").alias("outcome_time")),
+        F.struct(F.lit(OUTCOME_DELIVERED).alias("outcome"), F.col("delivered_time").alias("outcome_time")),
+    )
+    stages = logistics_base(logistics, scope)
+    per_end = stages.select("*", F.inline(ends)).withColumn("lag_days", day_lag("outcome_time", anchor))
+    lg = (
+        valid_lag_filter(per_end)
+        .select(*PACKAGE_KEY, "outcome", "lag_days", *[c.alias(n) for n, c in extra.items()])
+        .distinct()
+    )
+    joined = f.join(lg, [*PACKAGE_KEY, "outcome"])
+    return joined.withColumn("bucket", bucket_ordinal("lag_days")).withColumn(
+        "time_lag_bucket", bucket_label("bucket")
+    )
+
+
 def open_packages(fulfillment: DataFrame, logistics: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Unfinished packages of the newest snapshots, one row per package.
 

@@ -9,6 +9,7 @@ catalog tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lagwatch.plans import (
     approximate,
@@ -37,36 +38,68 @@ def base_extraction(spark: SparkSession, root: str) -> DataFrame:
     return _base(spark, root)
 
 
+def _lagged(
+    spark: SparkSession,
+    root: str,
+    fulfillment_cols: tuple[str, ...] = (),
+    logistics_cols: tuple[str, ...] = (),
+    anchor: str = "tts_time",
+) -> DataFrame:
+    """Distinct per-package lag rows carrying only the columns a report reads.
+
+    Counting reports use this instead of the row-level extract: both sides are
+    reduced to distinct values before the package join, so repeated rows of a
+    key are never paired with each other (see ``extract.package_lags``).
+    """
+    t = load_tables(spark, root)
+    return extract.package_lags(
+        t.fulfillment,
+        t.logistics,
+        anchor=anchor,
+        fulfillment_cols=fulfillment_cols,
+        logistics_cols={c: F.col(c) for c in logistics_cols},
+    )
+
+
+def _with_outcome_time(spark: SparkSession, root: str, fulfillment_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Lag rows that also carry the outcome's own end time (as ``fd_time`` or
+    ``delivered_time``, whichever the outcome reads)."""
+    t = load_tables(spark, root)
+    end = F.col("outcome_time")
+    return extract.package_lags(
+        t.fulfillment,
+        t.logistics,
+        fulfillment_cols=fulfillment_cols,
+        logistics_cols={"fd_time": end, "delivered_time": end},
+    )
+
+
 def rts_lag_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Packages and share per month, market, outcome and bucket from ready-to-ship."""
-    return distributions.rts_lag_distribution(_base(spark, root))
+    return distributions.lag_distribution_of(_lagged(spark, root, anchor="rts_time"))
 
 
 def tts_lag_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Packages and share per month, market, outcome and bucket from pickup."""
-    return distributions.tts_lag_distribution(_base(spark, root))
+    return distributions.lag_distribution_of(_lagged(spark, root))
 
 
 def fd_concentration_summary(spark: SparkSession, root: str) -> DataFrame:
     """Failure ratio and outcome concentrations per month, market and pickup-lag bucket."""
-    return distributions.fd_concentration_summary(_base(spark, root))
+    return distributions.fd_concentration_of(_lagged(spark, root))
 
 
 def rts_fd_concentration_summary(spark: SparkSession, root: str) -> DataFrame:
     """The concentration summary measured from ready-to-ship."""
-    return distributions.rts_fd_concentration_summary(_base(spark, root))
+    return distributions.fd_concentration_of(_lagged(spark, root, anchor="rts_time"))
 
 
 def _tables(spark: SparkSession, root: str):
     return load_tables(spark, root)
 
 
-def _lagged(spark: SparkSession, root: str, anchor: str = "tts_time") -> DataFrame:
-    return extract.lagged(_base(spark, root), anchor)
-
-
 def _summary(spark: SparkSession, root: str) -> DataFrame:
-    return distributions.fd_concentration_summary(_base(spark, root), ordered=False)
+    return distributions.fd_concentration_of(_lagged(spark, root), ordered=False)
 
 
 def _monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +181,7 @@ def fd_ratio_confidence_interval(spark: SparkSession, root: str) -> DataFrame:
 
 def tail_share_changepoint(spark: SparkSession, root: str) -> DataFrame:
     """Week where each market's weekly tail share best splits into two levels."""
-    return breakdowns.tail_share_changepoint(interventions.weekly_tail_monitor(_lagged(spark, root)))
+    return breakdowns.tail_share_changepoint(interventions.weekly_tail_monitor(_with_outcome_time(spark, root)))
 
 
 # Work lists and buyer rules.
@@ -171,23 +204,25 @@ def open_backlog_age(spark: SparkSession, root: str) -> DataFrame:
 
 def lag_day_drilldown(spark: SparkSession, root: str) -> DataFrame:
     """Failures at exactly six days after pickup, by carrier backlog age and on-time flag."""
-    return interventions.lag_day_drilldown(_lagged(spark, root))
+    return interventions.lag_day_drilldown(
+        _lagged(spark, root, logistics_cols=("backlog_aging_days_from_handover", "is_tts_on_time"))
+    )
 
 
 def weekly_tail_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Weekly tail share of failures per market with an escalation flag."""
-    return interventions.weekly_tail_monitor(_lagged(spark, root))
+    return interventions.weekly_tail_monitor(_with_outcome_time(spark, root))
 
 
 def late_only_buyers(spark: SparkSession, root: str) -> DataFrame:
     """Buyers whose failures all followed late delivery."""
-    return interventions.late_only_buyers(_lagged(spark, root))
+    return interventions.late_only_buyers(_lagged(spark, root, ("buyer_account_id",)))
 
 
 def cod_block_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Block-list candidates after removing late-only buyers."""
     t = _tables(spark, root)
-    late = interventions.late_only_buyers(_lagged(spark, root))
+    late = interventions.late_only_buyers(_lagged(spark, root, ("buyer_account_id",)))
     return interventions.cod_block_candidates(t.block_list, late)
 
 
@@ -198,18 +233,18 @@ def delivery_kpi(spark: SparkSession, root: str) -> DataFrame:
 
 def buyer_failure_history(spark: SparkSession, root: str) -> DataFrame:
     """Failed, tail-failed and delivered packages per buyer and market."""
-    return interventions.buyer_failure_history(_lagged(spark, root))
+    return interventions.buyer_failure_history(_lagged(spark, root, ("buyer_account_id",)))
 
 
 def top_failing_buyers(spark: SparkSession, root: str) -> DataFrame:
     """The twenty buyers with the most failed packages in each market."""
-    return interventions.top_failing_buyers(interventions.buyer_failure_history(_lagged(spark, root)))
+    return interventions.top_failing_buyers(interventions.buyer_failure_history(_lagged(spark, root, ("buyer_account_id",))))
 
 
 def block_list_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How many block-listed buyers have failures, late-only failures or no history."""
     t = _tables(spark, root)
-    lagged_rows = _lagged(spark, root)
+    lagged_rows = _lagged(spark, root, ("buyer_account_id",))
     return interventions.block_list_coverage(
         t.block_list,
         interventions.buyer_failure_history(lagged_rows),
@@ -222,22 +257,22 @@ def block_list_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def fd_concentration_by_payment(spark: SparkSession, root: str) -> DataFrame:
     """Failure ratio and concentration per payment type and bucket."""
-    return breakdowns.fd_concentration_by_payment(_lagged(spark, root))
+    return breakdowns.fd_concentration_by_payment(_lagged(spark, root, ("payment_method_type",)))
 
 
 def fd_ratio_by_risk_segment(spark: SparkSession, root: str) -> DataFrame:
     """Failure ratio per buyer risk segment and bucket."""
-    return breakdowns.fd_ratio_by_risk_segment(_lagged(spark, root))
+    return breakdowns.fd_ratio_by_risk_segment(_lagged(spark, root, ("buyer_risk_segment",)))
 
 
 def category_fd_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Failures, tail failures and failure ratio per market and product category."""
-    return breakdowns.category_fd_ratio(_lagged(spark, root))
+    return breakdowns.category_fd_ratio(_lagged(spark, root, ("category_level2_name",)))
 
 
 def top_tail_categories(spark: SparkSession, root: str) -> DataFrame:
     """Per market, the five categories with the highest tail share of failures."""
-    return breakdowns.top_tail_categories(breakdowns.category_fd_ratio(_lagged(spark, root)))
+    return breakdowns.top_tail_categories(breakdowns.category_fd_ratio(_lagged(spark, root, ("category_level2_name",))))
 
 
 def fd_concentration_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +287,9 @@ def pickup_delay_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def backlog_age_fd_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Failure ratio and tail share per market and carrier backlog age."""
-    return breakdowns.backlog_age_fd_ratio(_lagged(spark, root))
+    return breakdowns.backlog_age_fd_ratio(
+        _lagged(spark, root, logistics_cols=("backlog_aging_days_from_handover",))
+    )
 
 
 def on_time_flag_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -262,12 +299,12 @@ def on_time_flag_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_fd_overview(spark: SparkSession, root: str) -> DataFrame:
     """Failures, failure ratio and tail share per month, market and payment type."""
-    return breakdowns.payment_fd_overview(_lagged(spark, root))
+    return breakdowns.payment_fd_overview(_lagged(spark, root, ("payment_method_type",)))
 
 
 def tail_share_by_pickup_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Failures and tail share per market and weekday of pickup."""
-    return breakdowns.tail_share_by_pickup_weekday(_lagged(spark, root))
+    return breakdowns.tail_share_by_pickup_weekday(_lagged(spark, root, logistics_cols=("tts_time",)))
 
 
 def lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -475,24 +512,33 @@ def stream_daily_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
 # Models and forecasts built on the lagged extract.
 
 
+def _model_rows(spark: SparkSession, root: str) -> DataFrame:
+    return _lagged(
+        spark,
+        root,
+        ("payment_method_type", "buyer_risk_segment", "category_level2_name"),
+        ("is_rts_on_time", "is_tts_on_time"),
+    )
+
+
 def fd_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the failure-risk model and report train and held-out quality."""
-    return models.fd_risk_model(_lagged(spark, root))
+    return models.fd_risk_model(_model_rows(spark, root))
 
 
 def open_package_fail_scores(spark: SparkSession, root: str) -> DataFrame:
     """Failure probability of each open package, ranked within its market."""
     t = _tables(spark, root)
     return models.open_package_fail_scores(
-        _lagged(spark, root), t.fulfillment, t.logistics, extract.open_packages(t.fulfillment, t.logistics)
+        _model_rows(spark, root), t.fulfillment, t.logistics, extract.open_packages(t.fulfillment, t.logistics)
     )
 
 
 def buyer_failure_segments(spark: SparkSession, root: str) -> DataFrame:
     """Buyer segments by failure history for block-rule review."""
-    return models.buyer_failure_segments(_lagged(spark, root), _tables(spark, root).block_list)
+    return models.buyer_failure_segments(_lagged(spark, root, ("buyer_account_id", "payment_method_type")), _tables(spark, root).block_list)
 
 
 def tail_share_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next week's tail share of failures per market."""
-    return models.tail_share_forecast(interventions.weekly_tail_monitor(_lagged(spark, root)))
+    return models.tail_share_forecast(interventions.weekly_tail_monitor(_with_outcome_time(spark, root)))
