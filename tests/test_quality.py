@@ -24,3 +24,62 @@ CASES = [
 @pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_check_matches_reference_sql(spark, dataset, report, sql):
     assert_matches_sql(report(spark, dataset), sql, dataset)
+
+
+def _key_audit_by_hand(f_rows, l_rows):
+    """Brute-force version of the key audit over the newest snapshot rows."""
+    f_ds = max(r[0] for r in f_rows)
+    l_ds = max(r[0] for r in l_rows)
+    f = [r for r in f_rows if r[0] == f_ds and r[2] is not None]
+    lg = [r for r in l_rows if r[0] == l_ds and r[2] is not None]
+    f_keys = {(r[1], r[2]) for r in f}
+    l_keys = {(r[1], r[2]) for r in lg}
+    # Null references never match across the two tables, so each side keeps its own key row.
+    key_rows = [k for k in f_keys if k[0] is not None] + [k for k in f_keys if k[0] is None]
+    key_rows += [k for k in l_keys if k[0] is None or k not in f_keys]
+    markets_of_ref: dict = {}
+    for ref, market in key_rows:
+        markets_of_ref.setdefault(ref, set()).add(market)
+
+    def statuses(k):
+        return {r[3] for r in f if (r[1], r[2]) == k}
+
+    out = {}
+    for market in {k[1] for k in key_rows}:
+        mine_f = {k for k in f_keys if k[1] == market}
+        mine_l = {k for k in l_keys if k[1] == market}
+        out[market] = (
+            sum(1 for k in mine_l if sum(1 for r in lg if (r[1], r[2]) == k) > 1),
+            sum(1 for k in mine_f if {"DELIVERED", "DELIVERY_FAILED"} <= statuses(k)),
+            sum(1 for k in key_rows if k[1] == market and len(markets_of_ref[k[0]]) > 1),
+            sum(1 for k in mine_f if k[0] is None or k not in l_keys),
+            sum(1 for k in mine_l if k[0] is None or k not in f_keys),
+        )
+    return out
+
+
+def test_package_key_audit_with_hot_and_null_references(spark):
+    from lagwatch.plans.quality import package_key_audit
+
+    # Made-up rows: one reference carries most rows in two markets, nulls repeat, an old snapshot is ignored.
+    f_rows = [("20260801", "HOT", "M1", "DELIVERED")] * 40 + [("20260801", "HOT", "M1", "DELIVERY_FAILED")]
+    f_rows += [("20260801", "HOT", "M2", "DELIVERED")] * 30
+    f_rows += [("20260801", None, "M1", "DELIVERED"), ("20260801", None, "M2", "DELIVERED")]
+    f_rows += [("20260801", f"R{i}", "M1" if i % 3 else "M3", "DELIVERED") for i in range(12)]
+    f_rows += [("20260801", "R1", None, "DELIVERED"), ("20260731", "OLD", "M9", "DELIVERED")]
+    l_rows = [("20260802", "HOT", "M1")] * 25 + [("20260802", "HOT", "M3")]
+    l_rows += [("20260802", None, "M1"), ("20260802", "R2", "M1"), ("20260802", "R2", "M1")]
+    l_rows += [("20260802", f"L{i}", "M2") for i in range(4)] + [("20260801", "R5", "M1")]
+    f = spark.createDataFrame(f_rows, "ds string, tracking_reference string, market_code string, terminal_delivery_status string")
+    lg = spark.createDataFrame(l_rows, "ds string, tracking_reference string, market_code string")
+    got = {
+        r["market_code"]: (
+            r["duplicate_logistics_keys"],
+            r["conflicting_outcome_keys"],
+            r["shared_references"],
+            r["fulfillment_only_keys"],
+            r["logistics_only_keys"],
+        )
+        for r in package_key_audit(f, lg).collect()
+    }
+    assert got == _key_audit_by_hand(f_rows, l_rows)
