@@ -1,6 +1,6 @@
 """Reference SQL for the data checks."""
 
-from lagwatch.plans.sqltext import MARKETS_IN
+from lagwatch.plans.sqltext import MARKETS_IN, pct
 
 _NEWEST_L = "ds = (SELECT max(ds) FROM logistics_detail)"
 _NEWEST_F = "ds = (SELECT max(ds) FROM fulfillment_core)"
@@ -237,3 +237,57 @@ FROM feed FULL OUTER JOIN snap ON feed.tracking_reference = snap.tracking_refere
  AND feed.market_code = snap.market_code AND feed.stage = snap.stage
 WHERE feed.feed_time IS DISTINCT FROM snap.t
 """
+
+
+def _stage_choice_rows(outcome: str, end_variants: str) -> str:
+    return f"""
+    SELECT tracking_reference, market_code, '{outcome}' AS outcome,
+           greatest(stage1_tts_ts, stage1_tts_updated_ts) AS s_late,
+           least(stage1_tts_ts, stage1_tts_updated_ts) AS s_early,
+           greatest({end_variants}) AS e_late, least({end_variants}) AS e_early
+    FROM logistics_detail WHERE {_NEWEST_L} AND market_code IN {MARKETS_IN}"""
+
+
+# Packages whose transit-day bucket (or tail membership) differs between the
+# latest-variant and the earliest-variant reading of the stage times.
+STAGE_CHOICE_SENSITIVITY_SQL = f"""
+WITH f AS (
+    SELECT DISTINCT tracking_reference, market_code, strftime(fulfillment_date, '%Y-%m') AS month,
+           CASE terminal_delivery_status WHEN 'DELIVERY_FAILED' THEN 'Failed'
+                                         WHEN 'DELIVERED' THEN 'Delivered' END AS outcome
+    FROM fulfillment_core
+    WHERE {_NEWEST_F} AND market_code IN {MARKETS_IN}
+      AND sla_performance_flag = 'Within' AND order_to_rts_days <= 2
+      AND terminal_delivery_status IN ('DELIVERY_FAILED', 'DELIVERED')
+      AND fulfillment_date >= TIMESTAMP '2026-01-01' AND fulfillment_date < TIMESTAMP '2026-08-01'
+), e AS (
+    {_stage_choice_rows('Failed', 'stage1_delivery_failed_ts, stage1_delivery_failed_updated_ts')}
+    UNION ALL
+    {_stage_choice_rows('Delivered', 'stage1_delivered_ts, stage2_delivered_ts, stage3_delivered_ts, stage1_delivered_updated_ts')}
+), lags AS (
+    SELECT DISTINCT tracking_reference, market_code, outcome,
+           CAST(CAST(e_late AS DATE) - CAST(s_late AS DATE) AS INTEGER) AS lag_late,
+           CAST(CAST(e_early AS DATE) - CAST(s_early AS DATE) AS INTEGER) AS lag_early
+    FROM e
+), b AS (
+    SELECT *, CASE WHEN lag_late <= 1 THEN 1 WHEN lag_late >= 8 THEN 8 ELSE lag_late END AS b_late,
+              CASE WHEN lag_early <= 1 THEN 1 WHEN lag_early >= 8 THEN 8 ELSE lag_early END AS b_early
+    FROM lags WHERE lag_late >= 0 AND lag_early >= 0
+), p AS (
+    SELECT f.month, f.market_code, f.outcome, f.tracking_reference,
+           bool_or(b.b_late <> b.b_early) AS changed,
+           bool_or((b.b_late = 8) <> (b.b_early = 8)) AS tail_changed
+    FROM f JOIN b ON f.tracking_reference = b.tracking_reference AND f.market_code = b.market_code
+                 AND f.outcome = b.outcome
+    GROUP BY ALL
+), c AS (
+    SELECT month, market_code, outcome, count(*) AS packages,
+           count(*) FILTER (WHERE changed) AS bucket_changed_packages,
+           count(*) FILTER (WHERE tail_changed) AS tail_changed_packages
+    FROM p GROUP BY ALL
+)
+SELECT month, market_code, outcome, packages, bucket_changed_packages,
+       {pct('bucket_changed_packages', 'packages')} AS bucket_changed_pct,
+       tail_changed_packages, {pct('tail_changed_packages', 'packages')} AS tail_changed_pct
+FROM c
+"""

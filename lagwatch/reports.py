@@ -363,6 +363,12 @@ def updated_variant_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.updated_variant_audit(_tables(spark, root).logistics)
 
 
+def stage_choice_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Packages whose transit-day bucket depends on reading stages at their latest variant."""
+    t = _tables(spark, root)
+    return quality.stage_choice_sensitivity(t.fulfillment, t.logistics)
+
+
 def duplicate_row_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct rows and exact repeats across the four source tables."""
     t = _tables(spark, root)

@@ -10,6 +10,7 @@ CASES = [
     (reports.package_key_audit, q.PACKAGE_KEY_AUDIT_SQL),
     (reports.stage_order_violations, q.STAGE_ORDER_VIOLATIONS_SQL),
     (reports.updated_variant_audit, q.UPDATED_VARIANT_AUDIT_SQL),
+    (reports.stage_choice_sensitivity, q.STAGE_CHOICE_SENSITIVITY_SQL),
     (reports.duplicate_row_audit, q.DUPLICATE_ROW_AUDIT_SQL),
     (reports.snapshot_inventory, q.SNAPSHOT_INVENTORY_SQL),
     (reports.snapshot_load_validation, q.SNAPSHOT_LOAD_VALIDATION_SQL),
