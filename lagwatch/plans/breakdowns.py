@@ -443,3 +443,32 @@ def backlog_age_fd_ratio(lagged_rows: DataFrame) -> DataFrame:
         "fd_ratio_pct",
         "tail_share_pct",
     )
+
+
+def pickup_wait_expression():
+    """Bucket number (1..8) of the calendar days from ready-to-ship to carrier
+    pickup on a resolved logistics row; null when either time is missing or
+    the pickup precedes ready-to-ship."""
+    wait = day_lag("tts_time", "rts_time")
+    return F.when(wait >= 0, bucket_ordinal(wait))
+
+
+def fd_ratio_by_pickup_wait(lagged_rows: DataFrame) -> DataFrame:
+    """Per market and pickup-wait bucket, all months pooled: failures, tail
+    failures, total packages, failure ratio and tail share.
+
+    Rows need ``pickup_wait`` (see ``pickup_wait_expression``); rows without a
+    known wait are left out.  It tells whether packages that waited long for
+    the carrier also fail more often after pickup.
+    """
+    rows = lagged_rows.where(F.col("pickup_wait").isNotNull())
+    out = _ratio_and_tail(rows, ["market_code", "pickup_wait"])
+    return out.select(
+        "market_code",
+        bucket_label("pickup_wait").alias("pickup_wait_bucket"),
+        "fd_packages",
+        "tail_fd_packages",
+        "total_packages",
+        "fd_ratio_pct",
+        "tail_share_pct",
+    )

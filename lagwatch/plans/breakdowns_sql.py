@@ -256,3 +256,21 @@ SELECT market_code, backlog_aging_days_from_handover, fd_packages, tail_fd_packa
        {pct('fd_packages', 'total_packages')} AS fd_ratio_pct, {pct('tail_fd_packages', 'fd_packages')} AS tail_share_pct
 FROM g
 """
+
+
+# Failure ratio and tail share per market and ready-to-ship-to-pickup wait bucket.
+FD_RATIO_BY_PICKUP_WAIT_SQL = f"""
+WITH w AS (
+    SELECT *, CAST(CAST(tts_time AS DATE) - CAST(rts_time AS DATE) AS INTEGER) AS wait_days
+    FROM ({LAGGED_TTS_SQL}) l
+), g AS (
+    SELECT market_code,
+           CASE WHEN wait_days <= 1 THEN 1 WHEN wait_days >= 8 THEN 8 ELSE wait_days END AS wait_bucket,
+           {_FD} AS fd_packages, {_TAIL} AS tail_fd_packages, {_TOTAL} AS total_packages
+    FROM w WHERE wait_days >= 0 GROUP BY ALL
+)
+SELECT market_code, {bucket_label('wait_bucket')} AS pickup_wait_bucket, fd_packages, tail_fd_packages,
+       total_packages, {pct('fd_packages', 'total_packages')} AS fd_ratio_pct,
+       {pct('tail_fd_packages', 'fd_packages')} AS tail_share_pct
+FROM g
+"""

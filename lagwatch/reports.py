@@ -292,6 +292,15 @@ def backlog_age_fd_ratio(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fd_ratio_by_pickup_wait(spark: SparkSession, root: str) -> DataFrame:
+    """Failure ratio and tail share per market and wait from ready-to-ship to pickup."""
+    t = load_tables(spark, root)
+    rows = extract.package_lags(
+        t.fulfillment, t.logistics, logistics_cols={"pickup_wait": breakdowns.pickup_wait_expression()}
+    )
+    return breakdowns.fd_ratio_by_pickup_wait(rows)
+
+
 def on_time_flag_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Failure ratio by the logistics on-time flags."""
     return breakdowns.on_time_flag_outcomes(_base(spark, root))

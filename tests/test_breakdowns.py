@@ -25,6 +25,7 @@ CASES = [
     (reports.fd_ratio_confidence_interval, q.FD_RATIO_CONFIDENCE_INTERVAL_SQL),
     (reports.pickup_delay_distribution, q.PICKUP_DELAY_DISTRIBUTION_SQL),
     (reports.backlog_age_fd_ratio, q.BACKLOG_AGE_FD_RATIO_SQL),
+    (reports.fd_ratio_by_pickup_wait, q.FD_RATIO_BY_PICKUP_WAIT_SQL),
 ]
 
 
