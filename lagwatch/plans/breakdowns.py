@@ -472,3 +472,40 @@ def fd_ratio_by_pickup_wait(lagged_rows: DataFrame) -> DataFrame:
         "fd_ratio_pct",
         "tail_share_pct",
     )
+
+
+# Handover classes of a logistics row, from the carrier handover time relative to pickup.
+HANDOVER_CLASSES = ("no_handover", "before_pickup", "within_24h", "over_24h_after")
+
+
+def handover_timing_expression():
+    """Class of a resolved logistics row's carrier handover relative to its
+    pickup (``tts_time``); a handover more than a day after pickup marks a
+    re-handover to another carrier."""
+    handover, pickup = F.col("handover_timestamp"), F.col("tts_time")
+    return (
+        F.when(handover.isNull(), F.lit(HANDOVER_CLASSES[0]))
+        .when(handover < pickup, F.lit(HANDOVER_CLASSES[1]))
+        .when(handover > pickup + F.expr("INTERVAL 24 HOURS"), F.lit(HANDOVER_CLASSES[3]))
+        .otherwise(F.lit(HANDOVER_CLASSES[2]))
+    )
+
+
+def handover_timing_fd_ratio(lagged_rows: DataFrame) -> DataFrame:
+    """Per market and handover class, all months pooled: failures, tail
+    failures, total packages, failure ratio and tail share.
+
+    Rows need ``handover_timing`` (see ``handover_timing_expression``).  It
+    tells whether packages re-handed to a carrier after pickup fail more often
+    or later than those handed over once.
+    """
+    out = _ratio_and_tail(lagged_rows, ["market_code", "handover_timing"])
+    return out.select(
+        "market_code",
+        "handover_timing",
+        "fd_packages",
+        "tail_fd_packages",
+        "total_packages",
+        "fd_ratio_pct",
+        "tail_share_pct",
+    )

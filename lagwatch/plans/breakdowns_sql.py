@@ -274,3 +274,23 @@ SELECT market_code, {bucket_label('wait_bucket')} AS pickup_wait_bucket, fd_pack
        {pct('tail_fd_packages', 'fd_packages')} AS tail_share_pct
 FROM g
 """
+
+
+# Failure ratio and tail share per market and carrier handover timing relative to pickup.
+HANDOVER_TIMING_FD_RATIO_SQL = f"""
+WITH h AS (
+    SELECT *, CASE WHEN handover_timestamp IS NULL THEN 'no_handover'
+                   WHEN handover_timestamp < tts_time THEN 'before_pickup'
+                   WHEN handover_timestamp > tts_time + INTERVAL 24 HOUR THEN 'over_24h_after'
+                   ELSE 'within_24h' END AS handover_timing
+    FROM ({LAGGED_TTS_SQL}) l
+), g AS (
+    SELECT market_code, handover_timing,
+           {_FD} AS fd_packages, {_TAIL} AS tail_fd_packages, {_TOTAL} AS total_packages
+    FROM h GROUP BY ALL
+)
+SELECT market_code, handover_timing, fd_packages, tail_fd_packages, total_packages,
+       {pct('fd_packages', 'total_packages')} AS fd_ratio_pct,
+       {pct('tail_fd_packages', 'fd_packages')} AS tail_share_pct
+FROM g
+"""

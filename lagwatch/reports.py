@@ -301,6 +301,15 @@ def fd_ratio_by_pickup_wait(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.fd_ratio_by_pickup_wait(rows)
 
 
+def handover_timing_fd_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Failure ratio and tail share per market and carrier handover timing."""
+    t = load_tables(spark, root)
+    rows = extract.package_lags(
+        t.fulfillment, t.logistics, logistics_cols={"handover_timing": breakdowns.handover_timing_expression()}
+    )
+    return breakdowns.handover_timing_fd_ratio(rows)
+
+
 def on_time_flag_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Failure ratio by the logistics on-time flags."""
     return breakdowns.on_time_flag_outcomes(_base(spark, root))
