@@ -509,3 +509,24 @@ def handover_timing_fd_ratio(lagged_rows: DataFrame) -> DataFrame:
         "fd_ratio_pct",
         "tail_share_pct",
     )
+
+
+def fd_ratio_by_seller_prep(lagged_rows: DataFrame) -> DataFrame:
+    """Per market and seller preparation days (order to ready-to-ship), all
+    months pooled: failures, tail failures, total packages, failure ratio and
+    tail share.
+
+    The SLA scope already bounds preparation at two days; this tells whether
+    the slower end of that range still carries more failures after pickup.
+    Rows need ``order_to_rts_days``.
+    """
+    out = _ratio_and_tail(lagged_rows, ["market_code", "order_to_rts_days"])
+    return out.select(
+        "market_code",
+        "order_to_rts_days",
+        "fd_packages",
+        "tail_fd_packages",
+        "total_packages",
+        "fd_ratio_pct",
+        "tail_share_pct",
+    )

@@ -294,3 +294,45 @@ SELECT market_code, handover_timing, fd_packages, tail_fd_packages, total_packag
        {pct('tail_fd_packages', 'fd_packages')} AS tail_share_pct
 FROM g
 """
+
+
+# Failure ratio and tail share per market and seller preparation days. The
+# extract does not carry the preparation days, so they are joined from the
+# same scoped fulfillment rows (each fulfillment row keeps its own value).
+FD_RATIO_BY_SELLER_PREP_SQL = f"""
+WITH f AS (
+    SELECT tracking_reference, market_code, order_to_rts_days,
+           strftime(fulfillment_date, '%Y-%m') AS month,
+           CASE terminal_delivery_status WHEN 'DELIVERY_FAILED' THEN 'Failed'
+                                         WHEN 'DELIVERED' THEN 'Delivered' END AS outcome
+    FROM fulfillment_core
+    WHERE ds = (SELECT max(ds) FROM fulfillment_core) AND market_code IN {MARKETS_IN}
+      AND {_SLA}
+      AND terminal_delivery_status IN ('DELIVERY_FAILED', 'DELIVERED')
+      AND fulfillment_date >= TIMESTAMP '2026-01-01' AND fulfillment_date < TIMESTAMP '2026-08-01'
+), l AS (
+    SELECT tracking_reference, market_code,
+           greatest(stage1_tts_ts, stage1_tts_updated_ts) AS tts_time,
+           greatest(stage1_delivery_failed_ts, stage1_delivery_failed_updated_ts) AS fd_time,
+           greatest(stage1_delivered_ts, stage2_delivered_ts, stage3_delivered_ts,
+                    stage1_delivered_updated_ts) AS delivered_time
+    FROM logistics_detail
+    WHERE ds = (SELECT max(ds) FROM logistics_detail) AND market_code IN {MARKETS_IN}
+), r AS (
+    SELECT f.tracking_reference, f.market_code, f.order_to_rts_days, f.outcome,
+           CAST(CAST(CASE f.outcome WHEN 'Failed' THEN l.fd_time WHEN 'Delivered' THEN l.delivered_time END AS DATE)
+                - CAST(l.tts_time AS DATE) AS INTEGER) AS lag_days
+    FROM f JOIN l ON f.tracking_reference = l.tracking_reference AND f.market_code = l.market_code
+), b AS (
+    SELECT *, CASE WHEN lag_days <= 1 THEN 1 WHEN lag_days >= 8 THEN 8 ELSE lag_days END AS bucket
+    FROM r WHERE lag_days >= 0
+), g AS (
+    SELECT market_code, order_to_rts_days,
+           {_FD} AS fd_packages, {_TAIL} AS tail_fd_packages, {_TOTAL} AS total_packages
+    FROM b GROUP BY ALL
+)
+SELECT market_code, order_to_rts_days, fd_packages, tail_fd_packages, total_packages,
+       {pct('fd_packages', 'total_packages')} AS fd_ratio_pct,
+       {pct('tail_fd_packages', 'fd_packages')} AS tail_share_pct
+FROM g
+"""

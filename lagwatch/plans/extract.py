@@ -75,6 +75,7 @@ def fulfillment_base(fulfillment: DataFrame, scope: Scope = DEFAULT_SCOPE, at: s
         "payment_method_type",
         "buyer_risk_segment",
         "category_level2_name",
+        "order_to_rts_days",
     )
 
 

@@ -310,6 +310,11 @@ def handover_timing_fd_ratio(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.handover_timing_fd_ratio(rows)
 
 
+def fd_ratio_by_seller_prep(spark: SparkSession, root: str) -> DataFrame:
+    """Failure ratio and tail share per market and seller preparation days."""
+    return breakdowns.fd_ratio_by_seller_prep(_lagged(spark, root, fulfillment_cols=("order_to_rts_days",)))
+
+
 def on_time_flag_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Failure ratio by the logistics on-time flags."""
     return breakdowns.on_time_flag_outcomes(_base(spark, root))

@@ -27,6 +27,7 @@ CASES = [
     (reports.backlog_age_fd_ratio, q.BACKLOG_AGE_FD_RATIO_SQL),
     (reports.fd_ratio_by_pickup_wait, q.FD_RATIO_BY_PICKUP_WAIT_SQL),
     (reports.handover_timing_fd_ratio, q.HANDOVER_TIMING_FD_RATIO_SQL),
+    (reports.fd_ratio_by_seller_prep, q.FD_RATIO_BY_SELLER_PREP_SQL),
 ]
 
 
