@@ -84,3 +84,52 @@ def test_package_key_audit_with_hot_and_null_references(spark):
         for r in package_key_audit(f, lg).collect()
     }
     assert got == _key_audit_by_hand(f_rows, l_rows)
+
+
+def test_stage_choice_sensitivity_on_built_rows(spark):
+    import datetime as dt
+
+    from lagwatch.plans.quality import stage_choice_sensitivity
+    from lagwatch.sources.schemas import FULFILLMENT_SCHEMA, LOGISTICS_SCHEMA
+
+    def ts(day, hour=10):
+        return dt.datetime(2026, 3, day, hour)
+
+    def f_row(ref, status):
+        return {
+            "tracking_reference": ref, "market_code": "MARKET_1", "buyer_account_id": 1, "order_reference": 1,
+            "fulfillment_date": ts(1, 8), "terminal_delivery_status": status, "payment_method_type": "COD",
+            "buyer_risk_segment": "low", "category_level2_name": "toys", "sla_performance_flag": "Within",
+            "order_to_rts_days": 1, "ds": "20260809",
+        }
+
+    def l_row(ref, tts, tts_upd=None, fd=None, fd_upd=None, delivered=None, delivered2=None):
+        row = {f.name: None for f in LOGISTICS_SCHEMA.fields}
+        row.update(
+            tracking_reference=ref, market_code="MARKET_1", stage1_tts_ts=tts, stage1_tts_updated_ts=tts_upd,
+            stage1_delivery_failed_ts=fd, stage1_delivery_failed_updated_ts=fd_upd, stage1_delivered_ts=delivered,
+            stage2_delivered_ts=delivered2, ds="20260809",
+        )
+        return row
+
+    # Made-up packages: A moves from 2 to 4 days, B from the tail to 4 days,
+    # C (a repeated row) does not move, D has a negative earliest-variant lag and is left out.
+    f = spark.createDataFrame(
+        [f_row("A", "DELIVERED"), f_row("B", "DELIVERY_FAILED"), f_row("C", "DELIVERED"), f_row("D", "DELIVERED")],
+        FULFILLMENT_SCHEMA,
+    )
+    lg = spark.createDataFrame(
+        [
+            l_row("A", ts(1), tts_upd=ts(3), delivered=ts(5)),
+            l_row("B", ts(1), fd=ts(5), fd_upd=ts(12)),
+            l_row("C", ts(2), delivered=ts(4)),
+            l_row("C", ts(2), delivered=ts(4)),
+            l_row("D", ts(3), delivered=ts(6), delivered2=ts(2)),
+        ],
+        LOGISTICS_SCHEMA,
+    )
+    got = {
+        r["outcome"]: (r["packages"], r["bucket_changed_packages"], r["tail_changed_packages"], r["bucket_changed_pct"])
+        for r in stage_choice_sensitivity(f, lg).collect()
+    }
+    assert got == {"Delivered": (2, 1, 0, 50.0), "Failed": (1, 1, 1, 100.0)}
