@@ -9,8 +9,10 @@ checkpoint so a restart resumes where it stopped:
 * ``package_state``: per package, the latest time of each stage and the number
   of distinct events, maintained as a streaming aggregation in update mode.
   Each micro-batch's changed rows are written to their own ``batch_id``
-  partition of a change log (a replay overwrites the same partition); the
-  package table is the newest version of every key of that log.
+  partition of a change log (a replay overwrites the same partition).  The
+  package table folds that log: each run reads the previous folded table and
+  only the batches after it, so its cost follows the packages and the new
+  changes, not the length of the log.
 
 Reports then aggregate these tables in batch, so their results cover the
 whole feed regardless of arrival order, lateness or restarts.
@@ -78,13 +80,73 @@ def upsert_stream(aggregate: DataFrame, table_dir: str, checkpoint_dir: str) ->
     _run_to_end(writer)
 
 
-def current_state(spark: SparkSession, table_dir: str, keys, columns) -> DataFrame:
-    """The newest version of every key of an upserted table."""
-    versions = spark.read.parquet(table_dir)
+def newest_versions(versions: DataFrame, keys, columns) -> DataFrame:
+    """The newest version (highest ``batch_id``) of every key."""
     latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns])
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _entries(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """(name, is folder) of a folder's entries, listed through Hadoop; empty when it is absent."""
+    hpath, fs = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(hpath)]
+
+
+def _numbers(entries: list[tuple[str, bool]], prefix: str, folders: bool) -> list[int]:
+    """Sorted N of the entries named ``<prefix>N``."""
+    found = []
+    for name, is_folder in entries:
+        tail = name[len(prefix):]
+        if is_folder == folders and name.startswith(prefix) and tail.isdigit():
+            found.append(int(tail))
+    return sorted(found)
+
+
+def fold_changes(spark: SparkSession, changes_dir: str, table_dir: str, keys, columns) -> str | None:
+    """Fold an upserted change log into a keyed table and return the table's folder.
+
+    The table is kept in two slots used in turn.  A slot is complete once its
+    write committed (``_SUCCESS``) and it carries an ``_upto_N`` marker naming
+    the last batch it includes (no ``=`` in the name, so Parquet readers skip
+    it).  A run reads the newest complete slot and the batches after ``N``
+    only (named by path, so older partitions are not even listed) and writes
+    the other slot; a stop mid-write leaves the newest slot intact, and at
+    most two copies of the table exist.
+    """
+    batches = _numbers(_entries(spark, changes_dir), "batch_id=", folders=True)
+    if not batches:
+        return None
+    last = batches[-1]
+    folded = {}
+    for slot in (0, 1):
+        entries = _entries(spark, os.path.join(table_dir, f"slot={slot}"))
+        marks = _numbers(entries, "_upto_", folders=False)
+        if ("_SUCCESS", False) in entries and marks and marks[-1] <= last:
+            folded[slot] = marks[-1]
+    current = max(folded, key=folded.get) if folded else None
+    if current is not None and folded[current] == last:
+        return os.path.join(table_dir, f"slot={current}")
+    since = folded[current] if current is not None else -1
+    paths = [os.path.join(changes_dir, f"batch_id={b}") for b in batches if b > since]
+    versions = spark.read.option("basePath", changes_dir).parquet(*paths).select(*keys, *columns, "batch_id")
+    if current is not None:
+        prior = spark.read.parquet(os.path.join(table_dir, f"slot={current}"))
+        versions = prior.select(*keys, *columns, F.lit(since).alias("batch_id")).unionByName(versions)
+    target = os.path.join(table_dir, f"slot={1 - current if current is not None else 0}")
+    newest_versions(versions, keys, columns).write.mode("overwrite").parquet(target)
+    hmark, fs = _file_system(spark, os.path.join(target, f"_upto_{last}"))
+    fs.create(hmark, True).close()
+    return target
+
+
 class FeedTables:
     """The durable tables kept current from one feed location."""
 
@@ -109,10 +171,12 @@ class FeedTables:
         """Latest stage times and distinct events per package, after consuming what has arrived.
 
         The per-batch changes are folded into the package table (one row per
-        package), rewritten from the change log after each run, so a stop
-        during the rewrite is repaired by the next run.
+        package) after each run; a stop during the fold is repaired by the next run.
         """
         upsert_stream(stage_state(self._stream()), self._path("package_changes"), self._path("package_checkpoint"))
-        state = current_state(self.spark, self._path("package_changes"), _KEY, [*FEED_STAGES.keys(), "events"])
-        state.write.mode("overwrite").parquet(self._path("package_table"))
-        return self.spark.read.parquet(self._path("package_table"))
+        columns = [*FEED_STAGES.keys(), "events"]
+        table = fold_changes(self.spark, self._path("package_changes"), self._path("package_table"), _KEY, columns)
+        if table is None:
+            schema = stage_state(self._stream()).schema
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(table)
