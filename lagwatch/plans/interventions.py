@@ -152,12 +152,13 @@ def cod_block_candidates(block_list: DataFrame, late_only: DataFrame) -> DataFra
     )
 
 
-def block_list_coverage(block_list: DataFrame, history: DataFrame, late_only: DataFrame) -> DataFrame:
-    """Per market: listed buyers, those with failures, those whose failures
-    were all late, and those not seen in the extract at all."""
+def block_list_coverage(block_list: DataFrame, history: DataFrame, late_only: DataFrame, by=()) -> DataFrame:
+    """Per market (and any extra block-list columns in ``by``): listed buyers,
+    those with failures, those whose failures were all late, and those not
+    seen in the extract at all."""
     pairs = (
         block_list.where(F.col("market_code").isNotNull())
-        .select("buyer_account_id", "market_code")
+        .select("buyer_account_id", "market_code", *by)
         .distinct()
     )
     h = history.select(
@@ -167,7 +168,7 @@ def block_list_coverage(block_list: DataFrame, history: DataFrame, late_only: Da
     joined = pairs.join(h, ["buyer_account_id", "market_code"], "left").join(
         lo, ["buyer_account_id", "market_code"], "left"
     )
-    return joined.groupBy("market_code").agg(
+    return joined.groupBy("market_code", *by).agg(
         F.count(F.lit(1)).alias("listed"),
         F.count_if(F.coalesce("_failed", F.lit(False))).alias("with_failures"),
         F.count_if(F.coalesce("_late", F.lit(False))).alias("late_only"),
@@ -175,6 +176,18 @@ def block_list_coverage(block_list: DataFrame, history: DataFrame, late_only: Da
     )
 
 
+def block_rule_review(block_list: DataFrame, history: DataFrame, late_only: DataFrame) -> DataFrame:
+    """Per market and block rule: coverage counts and the share of listed
+    buyers with failures whose failures were all late deliveries.
+
+    A rule with a high late-only share blocks buyers for what logistics did,
+    so it is the first to revisit.  A buyer listed under several rules counts
+    under each.
+    """
+    coverage = block_list_coverage(block_list, history, late_only, by=("rule_code",))
+    return coverage.withColumn("late_only_pct", safe_pct("late_only", "with_failures"))
+
+
 def delivery_kpi(lagged_rows: DataFrame, days: int = 3) -> DataFrame:
     """Per cell: share of packages delivered within ``days`` of pickup, and the
     failure ratio of packages up to versus after that day."""

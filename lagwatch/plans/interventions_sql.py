@@ -138,6 +138,25 @@ LEFT JOIN lo ON lo.buyer_account_id = p.buyer_account_id AND lo.market_code = p.
 GROUP BY p.market_code
 """
 
+# Block-list coverage per market and rule, with the late-only share of buyers with failures.
+BLOCK_RULE_REVIEW_SQL = f"""
+WITH pairs AS (
+    SELECT DISTINCT buyer_account_id, market_code, rule_code FROM cod_block_list WHERE market_code IS NOT NULL
+), h AS ({BUYER_FAILURE_HISTORY_SQL}), lo AS ({LATE_ONLY_BUYERS_SQL}),
+g AS (
+    SELECT p.market_code, p.rule_code, CAST(count(*) AS BIGINT) AS listed,
+           CAST(count(*) FILTER (WHERE h.failed_packages > 0) AS BIGINT) AS with_failures,
+           CAST(count(*) FILTER (WHERE lo.buyer_account_id IS NOT NULL) AS BIGINT) AS late_only,
+           CAST(count(*) FILTER (WHERE h.buyer_account_id IS NULL) AS BIGINT) AS unseen
+    FROM pairs p
+    LEFT JOIN h ON h.buyer_account_id = p.buyer_account_id AND h.market_code = p.market_code
+    LEFT JOIN lo ON lo.buyer_account_id = p.buyer_account_id AND lo.market_code = p.market_code
+    GROUP BY p.market_code, p.rule_code
+)
+SELECT market_code, rule_code, listed, with_failures, late_only, unseen, {pct('late_only', 'with_failures')} AS late_only_pct
+FROM g
+"""
+
 # Share delivered within three days of pickup and early versus late failure ratios.
 DELIVERY_KPI_SQL = f"""
 WITH g AS (

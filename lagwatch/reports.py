@@ -252,6 +252,17 @@ def block_list_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def block_rule_review(spark: SparkSession, root: str) -> DataFrame:
+    """Per market and block rule, coverage counts and the share of failing listed buyers who only failed late."""
+    t = _tables(spark, root)
+    lagged_rows = _lagged(spark, root, ("buyer_account_id",))
+    return interventions.block_rule_review(
+        t.block_list,
+        interventions.buyer_failure_history(lagged_rows),
+        interventions.late_only_buyers(lagged_rows),
+    )
+
+
 # Breakdowns and scope summaries.
 
 

@@ -17,6 +17,7 @@ CASES = [
     (reports.buyer_failure_history, q.BUYER_FAILURE_HISTORY_SQL),
     (reports.top_failing_buyers, q.TOP_FAILING_BUYERS_SQL),
     (reports.block_list_coverage, q.BLOCK_LIST_COVERAGE_SQL),
+    (reports.block_rule_review, q.BLOCK_RULE_REVIEW_SQL),
     (reports.delivery_kpi, q.DELIVERY_KPI_SQL),
 ]
 
