@@ -1,10 +1,14 @@
 """Table-writing jobs: returned rows against reference SQL, and reruns."""
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from lagwatch import reports
 from lagwatch.plans import jobs
 from lagwatch.plans import jobs_sql as q
+from lagwatch.sources import read_table
 from tests.compare import assert_matches_sql, spark_rows
 
 CASES = [
@@ -39,4 +43,30 @@ def test_state_merge_reapply_is_idempotent(spark, dataset, tmp_path):
     state = str(tmp_path / "state")
     first = spark_rows(jobs.package_state_merge(spark, dataset, state))
     second = spark_rows(jobs.package_state_merge(spark, dataset, state))
-    assert first == second
+    redo = spark_rows(jobs.package_state_merge(spark, dataset, state, redo=True))
+    assert first == second == redo
+
+
+def test_state_merge_folds_snapshots_in_any_landing_order(spark, dataset, tmp_path):
+    logistics = read_table(spark, dataset, "logistics_detail")
+    values = sorted(r[0] for r in logistics.select("ds").distinct().collect())
+    assert len(values) >= 2
+    expected = spark_rows(jobs.newest_package_rows(logistics.withColumnRenamed("ds", "last_ds")))
+
+    # Newest snapshot first, the older one landing late: keys only the older one holds still appear.
+    late = str(tmp_path / "late")
+    jobs.merge_logistics_snapshots(spark, logistics.where(F.col("ds") == values[-1]), late)
+    jobs.merge_logistics_snapshots(spark, logistics, late)
+    assert spark_rows(jobs.package_current_state(spark, late)) == expected
+
+    # Snapshot by snapshot in order, then a stop mid-fold: the other slot holds
+    # rows (none here) but no record of what it folded, so it is never read.
+    ordered = str(tmp_path / "ordered")
+    for v in values:
+        jobs.merge_logistics_snapshots(spark, logistics.where(F.col("ds") == v), ordered)
+    current = jobs.merge_logistics_snapshots(spark, logistics, ordered)
+    other = os.path.join(ordered, "slot=0" if current.endswith("slot=1") else "slot=1")
+    spark.read.parquet(current).where(F.lit(False)).write.mode("overwrite").parquet(other)
+    assert spark_rows(jobs.package_state_merge(spark, dataset, ordered)) == expected
+    assert jobs.merge_logistics_snapshots(spark, logistics, ordered, redo=True) == other
+    assert spark_rows(jobs.package_current_state(spark, ordered)) == expected
