@@ -70,3 +70,13 @@ def test_state_merge_folds_snapshots_in_any_landing_order(spark, dataset, tmp_pa
     assert spark_rows(jobs.package_state_merge(spark, dataset, ordered)) == expected
     assert jobs.merge_logistics_snapshots(spark, logistics, ordered, redo=True) == other
     assert spark_rows(jobs.package_current_state(spark, ordered)) == expected
+
+
+def test_load_validation_loads_each_snapshot_once(spark, dataset, tmp_path):
+    out = str(tmp_path / "load")
+    first = spark_rows(jobs.snapshot_load_validation(spark, dataset, out))
+    again = spark_rows(jobs.snapshot_load_validation(spark, dataset, out))
+    redo = spark_rows(jobs.snapshot_load_validation(spark, dataset, out, redo=True))
+    assert first == again == redo
+    kept = spark.read.parquet(os.path.join(out, "logistics_detail")).where(F.col("outcome") == "kept").count()
+    assert kept == sum(r[4] for r in first if r[0] == "logistics_detail")
