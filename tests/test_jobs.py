@@ -80,3 +80,18 @@ def test_load_validation_loads_each_snapshot_once(spark, dataset, tmp_path):
     assert first == again == redo
     kept = spark.read.parquet(os.path.join(out, "logistics_detail")).where(F.col("outcome") == "kept").count()
     assert kept == sum(r[4] for r in first if r[0] == "logistics_detail")
+
+
+def test_history_repeats_a_snapshot_whose_commit_was_not_recorded(spark, dataset, tmp_path):
+    out = str(tmp_path / "history")
+    first = spark_rows(jobs.fd_concentration_history(spark, dataset, out))
+    values = sorted({r[0] for r in first})
+    assert len(values) >= 2
+    # A stop during the partition commit: the newest partition is left empty and
+    # the record still lists only the older snapshots.
+    columns = [c for c in jobs.HISTORY_COLUMNS if c != "ds"]
+    empty = spark.read.schema(jobs.summary_schema()).parquet(out).where(F.lit(False)).select(*columns)
+    empty.write.mode("overwrite").parquet(os.path.join(out, f"ds={values[-1]}"))
+    record = spark.createDataFrame([(v,) for v in values[:-1]], "ds string")
+    record.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "_written"))
+    assert spark_rows(jobs.fd_concentration_history(spark, dataset, out)) == first
