@@ -478,7 +478,7 @@ def snapshot_load_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def package_state_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Current logistics state per package, merged snapshot by snapshot."""
+    """Current logistics state per package, folding in only snapshots not applied before."""
     return jobs.package_state_merge(spark, root, job_folder(spark, "package_state", root))
 
 
