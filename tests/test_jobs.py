@@ -95,3 +95,12 @@ def test_history_repeats_a_snapshot_whose_commit_was_not_recorded(spark, dataset
     record = spark.createDataFrame([(v,) for v in values[:-1]], "ds string")
     record.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "_written"))
     assert spark_rows(jobs.fd_concentration_history(spark, dataset, out)) == first
+
+
+def test_state_merge_redo_over_no_snapshots_replaces_the_state(spark, dataset, tmp_path):
+    state = str(tmp_path / "state")
+    logistics = read_table(spark, dataset, "logistics_detail")
+    jobs.merge_logistics_snapshots(spark, logistics, state)
+    assert jobs.package_current_state(spark, state).count() > 0
+    jobs.merge_logistics_snapshots(spark, logistics.where(F.lit(False)), state, redo=True)
+    assert jobs.package_current_state(spark, state).count() == 0
