@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from lagwatch.streaming.feed import fold_changes, newest_versions
+from lagwatch.streaming.feed import FeedTables, fold_changes, newest_versions
 
 KEYS = ["tracking_reference", "market_code"]
 COLUMNS = ["picked_up", "events"]
@@ -51,3 +51,12 @@ def test_fold_reads_only_new_batches_and_repairs_a_broken_slot(spark, tmp_path):
     got = _rows(spark.read.parquet(third))
     assert got == _brute_force(spark, changes)
     assert ("Z", "M9", 0, 0) not in got and ("B", "M1", 9, 3) in got
+
+
+def test_package_table_of_a_feed_with_no_files_is_empty(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    feed = FeedTables(spark, str(landing), "part-*.parquet")
+    state = feed.package_state()
+    assert state.count() == 0
+    assert set(KEYS) <= set(state.columns) and "events" in state.columns
