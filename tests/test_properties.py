@@ -67,3 +67,19 @@ def test_block_candidates_and_late_only_partition_the_block_list(spark, dataset)
     late = {(r[0], r[1]) for r in reports.late_only_buyers(spark, dataset).collect()}
     assert kept | (pairs & late) == pairs
     assert not kept & late
+
+
+def test_block_rule_review_covers_each_market(spark, dataset):
+    market = {r["market_code"]: r for r in reports.block_list_coverage(spark, dataset).collect()}
+    totals = {}
+    for r in reports.block_rule_review(spark, dataset).collect():
+        assert (r["late_only_pct"] is None) == (r["with_failures"] == 0)
+        assert r["late_only"] <= r["with_failures"] and r["with_failures"] + r["unseen"] <= r["listed"]
+        sums = totals.setdefault(r["market_code"], [0, 0, 0, 0])
+        for i, c in enumerate(("listed", "with_failures", "late_only", "unseen")):
+            sums[i] += r[c]
+    assert set(totals) == set(market)
+    for code, sums in totals.items():
+        m = market[code]
+        # A buyer listed under several rules counts once per rule.
+        assert all(s >= m[c] for s, c in zip(sums, ("listed", "with_failures", "late_only", "unseen")))
