@@ -40,7 +40,7 @@ BLOCK = 64
 COMMON = 64
 QUERIES_AT_ONCE = 256
 #: Terms of all queries in one block, repeated terms of different queries included (about 16 bytes each).
-TERMS_PER_QUERY_BLOCK = 2_000_000
+TERMS_PER_QUERY_BLOCK = 1_000_000
 DECIMALS = 6
 
 _WORD = re.compile(r"\w+")
@@ -235,7 +235,7 @@ def search(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
     weighted, mean_length = weighted_queries(queries, index)
     blocks = max(1, -(-weighted.count() // TERMS_PER_QUERY_BLOCK))
     in_block = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
-    found = [_search_block(index, weighted.filter(in_block == i).toPandas(), mean_length, k) for i in range(blocks)]
+    found = [_search_block(index, weighted.filter(in_block == i).toArrow().to_pandas(), mean_length, k) for i in range(blocks)]
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     ranked = reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(best_first))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
