@@ -38,10 +38,10 @@ def date_window_condition(start: dt.date, end: dt.date, column: str = "fulfillme
     """Times in ``[start, end)``.
 
     A plain range on the timestamp reaches the Parquet reader as a pushed
-    filter; comparing formatted strings would not.
+    filter; comparing formatted strings would not.  The bounds are cast from
+    plain dates, so neither the session's nor the process's time zone moves them.
     """
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    lo, hi = (F.lit(day).cast("timestamp_ntz") for day in (start, end))
     return (F.col(column) >= lo) & (F.col(column) < hi)
 
 

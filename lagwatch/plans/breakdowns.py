@@ -394,10 +394,11 @@ def tail_share_changepoint(weekly: DataFrame) -> DataFrame:
         "week",
         (F.col("_s_before") / m1).alias("mean_before"),
         (s2 / m2).alias("mean_after"),
-        cost.alias("cost"),
+        F.greatest(cost, F.lit(0.0)).alias("cost"),
     )
+    # Costs that differ only by rounding are ties, which go to the earliest week.
     best = splits.groupBy("market_code").agg(
-        F.min_by(F.struct("week", "mean_before", "mean_after", "cost"), F.struct("cost", "week")).alias("b")
+        F.min_by(F.struct("week", "mean_before", "mean_after", "cost"), F.struct(F.round("cost", 12), "week")).alias("b")
     )
     return best.select(
         "market_code",

@@ -191,15 +191,14 @@ def package_lags(
     counting report needs, built without pairing every row of a key.
 
     Counting reports only ask which (month, outcome, lag) combinations a
-    package has, so each side is reduced before the join: fulfillment to its
-    distinct (package, month, outcome, ``fulfillment_cols``) and logistics to
-    its distinct (package, outcome, lag, ``logistics_cols``), where every
-    logistics row yields one candidate end per outcome (failure time for
+    package has, so each side is reduced to one row per package before the
+    join: fulfillment to its distinct (month, outcome, ``fulfillment_cols``)
+    and logistics to its distinct (outcome, lag, ``logistics_cols``), where
+    every logistics row yields one candidate end per outcome (failure time for
     ``Failed``, delivery time for ``Delivered``, never the other).  The
     reductions are aggregates combined map-side before their shuffle, so
-    repeated rows and a key holding a large share of all rows collapse early,
-    and the join on (package, outcome) sees a bounded number of rows per key
-    instead of the product of both sides' rows.
+    repeated rows collapse early.  The join and everything counted per package
+    afterwards reuse the partitioning of these two shuffles.
 
     ``logistics_cols`` maps output names to expressions over a resolved
     logistics row plus ``outcome`` and ``outcome_time``.  Columns: the package
@@ -207,19 +206,19 @@ def package_lags(
     ``bucket`` and ``time_lag_bucket``.
     """
     extra = dict(logistics_cols or {})
-    f = fulfillment_base(fulfillment, scope).select(*PACKAGE_KEY, "month", "outcome", *fulfillment_cols).distinct()
+    cohort = ["month", "outcome", *fulfillment_cols]
+    f = fulfillment_base(fulfillment, scope).groupBy(*PACKAGE_KEY).agg(F.collect_set(F.struct(*cohort)).alias("_cohorts"))
     ends = F.array(
         F.struct(F.lit(OUTCOME_FAILED).alias("outcome"), F.col("fd_time").alias("outcome_time")),
         F.struct(F.lit(OUTCOME_DELIVERED).alias("outcome"), F.col("delivered_time").alias("outcome_time")),
     )
     stages = logistics_base(logistics, scope)
     per_end = stages.select("*", F.inline(ends)).withColumn("lag_days", day_lag("outcome_time", anchor))
-    lg = (
-        valid_lag_filter(per_end)
-        .select(*PACKAGE_KEY, "outcome", "lag_days", *[c.alias(n) for n, c in extra.items()])
-        .distinct()
-    )
-    joined = f.join(lg, [*PACKAGE_KEY, "outcome"])
+    end = F.struct(F.col("outcome").alias("_ended"), *[c.alias(n) for n, c in extra.items()], "lag_days")
+    lg = valid_lag_filter(per_end).groupBy(*PACKAGE_KEY).agg(F.collect_set(end).alias("_ends"))
+    cohorts = f.join(lg, list(PACKAGE_KEY)).select(*PACKAGE_KEY, "_ends", F.inline("_cohorts"))
+    matching = F.filter("_ends", lambda e: e["_ended"] == F.col("outcome"))
+    joined = cohorts.select(*PACKAGE_KEY, *cohort, F.inline(matching)).drop("_ended")
     return joined.withColumn("bucket", bucket_ordinal("lag_days")).withColumn(
         "time_lag_bucket", bucket_label("bucket")
     )

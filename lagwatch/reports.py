@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lagwatch.config import DEFAULT_SCOPE, Scope
 from lagwatch.plans import (
     approximate,
     breakdowns,
@@ -23,19 +24,22 @@ from lagwatch.plans import (
     quality,
 )
 from lagwatch.sources import load_tables
+from lagwatch.sources.tables import table_path
 from lagwatch.streaming import feed_reports
-from lagwatch.streaming.feed import FeedTables
+from lagwatch.streaming.feed import FeedTables, feed_location
 from lagwatch.workdir import job_folder
 
 
-def _base(spark: SparkSession, root: str) -> DataFrame:
+def _base(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     t = load_tables(spark, root)
-    return extract.base_extraction(t.fulfillment, t.logistics)
+    return extract.base_extraction(t.fulfillment, t.logistics, scope)
 
 
-def base_extraction(spark: SparkSession, root: str) -> DataFrame:
-    """Joined extract of scoped finished packages with resolved stage times."""
-    return _base(spark, root)
+def base_extraction(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Joined extract of scoped finished packages with resolved stage times, stored by month for later analyses."""
+    t = load_tables(spark, root)
+    folder = job_folder(spark, "base_extraction", root, repr(scope))
+    return jobs.write_by_month(extract.base_extraction(t.fulfillment, t.logistics, scope), folder)
 
 
 def _lagged(
@@ -44,6 +48,7 @@ def _lagged(
     fulfillment_cols: tuple[str, ...] = (),
     logistics_cols: tuple[str, ...] = (),
     anchor: str = "tts_time",
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
     """Distinct per-package lag rows carrying only the columns a report reads.
 
@@ -55,13 +60,16 @@ def _lagged(
     return extract.package_lags(
         t.fulfillment,
         t.logistics,
+        scope,
         anchor=anchor,
         fulfillment_cols=fulfillment_cols,
         logistics_cols={c: F.col(c) for c in logistics_cols},
     )
 
 
-def _with_outcome_time(spark: SparkSession, root: str, fulfillment_cols: tuple[str, ...] = ()) -> DataFrame:
+def _with_outcome_time(
+    spark: SparkSession, root: str, fulfillment_cols: tuple[str, ...] = (), scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """Lag rows that also carry the outcome's own end time (as ``fd_time`` or
     ``delivered_time``, whichever the outcome reads)."""
     t = load_tables(spark, root)
@@ -69,182 +77,183 @@ def _with_outcome_time(spark: SparkSession, root: str, fulfillment_cols: tuple[s
     return extract.package_lags(
         t.fulfillment,
         t.logistics,
+        scope,
         fulfillment_cols=fulfillment_cols,
         logistics_cols={"fd_time": end, "delivered_time": end},
     )
 
 
-def rts_lag_distribution(spark: SparkSession, root: str) -> DataFrame:
+def rts_lag_distribution(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Packages and share per month, market, outcome and bucket from ready-to-ship."""
-    return distributions.lag_distribution_of(_lagged(spark, root, anchor="rts_time"))
+    return distributions.lag_distribution_of(_lagged(spark, root, anchor="rts_time", scope=scope))
 
 
-def tts_lag_distribution(spark: SparkSession, root: str) -> DataFrame:
+def tts_lag_distribution(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Packages and share per month, market, outcome and bucket from pickup."""
-    return distributions.lag_distribution_of(_lagged(spark, root))
+    return distributions.lag_distribution_of(_lagged(spark, root, scope=scope))
 
 
-def fd_concentration_summary(spark: SparkSession, root: str) -> DataFrame:
+def fd_concentration_summary(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failure ratio and outcome concentrations per month, market and pickup-lag bucket."""
-    return distributions.fd_concentration_of(_lagged(spark, root))
+    return distributions.fd_concentration_of(_lagged(spark, root, scope=scope))
 
 
-def rts_fd_concentration_summary(spark: SparkSession, root: str) -> DataFrame:
+def rts_fd_concentration_summary(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The concentration summary measured from ready-to-ship."""
-    return distributions.fd_concentration_of(_lagged(spark, root, anchor="rts_time"))
+    return distributions.fd_concentration_of(_lagged(spark, root, anchor="rts_time", scope=scope))
 
 
 def _tables(spark: SparkSession, root: str):
     return load_tables(spark, root)
 
 
-def _summary(spark: SparkSession, root: str) -> DataFrame:
-    return distributions.fd_concentration_of(_lagged(spark, root), ordered=False)
+def _summary(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    return distributions.fd_concentration_of(_lagged(spark, root, scope=scope), ordered=False)
 
 
-def _monthly(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics.monthly_fd_overview(_lagged(spark, root))
+def _monthly(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    return diagnostics.monthly_fd_overview(_lagged(spark, root, scope=scope))
 
 
-def _open(spark: SparkSession, root: str) -> DataFrame:
+def _open(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     t = _tables(spark, root)
-    return extract.open_packages(t.fulfillment, t.logistics)
+    return extract.open_packages(t.fulfillment, t.logistics, scope)
 
 
 # Diagnostics of the analysis findings.
 
 
-def fd_ratio_trend(spark: SparkSession, root: str) -> DataFrame:
+def fd_ratio_trend(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Does the failure ratio rise with transit days, and do the two latest buckets lead?"""
-    return diagnostics.fd_ratio_trend(_summary(spark, root))
+    return diagnostics.fd_ratio_trend(_summary(spark, root, scope=scope))
 
 
-def peak_separation(spark: SparkSession, root: str) -> DataFrame:
+def peak_separation(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Buckets where successes and failures peak, and the gap between them."""
-    return diagnostics.peak_separation(_summary(spark, root))
+    return diagnostics.peak_separation(_summary(spark, root, scope=scope))
 
 
-def healthy_window_share(spark: SparkSession, root: str) -> DataFrame:
+def healthy_window_share(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Share of successes in the 2-3 day window and success rates inside versus outside it."""
-    return diagnostics.healthy_window_share(_summary(spark, root))
+    return diagnostics.healthy_window_share(_summary(spark, root, scope=scope))
 
 
-def monthly_fd_overview(spark: SparkSession, root: str) -> DataFrame:
+def monthly_fd_overview(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failures, failure ratio and tail share of failures per month and market."""
-    return _monthly(spark, root)
+    return _monthly(spark, root, scope=scope)
 
 
-def structural_backlog(spark: SparkSession, root: str) -> DataFrame:
+def structural_backlog(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Which market persistently carries the highest tail share of failures."""
-    return diagnostics.structural_backlog(_monthly(spark, root))
+    return diagnostics.structural_backlog(_monthly(spark, root, scope=scope))
 
 
-def tail_spike(spark: SparkSession, root: str) -> DataFrame:
+def tail_spike(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Month-over-month jumps in each market's tail share of failures."""
-    return diagnostics.tail_spike(_monthly(spark, root))
+    return diagnostics.tail_spike(_monthly(spark, root, scope=scope))
 
 
-def masked_tail(spark: SparkSession, root: str) -> DataFrame:
+def masked_tail(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Markets whose failure ratio improves while the tail share stays flat."""
-    return diagnostics.masked_tail(_monthly(spark, root))
+    return diagnostics.masked_tail(_monthly(spark, root, scope=scope))
 
 
-def bucket_spike(spark: SparkSession, root: str) -> DataFrame:
+def bucket_spike(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Day buckets whose failure ratio spikes against both neighbours."""
-    return diagnostics.bucket_spike(_summary(spark, root))
+    return diagnostics.bucket_spike(_summary(spark, root, scope=scope))
 
 
-def ramp_up_month(spark: SparkSession, root: str) -> DataFrame:
+def ramp_up_month(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Markets whose first month is an unrepresentative ramp-up."""
-    return diagnostics.ramp_up_month(_monthly(spark, root))
+    return diagnostics.ramp_up_month(_monthly(spark, root, scope=scope))
 
 
-def baseline_risk_curve(spark: SparkSession, root: str) -> DataFrame:
+def baseline_risk_curve(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failure ratio and concentrations per market and bucket over the baseline months."""
-    return diagnostics.baseline_risk_curve(_lagged(spark, root))
+    return diagnostics.baseline_risk_curve(_lagged(spark, root, scope=scope))
 
 
-def stage_elapsed_time(spark: SparkSession, root: str) -> DataFrame:
+def stage_elapsed_time(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Elapsed seconds and days between journey stages per extract row."""
-    return diagnostics.stage_elapsed_time(_base(spark, root))
+    return diagnostics.stage_elapsed_time(_base(spark, root, scope=scope))
 
 
-def monotone_fd_curve(spark: SparkSession, root: str) -> DataFrame:
+def monotone_fd_curve(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Closest non-decreasing failure-ratio curve per market over the baseline."""
-    return breakdowns.monotone_fd_curve(diagnostics.baseline_risk_curve(_lagged(spark, root)))
+    return breakdowns.monotone_fd_curve(diagnostics.baseline_risk_curve(_lagged(spark, root, scope=scope)))
 
 
-def fd_ratio_confidence_interval(spark: SparkSession, root: str) -> DataFrame:
+def fd_ratio_confidence_interval(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Wilson score interval of every bucket's failure ratio."""
-    return breakdowns.fd_ratio_confidence_interval(_summary(spark, root))
+    return breakdowns.fd_ratio_confidence_interval(_summary(spark, root, scope=scope))
 
 
-def tail_share_changepoint(spark: SparkSession, root: str) -> DataFrame:
+def tail_share_changepoint(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Week where each market's weekly tail share best splits into two levels."""
-    return breakdowns.tail_share_changepoint(interventions.weekly_tail_monitor(_with_outcome_time(spark, root)))
+    return breakdowns.tail_share_changepoint(interventions.weekly_tail_monitor(_with_outcome_time(spark, root, scope=scope)))
 
 
 # Work lists and buyer rules.
 
 
-def aged_cod_contacts(spark: SparkSession, root: str) -> DataFrame:
+def aged_cod_contacts(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Open cash-on-delivery packages a week or more past pickup, for buyer contact."""
-    return interventions.aged_cod_contacts(_open(spark, root))
+    return interventions.aged_cod_contacts(_open(spark, root, scope=scope))
 
 
-def intervention_queue(spark: SparkSession, root: str) -> DataFrame:
+def intervention_queue(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Open packages three days or more past pickup, for operational intervention."""
-    return interventions.intervention_queue(_open(spark, root))
+    return interventions.intervention_queue(_open(spark, root, scope=scope))
 
 
-def open_backlog_age(spark: SparkSession, root: str) -> DataFrame:
+def open_backlog_age(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Open packages per market by days since pickup."""
-    return interventions.open_backlog_age(_open(spark, root))
+    return interventions.open_backlog_age(_open(spark, root, scope=scope))
 
 
-def lag_day_drilldown(spark: SparkSession, root: str) -> DataFrame:
+def lag_day_drilldown(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failures at exactly six days after pickup, by carrier backlog age and on-time flag."""
     return interventions.lag_day_drilldown(
-        _lagged(spark, root, logistics_cols=("backlog_aging_days_from_handover", "is_tts_on_time"))
+        _lagged(spark, root, logistics_cols=("backlog_aging_days_from_handover", "is_tts_on_time"), scope=scope)
     )
 
 
-def weekly_tail_monitor(spark: SparkSession, root: str) -> DataFrame:
+def weekly_tail_monitor(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Weekly tail share of failures per market with an escalation flag."""
-    return interventions.weekly_tail_monitor(_with_outcome_time(spark, root))
+    return interventions.weekly_tail_monitor(_with_outcome_time(spark, root, scope=scope))
 
 
-def late_only_buyers(spark: SparkSession, root: str) -> DataFrame:
+def late_only_buyers(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Buyers whose failures all followed late delivery."""
-    return interventions.late_only_buyers(_lagged(spark, root, ("buyer_account_id",)))
+    return interventions.late_only_buyers(_lagged(spark, root, ("buyer_account_id",), scope=scope))
 
 
-def cod_block_candidates(spark: SparkSession, root: str) -> DataFrame:
+def cod_block_candidates(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Block-list candidates after removing late-only buyers."""
     t = _tables(spark, root)
-    late = interventions.late_only_buyers(_lagged(spark, root, ("buyer_account_id",)))
+    late = interventions.late_only_buyers(_lagged(spark, root, ("buyer_account_id",), scope=scope))
     return interventions.cod_block_candidates(t.block_list, late)
 
 
-def delivery_kpi(spark: SparkSession, root: str) -> DataFrame:
+def delivery_kpi(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Share delivered within three days of pickup and early versus late failure ratios."""
-    return interventions.delivery_kpi(_lagged(spark, root))
+    return interventions.delivery_kpi(_lagged(spark, root, scope=scope))
 
 
-def buyer_failure_history(spark: SparkSession, root: str) -> DataFrame:
+def buyer_failure_history(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failed, tail-failed and delivered packages per buyer and market."""
-    return interventions.buyer_failure_history(_lagged(spark, root, ("buyer_account_id",)))
+    return interventions.buyer_failure_history(_lagged(spark, root, ("buyer_account_id",), scope=scope))
 
 
-def top_failing_buyers(spark: SparkSession, root: str) -> DataFrame:
+def top_failing_buyers(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The twenty buyers with the most failed packages in each market."""
-    return interventions.top_failing_buyers(interventions.buyer_failure_history(_lagged(spark, root, ("buyer_account_id",))))
+    return interventions.top_failing_buyers(interventions.buyer_failure_history(_lagged(spark, root, ("buyer_account_id",), scope=scope)))
 
 
-def block_list_coverage(spark: SparkSession, root: str) -> DataFrame:
+def block_list_coverage(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """How many block-listed buyers have failures, late-only failures or no history."""
     t = _tables(spark, root)
-    lagged_rows = _lagged(spark, root, ("buyer_account_id",))
+    lagged_rows = _lagged(spark, root, ("buyer_account_id",), scope=scope)
     return interventions.block_list_coverage(
         t.block_list,
         interventions.buyer_failure_history(lagged_rows),
@@ -252,10 +261,10 @@ def block_list_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def block_rule_review(spark: SparkSession, root: str) -> DataFrame:
+def block_rule_review(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per market and block rule, coverage counts and the share of failing listed buyers who only failed late."""
     t = _tables(spark, root)
-    lagged_rows = _lagged(spark, root, ("buyer_account_id",))
+    lagged_rows = _lagged(spark, root, ("buyer_account_id",), scope=scope)
     return interventions.block_rule_review(
         t.block_list,
         interventions.buyer_failure_history(lagged_rows),
@@ -266,40 +275,40 @@ def block_rule_review(spark: SparkSession, root: str) -> DataFrame:
 # Breakdowns and scope summaries.
 
 
-def fd_concentration_by_payment(spark: SparkSession, root: str) -> DataFrame:
+def fd_concentration_by_payment(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failure ratio and concentration per payment type and bucket."""
-    return breakdowns.fd_concentration_by_payment(_lagged(spark, root, ("payment_method_type",)))
+    return breakdowns.fd_concentration_by_payment(_lagged(spark, root, ("payment_method_type",), scope=scope))
 
 
-def fd_ratio_by_risk_segment(spark: SparkSession, root: str) -> DataFrame:
+def fd_ratio_by_risk_segment(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failure ratio per buyer risk segment and bucket."""
-    return breakdowns.fd_ratio_by_risk_segment(_lagged(spark, root, ("buyer_risk_segment",)))
+    return breakdowns.fd_ratio_by_risk_segment(_lagged(spark, root, ("buyer_risk_segment",), scope=scope))
 
 
-def category_fd_ratio(spark: SparkSession, root: str) -> DataFrame:
+def category_fd_ratio(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failures, tail failures and failure ratio per market and product category."""
-    return breakdowns.category_fd_ratio(_lagged(spark, root, ("category_level2_name",)))
+    return breakdowns.category_fd_ratio(_lagged(spark, root, ("category_level2_name",), scope=scope))
 
 
-def top_tail_categories(spark: SparkSession, root: str) -> DataFrame:
+def top_tail_categories(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per market, the five categories with the highest tail share of failures."""
-    return breakdowns.top_tail_categories(breakdowns.category_fd_ratio(_lagged(spark, root, ("category_level2_name",))))
+    return breakdowns.top_tail_categories(breakdowns.category_fd_ratio(_lagged(spark, root, ("category_level2_name",), scope=scope)))
 
 
-def fd_concentration_rollup(spark: SparkSession, root: str) -> DataFrame:
+def fd_concentration_rollup(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failure counts and ratio per bucket by month and market, by month, and overall."""
-    return breakdowns.fd_concentration_rollup(_lagged(spark, root))
+    return breakdowns.fd_concentration_rollup(_lagged(spark, root, scope=scope))
 
 
-def pickup_delay_distribution(spark: SparkSession, root: str) -> DataFrame:
+def pickup_delay_distribution(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Days from ready-to-ship to carrier pickup per month, market and bucket."""
-    return breakdowns.pickup_delay_distribution(_base(spark, root))
+    return breakdowns.pickup_delay_distribution(_base(spark, root, scope=scope))
 
 
-def backlog_age_fd_ratio(spark: SparkSession, root: str) -> DataFrame:
+def backlog_age_fd_ratio(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failure ratio and tail share per market and carrier backlog age."""
     return breakdowns.backlog_age_fd_ratio(
-        _lagged(spark, root, logistics_cols=("backlog_aging_days_from_handover",))
+        _lagged(spark, root, logistics_cols=("backlog_aging_days_from_handover",), scope=scope)
     )
 
 
@@ -321,39 +330,39 @@ def handover_timing_fd_ratio(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.handover_timing_fd_ratio(rows)
 
 
-def fd_ratio_by_seller_prep(spark: SparkSession, root: str) -> DataFrame:
+def fd_ratio_by_seller_prep(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failure ratio and tail share per market and seller preparation days."""
-    return breakdowns.fd_ratio_by_seller_prep(_lagged(spark, root, fulfillment_cols=("order_to_rts_days",)))
+    return breakdowns.fd_ratio_by_seller_prep(_lagged(spark, root, fulfillment_cols=("order_to_rts_days",), scope=scope))
 
 
-def on_time_flag_outcomes(spark: SparkSession, root: str) -> DataFrame:
+def on_time_flag_outcomes(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failure ratio by the logistics on-time flags."""
-    return breakdowns.on_time_flag_outcomes(_base(spark, root))
+    return breakdowns.on_time_flag_outcomes(_base(spark, root, scope=scope))
 
 
-def payment_fd_overview(spark: SparkSession, root: str) -> DataFrame:
+def payment_fd_overview(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failures, failure ratio and tail share per month, market and payment type."""
-    return breakdowns.payment_fd_overview(_lagged(spark, root, ("payment_method_type",)))
+    return breakdowns.payment_fd_overview(_lagged(spark, root, ("payment_method_type",), scope=scope))
 
 
-def tail_share_by_pickup_weekday(spark: SparkSession, root: str) -> DataFrame:
+def tail_share_by_pickup_weekday(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failures and tail share per market and weekday of pickup."""
-    return breakdowns.tail_share_by_pickup_weekday(_lagged(spark, root, logistics_cols=("tts_time",)))
+    return breakdowns.tail_share_by_pickup_weekday(_lagged(spark, root, logistics_cols=("tts_time",), scope=scope))
 
 
-def lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
+def lag_percentiles(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Median and 90th percentile of pickup-to-outcome days."""
-    return breakdowns.lag_percentiles(_lagged(spark, root))
+    return breakdowns.lag_percentiles(_lagged(spark, root, scope=scope))
 
 
-def conflicting_outcome_packages(spark: SparkSession, root: str) -> DataFrame:
+def conflicting_outcome_packages(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Packages of the extract with both failed and delivered rows."""
-    return breakdowns.conflicting_outcome_packages(_base(spark, root))
+    return breakdowns.conflicting_outcome_packages(_base(spark, root, scope=scope))
 
 
-def lag_exclusion_audit(spark: SparkSession, root: str) -> DataFrame:
+def lag_exclusion_audit(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Packages kept by the lag distribution or dropped, with the reason."""
-    return breakdowns.lag_exclusion_audit(_base(spark, root))
+    return breakdowns.lag_exclusion_audit(_base(spark, root, scope=scope))
 
 
 def sla_compliance_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -444,24 +453,24 @@ def feed_snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 # Approximate reports.
 
 
-def approx_distinct_packages(spark: SparkSession, root: str) -> DataFrame:
+def approx_distinct_packages(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Approximate distinct packages per month, market and outcome."""
-    return approximate.approx_distinct_packages(_base(spark, root))
+    return approximate.approx_distinct_packages(_base(spark, root, scope=scope))
 
 
-def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def approx_lag_quantiles(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Approximate median and 90th percentile of pickup-to-outcome days."""
-    return approximate.approx_lag_quantiles(_lagged(spark, root))
+    return approximate.approx_lag_quantiles(_lagged(spark, root, scope=scope))
 
 
-def approx_buyer_reach(spark: SparkSession, root: str) -> DataFrame:
+def approx_buyer_reach(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Approximate distinct buyers with a failed delivery per month and market."""
-    return approximate.approx_buyer_reach(_base(spark, root))
+    return approximate.approx_buyer_reach(_base(spark, root, scope=scope))
 
 
-def sampled_fd_ratio(spark: SparkSession, root: str) -> DataFrame:
+def sampled_fd_ratio(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failure ratio per month and market from a ten percent package sample."""
-    return approximate.sampled_fd_ratio(_base(spark, root))
+    return approximate.sampled_fd_ratio(_base(spark, root, scope=scope))
 
 
 # Scheduled jobs that write tables under the session's checkpoint folder.
@@ -472,31 +481,33 @@ def daily_lag_report_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.daily_lag_report_refresh(spark, root, job_folder(spark, "daily_lag_reports", root))
 
 
-def snapshot_load_validation(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_load_validation(spark: SparkSession, root: str, redo: bool = False) -> DataFrame:
     """Load both snapshot tables, quarantine unusable rows and count what was kept."""
-    return jobs.snapshot_load_validation(spark, root, job_folder(spark, "snapshot_load", root))
+    return jobs.snapshot_load_validation(spark, root, job_folder(spark, "snapshot_load", root), redo)
 
 
-def package_state_merge(spark: SparkSession, root: str) -> DataFrame:
+def package_state_merge(spark: SparkSession, root: str, redo: bool = False) -> DataFrame:
     """Current logistics state per package, folding in only snapshots not applied before."""
-    return jobs.package_state_merge(spark, root, job_folder(spark, "package_state", root))
+    return jobs.package_state_merge(spark, root, job_folder(spark, "package_state", root), redo)
 
 
-def fd_concentration_history(spark: SparkSession, root: str) -> DataFrame:
+def fd_concentration_history(spark: SparkSession, root: str, redo: bool = False) -> DataFrame:
     """Concentration summary of every snapshot present in both tables."""
-    return jobs.fd_concentration_history(spark, root, job_folder(spark, "fd_concentration_history", root))
+    return jobs.fd_concentration_history(spark, root, job_folder(spark, "fd_concentration_history", root), redo)
 
 
-def pinned_snapshot_extract(spark: SparkSession, root: str) -> DataFrame:
+def pinned_snapshot_extract(
+    spark: SparkSession, root: str, fulfillment_ds: str = "20260809", logistics_ds: str = "20260809"
+) -> DataFrame:
     """The extract rebuilt from pinned snapshot values."""
-    return jobs.pinned_snapshot_extract(spark, root)
+    return jobs.pinned_snapshot_extract(spark, root, fulfillment_ds, logistics_ds)
 
 
 # Tracking feed, consumed incrementally with Structured Streaming.
 
 
 def _feed(spark: SparkSession, root: str) -> FeedTables:
-    return FeedTables(spark, root, "tracking_updates.parquet")
+    return FeedTables(spark, *feed_location(spark, table_path(root, "tracking_updates")))
 
 
 def stream_stage_times(spark: SparkSession, root: str) -> DataFrame:
@@ -552,33 +563,34 @@ def stream_daily_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
 # Models and forecasts built on the lagged extract.
 
 
-def _model_rows(spark: SparkSession, root: str) -> DataFrame:
+def _model_rows(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     return _lagged(
         spark,
         root,
         ("payment_method_type", "buyer_risk_segment", "category_level2_name"),
         ("is_rts_on_time", "is_tts_on_time"),
+        scope=scope,
     )
 
 
-def fd_risk_model(spark: SparkSession, root: str) -> DataFrame:
+def fd_risk_model(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Train the failure-risk model and report train and held-out quality."""
-    return models.fd_risk_model(_model_rows(spark, root))
+    return models.fd_risk_model(_model_rows(spark, root, scope=scope))
 
 
-def open_package_fail_scores(spark: SparkSession, root: str) -> DataFrame:
+def open_package_fail_scores(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Failure probability of each open package, ranked within its market."""
     t = _tables(spark, root)
     return models.open_package_fail_scores(
-        _model_rows(spark, root), t.fulfillment, t.logistics, extract.open_packages(t.fulfillment, t.logistics)
+        _model_rows(spark, root, scope=scope), t.fulfillment, t.logistics, extract.open_packages(t.fulfillment, t.logistics, scope)
     )
 
 
-def buyer_failure_segments(spark: SparkSession, root: str) -> DataFrame:
+def buyer_failure_segments(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Buyer segments by failure history for block-rule review."""
-    return models.buyer_failure_segments(_lagged(spark, root, ("buyer_account_id", "payment_method_type")), _tables(spark, root).block_list)
+    return models.buyer_failure_segments(_lagged(spark, root, ("buyer_account_id", "payment_method_type"), scope=scope), _tables(spark, root).block_list)
 
 
-def tail_share_forecast(spark: SparkSession, root: str) -> DataFrame:
+def tail_share_forecast(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Next week's tail share of failures per market."""
-    return models.tail_share_forecast(interventions.weekly_tail_monitor(_with_outcome_time(spark, root)))
+    return models.tail_share_forecast(interventions.weekly_tail_monitor(_with_outcome_time(spark, root, scope=scope)))

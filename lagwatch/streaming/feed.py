@@ -147,6 +147,14 @@ def fold_changes(spark: SparkSession, changes_dir: str, table_dir: str, keys, co
     return target
 
 
+def feed_location(spark: SparkSession, dataset: str) -> tuple[str, str]:
+    """Folder to stream and pattern of its files for a feed stored as one file or as a folder of part files."""
+    hpath, fs = _file_system(spark, dataset)
+    if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
+        return os.path.dirname(dataset), os.path.basename(dataset)
+    return dataset, "*.parquet"
+
+
 class FeedTables:
     """The durable tables kept current from one feed location."""
 

@@ -45,7 +45,7 @@ def late_arrival_audit(events: DataFrame, late_after_hours: int = 6) -> DataFram
     delay = F.timestamp_diff("SECOND", F.col("event_ts"), F.col("received_ts"))
     return events.groupBy("market_code", "stage").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_if(delay > late_after_hours * 3600).alias("late_events"),
+        F.count_if(F.col("received_ts") > F.col("event_ts") + F.expr(f"INTERVAL {late_after_hours} HOURS")).alias("late_events"),
         F.count_if(F.col("received_ts") < F.col("event_ts")).alias("skewed_events"),
         F.max(delay).cast("long").alias("max_delay_seconds"),
     )
@@ -102,9 +102,7 @@ def scan_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     e = e.join(prev_slot, [*_KEY, "slot"], "left")
     prev = F.coalesce(F.lag("event_ts").over(slot_w), F.col("_prev_slot_last"))
     e = e.withColumn("_prev", prev)
-    starts = F.col("_prev").isNull() | (
-        F.timestamp_diff("SECOND", F.col("_prev"), F.col("event_ts")) > F.lit(gap_s)
-    )
+    starts = F.col("_prev").isNull() | (F.col("event_ts") > F.col("_prev") + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
     e = e.withColumn("_start", F.when(starts, F.col("event_ts")))
     running = slot_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     e = e.withColumn("_start_in_slot", F.max("_start").over(running))

@@ -33,7 +33,7 @@ STREAM_DEDUP_UPDATES_SQL = f"SELECT * FROM {_EVENTS} e"
 # Late and clock-skewed events per market and stage.
 STREAM_LATE_ARRIVAL_AUDIT_SQL = f"""
 SELECT market_code, stage, CAST(count(*) AS BIGINT) AS events,
-       CAST(count(*) FILTER (WHERE date_diff('second', event_ts, received_ts) > 6 * 3600) AS BIGINT) AS late_events,
+       CAST(count(*) FILTER (WHERE received_ts > event_ts + INTERVAL 6 HOUR) AS BIGINT) AS late_events,
        CAST(count(*) FILTER (WHERE received_ts < event_ts) AS BIGINT) AS skewed_events,
        CAST(max(date_diff('second', event_ts, received_ts)) AS BIGINT) AS max_delay_seconds
 FROM {_EVENTS} e GROUP BY market_code, stage
