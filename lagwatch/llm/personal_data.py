@@ -169,7 +169,7 @@ def _invented(kind: int, rng: random.Random) -> str:
         return gap.join([digits(4), digits(4), digits(4), digits(rng.randint(2, 4))])
     if kind == 3:
         body = rng.choice([f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}", f"0{digits(3)} {digits(7)}"])
-        return rng.choice(["", f"+{rng.randint(1, 99)} ", f"+{rng.randint(1, 99)} "]) + body
+        return rng.choice(["", "", f"+{rng.randint(1, 99)} "]) + body
     return rng.choice(
         [
             digits(rng.randint(1, 6)), f"{digits(1)}.{digits(1)}", f"20{digits(2)}-0{digits(1)}-1{digits(1)}", f"1{digits(1)}:{digits(2)}",
@@ -184,20 +184,19 @@ def labelled_windows(contexts: list[str], count: int = 6000, seed: int = 3) -> t
     plain = [re.sub(r"[0-9@]", "", c) for c in contexts if c] or [""]
     symbols, labels = np.full((count, WINDOW), PAD), np.zeros((count, WINDOW), dtype=np.int64)
     for i in range(count):
-        source = rng.choice(plain)
-        place = rng.randrange(len(source) + 1)
-        before, after = source[max(0, place - WINDOW) : place], source[place : place + WINDOW]
-        kind = rng.randrange(-2, len(KINDS))
-        value = _invented(max(kind, -1), rng)
-        lead = rng.choice([" ", " ", "\n", ": ", "("])
-        text = before + lead + value + rng.choice([" ", " ", ". ", ", ", "\n"]) + after
-        start = len(before) + len(lead)
-        cut = rng.randint(max(0, start - WINDOW + 6), start + 6)
-        read = text[cut : cut + WINDOW]
-        symbols[i, : len(read)] = [symbol(c) for c in read]
-        low, high = max(0, start - cut), min(WINDOW, start + len(value) - cut)
-        if kind >= 0 and high > low:
-            labels[i, low:high] = kind + 1
+        text, marks = "", []
+        while len(text) < 2 * WINDOW:
+            source = rng.choice(plain)
+            place = rng.randrange(len(source) + 1)
+            words = source[place : place + rng.randint(3, WINDOW)] + rng.choice([" ", " ", "\n", ": ", " ("])
+            kind = rng.randrange(-2, len(KINDS))
+            value = _invented(max(kind, -1), rng)
+            text += words + value + rng.choice([" ", " ", ". ", ", ", "\n"])
+            marks += [0] * len(words) + [max(kind, -1) + 1] * len(value)
+            marks += [0] * (len(text) - len(marks))
+        cut = rng.randrange(len(text) - WINDOW)
+        symbols[i] = [symbol(c) for c in text[cut : cut + WINDOW]]
+        labels[i] = marks[cut : cut + WINDOW]
     return symbols, labels
 
 

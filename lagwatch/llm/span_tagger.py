@@ -144,7 +144,7 @@ class SpanTagger:
             slopes["gates"][way] += z.sum(axis=0)
             by_h, by_c = z @ turn, by_c * f
 
-    def train(self, symbols: np.ndarray, labels: np.ndarray, steps: int = 350, batch: int = 48, seed: int = 9) -> list[float]:
+    def train(self, symbols: np.ndarray, labels: np.ndarray, steps: int = 450, batch: int = 48, seed: int = 9) -> list[float]:
         """Adam over random batches; returns the loss of each step."""
         rng = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -154,7 +154,7 @@ class SpanTagger:
             rows = rng.integers(0, len(symbols), batch)
             loss, slopes = self.gradients(symbols[rows], labels[rows])
             losses.append(loss)
-            rate = 0.02 * min(1.0, 2 * (1 - step / (steps + 1)))
+            rate = 0.015 * min(1.0, 2 * (1 - step / (steps + 1)))
             norm = np.sqrt(sum((s**2).sum() for s in slopes.values()))
             for k, slope in slopes.items():
                 slope = slope / max(1.0, norm / 5)
