@@ -37,7 +37,9 @@ from lagwatch.llm.common import stored
 K1, B = 1.2, 0.75
 BLOCK = 64
 #: A term is common in a shard, and gets block maxima, if at least one in so many documents has it.
-COMMON = 64
+COMMON = 32
+#: Documents in one shard at most; bounds what a task holds for its common terms.
+SHARD = 4096
 QUERIES_AT_ONCE = 256
 #: Terms of all queries in one block, repeated terms of different queries included (about 16 bytes each).
 TERMS_PER_QUERY_BLOCK = 1_000_000
@@ -60,7 +62,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     """One row per shard: its documents, its terms in order of their hash, and the postings of each term."""
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b.iloc[i : i + SHARD] for b in batches for i in range(0, len(b), SHARD)):
             number: dict[str, int] = defaultdict(count().__next__)
             terms, times, sizes, lengths = [], [], [], []
             for text in batch["text"]:
