@@ -272,8 +272,7 @@ def cohort_funnel(
     """Packages per month and market surviving each step from fulfillment to a
     valid pickup lag: all, SLA-compliant, finished, matched to logistics, valid lag.
 
-    The three inputs are stacked and reduced with one per-package aggregate, so
-    the funnel costs a single shuffle on the package key.
+    The three inputs are stacked and reduced with one aggregate per package.
     """
     f = _scoped_fulfillment(fulfillment, scope)
     sla = (F.col("sla_performance_flag") == scope.sla_flag) & (

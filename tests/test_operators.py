@@ -19,7 +19,7 @@ from lagwatch.functions import (
     pct_point_change,
     safe_pct,
 )
-from lagwatch.operators import outcome_pivot
+from lagwatch.operators import filters, outcome_pivot
 from lagwatch.operators.ranking import score_rank, top_k
 
 
@@ -132,3 +132,10 @@ def test_score_rank_equals_row_number(spark):
 def test_bucket_label_of_null_is_null(spark, anchor_null):
     df = spark.createDataFrame([(None if anchor_null else 3,)], "b int")
     assert df.select(bucket_label("b")).first()[0] == (None if anchor_null else "3 days")
+
+
+def test_filters_by_stage_and_service_level(spark):
+    rows = [("a", "Within", 2, dt.datetime(2026, 5, 1)), ("b", "within", 2, None), ("c", "Within", 3, None), ("d", "Within", None, None)]
+    df = spark.createDataFrame(rows, "id string, sla_performance_flag string, order_to_rts_days int, tts_time timestamp_ntz")
+    assert [r["id"] for r in filters.stage_present_filter(df, "tts_time").collect()] == ["a"]
+    assert [r["id"] for r in filters.sla_filter(df).collect()] == ["a"]
