@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagwatch.llm import bpe
-from lagwatch.llm.common import documents, stored
+from lagwatch.llm.common import documents, quoted, stored
 from lagwatch.llm.language_id import UNDETERMINED, fit, labelled_sample, language_columns
 from lagwatch.llm.personal_data import redact_personal_data
 from lagwatch.llm.simhash_dedup import keep_one_of_each_group
@@ -23,7 +23,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     found = language_columns(docs, fit(*labelled_sample(docs, rows_per_language=400)))
     known = docs.select(F.struct("*").alias("doc"), found.alias("found")).filter(F.col("found.lang_pred") != UNDETERMINED)
     filled = {"lang": F.coalesce("doc.lang", "found.lang_pred")}
-    return known.select(*[filled.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    return known.select(*[filled.get(c, F.col(f"doc.{quoted(c)}")).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lagwatch.workdir import work_root
 
@@ -17,6 +18,16 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def quoted(column: str) -> str:
+    """A column's name as an expression, whatever signs it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def drawn(share: float, *of: str) -> Column:
+    """Whether a row belongs to a repeatable sample of about ``share`` of all rows, by a hash of ``of``."""
+    return F.pmod(F.xxhash64(*of), F.lit(1 << 52)) < F.lit(int(min(1.0, share) * (1 << 52)))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the session's shared folder and read it back.
 

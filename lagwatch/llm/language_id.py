@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lagwatch.llm.common import drawn
+
 UNDETERMINED = "und"
 
 #: Presence slots per n-gram length: single bytes and pairs are exact, longer n-grams are hashed.
@@ -136,10 +138,9 @@ def labelled_sample(docs: DataFrame, rows_per_language: int) -> tuple[list[str],
     """
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     chosen = F.lit(False)
     for lang, n in counts.items():
-        chosen = chosen | ((F.col("lang") == lang) & (draw < min(1.0, rows_per_language / n)))
+        chosen = chosen | ((F.col("lang") == lang) & drawn(rows_per_language / n, "doc_id"))
     rows = labelled.filter(chosen).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * rows_per_language * max(1, len(counts)))
     found = rows.collect()
     return [r["text"] for r in found], [r["lang"] for r in found]

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lagwatch.llm.common import drawn
 from lagwatch.llm.span_tagger import PAD, SpanTagger, symbol
 
 #: Kinds in the order in which spans with the same start are listed; label 0 of the tagger is plain text.
@@ -202,7 +203,9 @@ def labelled_windows(contexts: list[str], count: int = 6000, seed: int = 3) -> t
 
 def train_tagger(docs: DataFrame, context_rows: int = 300) -> SpanTagger:
     """Train from invented values set into the text of at most ``context_rows`` documents of ordinary length."""
-    usual = docs.filter(F.length("text") <= 20_000).select("text", F.xxhash64("doc_id").alias("place"))
+    # Twice as many are drawn as are needed, so that no task brings more than its share to the driver.
+    some = docs.filter(drawn(2 * context_rows / max(docs.count(), 1), "doc_id"))
+    usual = some.filter(F.length("text") <= 20_000).select("text", F.xxhash64("doc_id").alias("place"))
     rows = usual.orderBy("place", "text").limit(context_rows).collect()
     tagger = SpanTagger.fresh(len(KINDS) + 1)
     tagger.train(*labelled_windows([r["text"] for r in rows]))

@@ -19,8 +19,8 @@ are gathered by anchor:
 
 Defined cases: null texts count as empty and nothing is removed from them; a
 row that repeats another one, id and text, is a copy like any other, and both
-lose their repeated bytes; an id must not stand for two different texts; other
-columns are ignored.
+lose their repeated bytes; ids may be null or stand for several texts, since
+rows are told apart by a number of their own; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -75,13 +75,13 @@ def stretches(data: bytes) -> Iterator[tuple[np.ndarray, ...]]:
 
 def _joined(rows: pd.DataFrame) -> pd.DataFrame:
     """Stretches of one document that follow each other, as one range."""
-    rows = rows.sort_values(["doc_id", "first"])
-    doc, first, last = (rows[c].to_numpy() for c in ("doc_id", "first", "last"))
+    rows = rows.sort_values(["row", "first"])
+    doc, first, last = (rows[c].to_numpy() for c in ("row", "first", "last"))
     new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (first[1:] > last[:-1] + 1)))
-    return pd.DataFrame({"doc_id": doc[new], "first": first[new], "last": np.maximum.reduceat(last, new)})
+    return pd.DataFrame({"row": doc[new], "first": first[new], "last": np.maximum.reduceat(last, new)})
 
 
-STRETCH = "anchor long, content long, doc_id long, first long, last long, offset int, state int"
+STRETCH = "anchor long, content long, row long, first long, last long, offset int, state int"
 #: States of a stretch: not compared yet, repeated as a whole, or to be compared in parts.
 NEW, WHOLE, PARTS = 0, 1, 2
 
@@ -89,20 +89,20 @@ NEW, WHOLE, PARTS = 0, 1, 2
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Stretches of documents.  Of equal ones in a batch, one goes on and all are reported at once."""
     for batch in batches:
-        found = [(doc, *part) for doc, text in zip(batch["doc_id"], batch["text"], strict=True) for part in stretches((text or "").encode())]
+        found = [(doc, *part) for doc, text in zip(batch["row"], batch["text"], strict=True) for part in stretches((text or "").encode())]
         if not found:
             continue
         docs, *columns = zip(*found, strict=True)
         anchor, content, first, last, offset = map(np.concatenate, columns)
         rows = pd.DataFrame({"anchor": anchor.view(np.int64), "content": content.view(np.int64)})
-        rows["doc_id"] = np.repeat(np.array(docs, dtype=np.int64), [len(c) for c in columns[0]])
+        rows["row"] = np.repeat(np.array(docs, dtype=np.int64), [len(c) for c in columns[0]])
         rows = rows.assign(first=first, last=last, offset=offset, state=NEW)
         several = rows.duplicated(["anchor", "content"], keep=False)
         yield rows[~rows.duplicated(["anchor", "content"])]
         if several.any():
             whole = _joined(rows[several])
             # No anchor is needed any more: the document's id spreads them over all tasks.
-            yield whole.assign(anchor=whole["doc_id"], content=0, offset=0, state=WHOLE)[list(rows.columns)]
+            yield whole.assign(anchor=whole["row"], content=0, offset=0, state=WHOLE)[list(rows.columns)]
 
 
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,7 +156,7 @@ def _compare_some(rows: pd.DataFrame, at_once: int) -> Iterator[pd.DataFrame]:
     hit = np.flatnonzero(hits)
     if len(hit):
         at = rows["first"].to_numpy()[row[hit]] + window[hit]
-        yield _joined(pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row[hit]], "first": at, "last": at}))
+        yield _joined(pd.DataFrame({"row": rows["row"].to_numpy()[row[hit]], "first": at, "last": at}))
 
 
 def _copy_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,12 +164,12 @@ def _copy_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [
             (part["anchor"], doc, part["first"], part["last"], part["offset"], data[part["first"] : part["last"] + LENGTH])
-            for doc, text, parts in zip(batch["doc_id"], batch["text"], batch["parts"], strict=True)
+            for doc, text, parts in zip(batch["row"], batch["text"], batch["parts"], strict=True)
             if parts is not None
             for data in [text.encode()]
             for part in parts
         ]
-        yield pd.DataFrame(found, columns=["anchor", "doc_id", "first", "last", "offset", "bytes"])
+        yield pd.DataFrame(found, columns=["anchor", "row", "first", "last", "offset", "bytes"])
 
 
 def _without(text: str | None, ranges: list | None) -> tuple[bytes, list[dict]]:
@@ -187,28 +187,29 @@ def _without(text: str | None, ranges: list | None) -> tuple[bytes, list[dict]]:
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per document (doc_id) its length ``n_bytes``, the ``removed`` runs (start, end) and the bytes ``kept``."""
-    texts = docs.select("doc_id", "text")
-    cut = texts.mapInPandas(_cut, STRETCH).repartition("anchor").sortWithinPartitions("anchor", "content")
+    # Stored, because row numbers of an input that is computed again may differ.
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-texts")
+    cut = texts.select("row", "text").mapInPandas(_cut, STRETCH).repartition("anchor").sortWithinPartitions("anchor", "content")
     settled = stored(cut.mapInPandas(_settle, STRETCH), "repeated-stretches")
 
-    parts = settled.filter(F.col("state") == PARTS).groupBy("doc_id").agg(
+    parts = settled.filter(F.col("state") == PARTS).groupBy("row").agg(
         F.collect_list(F.struct("anchor", "first", "last", "offset")).alias("parts")
     )
     # Both joins use the same shuffle of the texts, hence the outer join here too.
-    copied = texts.join(parts, "doc_id", "left").mapInPandas(
-        _copy_parts, "anchor long, doc_id long, first long, last long, offset int, bytes binary"
+    copied = texts.join(parts, "row", "left").mapInPandas(
+        _copy_parts, "anchor long, row long, first long, last long, offset int, bytes binary"
     )
     compared = copied.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
-        _compare_parts, "doc_id long, first long, last long"
+        _compare_parts, "row long, first long, last long"
     )
-    whole = settled.filter(F.col("state") == WHOLE).select("doc_id", "first", "last")
-    ranges = whole.union(compared).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    whole = settled.filter(F.col("state") == WHOLE).select("row", "first", "last")
+    ranges = whole.union(compared).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
 
     @F.pandas_udf("kept binary, removed array<struct<start:long,end:long>>")
     def cut_out(text: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_without(t, r) for t, r in zip(text, ranges, strict=True)], columns=["kept", "removed"])
 
-    found = texts.join(ranges, "doc_id", "left").select(
+    found = texts.join(ranges, "row", "left").select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), cut_out("text", "ranges").alias("r")
     )
     return found.select("doc_id", "n_bytes", "r.removed", "r.kept")

@@ -15,7 +15,8 @@ whole node as soon as they exceed the limit.
 
 Defined cases: null and empty texts and texts without a word have fingerprint
 0 and are linked like any other; a text with fewer words than a shingle is one
-shingle; repeated rows are separate documents of one group.
+shingle; repeated rows are separate documents of one group; a row without a
+doc_id shares the group of documents with its very fingerprint and links no others.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagwatch.llm.common import stored, whole_runs
+from lagwatch.llm.common import quoted, stored, whole_runs
 from lagwatch.llm.components import connected_components
 
 SEED = 42
@@ -178,4 +179,5 @@ def keep_one_of_each_group(docs: DataFrame, words_each: int = 3, distance: int =
     without a doc_id stay.
     """
     groups = near_duplicate_groups(docs, words_each, distance)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = groups.filter("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select([F.col(quoted(c)) for c in docs.columns])

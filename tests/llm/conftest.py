@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, spans int"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, spans int, `odd.name` string"
 SYLLABLES = {"en": ["the", "ing", "and", "er", "sh", "ou"], "de": ["der", "ung", "sch", "ein", "ü", "keit"]}
 
 
@@ -20,7 +20,7 @@ def rows() -> list[tuple]:
     texts = [(i, prose(rng, "en" if i % 3 else "de", rng.randint(60, 200)), "en" if i % 3 else "de") for i in range(60)]
     texts += [(100, texts[1][1], "en"), (101, texts[2][1] + " end", None), (102, prose(rng, "en", 20_000), "en")]
     texts += [(103, None, "en"), (104, "", None), (105, " \n\t ", None), (106, "12 %% 34", "en"), (107, "the", "en")]
-    made = [(i, t, lang, "big" if i % 2 else None if i == 4 else "small", None if i % 5 == 0 else len(t or ""), "x", 1) for i, t, lang in texts]
+    made = [(i, t, lang, "big" if i % 2 else None if i == 4 else "small", None if i % 5 == 0 else len(t or ""), "x", 1, "y") for i, t, lang in texts]
     return made + [made[0]]
 
 

@@ -106,6 +106,13 @@ def test_repeated_passages_go_to_the_byte(spark, no_docs):
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_take_null_and_reused_ids(spark):
+    shared = " ".join(map(str, range(100)))
+    texts = [(None, "a" + shared), (None, None), (1, shared + "b"), (1, "another text"), (1, None)]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, bytes(r["kept"])) for r in found) == [(0, b""), (0, b"a"), (1, b""), (1, b"another text"), (1, b"b")]
+
+
 def test_long_documents_are_read_in_pieces(monkeypatch):
     monkeypatch.setattr(repeated_passages, "PIECE", 700)
     text = prose(random.Random(9), "en", 900).encode()
@@ -134,7 +141,7 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, no_docs):
     for table, some in ((docs, True), (no_docs, False)):
         for name, stage in corpus_pipeline.STAGES[:-1]:
             table = stage(spark, table, "")
-            assert table.columns == [f.split()[0] for f in SCHEMA.split(", ")], name
+            assert table.columns == [f.split()[0].strip("`") for f in SCHEMA.split(", ")], name
             if name in ("language identification", "near-duplicates"):
                 seen = {r["doc_id"] for r in table.select("doc_id").collect()}
                 assert bool(seen) == some and not seen & {103, 104, 105, 106}
