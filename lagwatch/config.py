@@ -74,14 +74,15 @@ class Scope:
     The defaults reproduce the analysis window: four markets, SLA-compliant
     packages (flag exactly ``Within`` and at most two days from order to
     ready-to-ship) with a fulfillment date from January to July 2026.
-    ``end`` is exclusive, so the last day is kept whole.
+    ``end`` is exclusive, so the last day is kept whole; None sets no upper
+    limit.  A ``sla_flag`` of None switches the whole SLA rule off.
     """
 
     markets: tuple[str, ...] = DEFAULT_MARKETS
-    sla_flag: str = "Within"
+    sla_flag: str | None = "Within"
     max_order_to_rts_days: int = 2
     start: dt.date = dt.date(2026, 1, 1)
-    end: dt.date = dt.date(2026, 8, 1)
+    end: dt.date | None = dt.date(2026, 8, 1)
     terminal_statuses: tuple[str, ...] = (STATUS_FAILED, STATUS_DELIVERED)
     open_statuses: tuple[str, ...] = ("IN_TRANSIT",)
     as_of: dt.date = dt.date(2026, 8, 10)

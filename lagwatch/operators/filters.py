@@ -21,12 +21,13 @@ def market_condition(markets=DEFAULT_MARKETS, column: str = "market_code") -> Co
     return F.col(column).isin(list(markets))
 
 
-def sla_condition(flag: str = "Within", max_days: int = 2) -> Column:
+def sla_condition(flag: str | None = "Within", max_days: int = 2) -> Column:
     """SLA-compliant rows: the flag exactly equal and order-to-RTS days at most ``max_days``.
 
     Null days fail; there is no lower bound.  Case and spaces of the flag count.
+    A flag of None accepts every row.
     """
-    return (F.col("sla_performance_flag") == flag) & (F.col("order_to_rts_days") <= max_days)
+    return F.lit(True) if flag is None else (F.col("sla_performance_flag") == flag) & (F.col("order_to_rts_days") <= max_days)
 
 
 def terminal_condition(statuses=(STATUS_FAILED, STATUS_DELIVERED)) -> Column:
@@ -34,15 +35,15 @@ def terminal_condition(statuses=(STATUS_FAILED, STATUS_DELIVERED)) -> Column:
     return F.col("terminal_delivery_status").isin(list(statuses))
 
 
-def date_window_condition(start: dt.date, end: dt.date, column: str = "fulfillment_date") -> Column:
-    """Times in ``[start, end)``.
+def date_window_condition(start: dt.date, end: dt.date | None, column: str = "fulfillment_date") -> Column:
+    """Times in ``[start, end)``, or all from ``start`` on when ``end`` is None.
 
     A plain range on the timestamp reaches the Parquet reader as a pushed
     filter; comparing formatted strings would not.  The bounds are cast from
     plain dates, so neither the session's nor the process's time zone moves them.
     """
-    lo, hi = (F.lit(day).cast("timestamp_ntz") for day in (start, end))
-    return (F.col(column) >= lo) & (F.col(column) < hi)
+    after = F.col(column) >= F.lit(start).cast("timestamp_ntz")
+    return after if end is None else after & (F.col(column) < F.lit(end).cast("timestamp_ntz"))
 
 
 def market_filter(df: DataFrame, markets=DEFAULT_MARKETS, column: str = "market_code") -> DataFrame:

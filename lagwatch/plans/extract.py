@@ -205,9 +205,21 @@ def package_lags(
     key, ``month``, ``outcome``, the requested columns, ``lag_days``,
     ``bucket`` and ``time_lag_bucket``.
     """
-    extra = dict(logistics_cols or {})
     cohort = ["month", "outcome", *fulfillment_cols]
-    f = fulfillment_base(fulfillment, scope).groupBy(*PACKAGE_KEY).agg(F.collect_set(F.struct(*cohort)).alias("_cohorts"))
+    return cohort_lags(fulfillment_base(fulfillment, scope), cohort, logistics, scope, anchor, logistics_cols)
+
+
+def cohort_lags(
+    finished: DataFrame,
+    cohort: Sequence[str],
+    logistics: DataFrame,
+    scope: Scope = DEFAULT_SCOPE,
+    anchor: str = "tts_time",
+    logistics_cols: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """``package_lags`` for any rows of finished packages; ``cohort`` names their columns to keep, ``outcome`` among them."""
+    extra = dict(logistics_cols or {})
+    f = finished.groupBy(*PACKAGE_KEY).agg(F.collect_set(F.struct(*cohort)).alias("_cohorts"))
     ends = F.array(
         F.struct(F.lit(OUTCOME_FAILED).alias("outcome"), F.col("fd_time").alias("outcome_time")),
         F.struct(F.lit(OUTCOME_DELIVERED).alias("outcome"), F.col("delivered_time").alias("outcome_time")),

@@ -8,6 +8,10 @@ catalog tables.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,7 @@ from lagwatch.plans import (
     interventions,
     jobs,
     models,
+    outlook,
     quality,
 )
 from lagwatch.sources import load_tables
@@ -193,9 +198,41 @@ def tail_share_changepoint(spark: SparkSession, root: str, scope: Scope = DEFAUL
     return breakdowns.tail_share_changepoint(interventions.weekly_tail_monitor(_with_outcome_time(spark, root, scope=scope)))
 
 
+def findings_recheck(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Whether each of the seven findings of the analysis still holds, per market."""
+    return outlook.findings_recheck(_summary(spark, root, scope=scope), _monthly(spark, root, scope=scope))
+
+
+def fd_ratio_change_drivers(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Monthly change of the failure ratio, split into slower delivery and more failures at equal age."""
+    return outlook.fd_ratio_change_drivers(_summary(spark, root, scope=scope))
+
+
+def cohort_failure_projection(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Failure ratio per month and market once today's open packages have ended, too."""
+    t = _tables(spark, root)
+    return outlook.cohort_failure_projection(t.fulfillment, t.logistics, scope)
+
+
+SPRING_TO_SUMMER = Scope(start=dt.date(2026, 4, 1), end=dt.date(2026, 8, 1))
+COMPARED_SCOPES = {"published": SPRING_TO_SUMMER, "any_sla": replace(SPRING_TO_SUMMER, sla_flag=None)}
+
+
+def scoped_lag_report(spark: SparkSession, root: str, scopes: Mapping[str, Scope] = COMPARED_SCOPES) -> DataFrame:
+    """The concentration summary for several named scopes side by side."""
+    t = _tables(spark, root)
+    return outlook.scoped_lag_report(t.fulfillment, t.logistics, scopes)
+
+
 # Work lists and buyer rules.
 
 
+def trigger_workload_replay(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """How many packages each proposed trigger would have listed on every past day."""
+    t = _tables(spark, root)
+    return outlook.trigger_workload_replay(t.fulfillment, t.logistics, scope)
+
+
 def aged_cod_contacts(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Open cash-on-delivery packages a week or more past pickup, for buyer contact."""
     return interventions.aged_cod_contacts(_open(spark, root, scope=scope))
@@ -491,6 +528,11 @@ def package_state_merge(spark: SparkSession, root: str, redo: bool = False) -> D
     return jobs.package_state_merge(spark, root, job_folder(spark, "package_state", root), redo)
 
 
+def package_status_history(spark: SparkSession, root: str, redo: bool = False) -> DataFrame:
+    """Since when and until when each package had which fulfillment statuses."""
+    return jobs.package_status_history(spark, root, job_folder(spark, "package_status_history", root), redo)
+
+
 def fd_concentration_history(spark: SparkSession, root: str, redo: bool = False) -> DataFrame:
     """Concentration summary of every snapshot present in both tables."""
     return jobs.fd_concentration_history(spark, root, job_folder(spark, "fd_concentration_history", root), redo)
