@@ -15,7 +15,10 @@ are gathered by anchor:
 * equal stretches repeat as a whole, and are merged before and after the shuffle;
 * different stretches around one anchor repeat in part.  Their suffixes are
   sorted by hash comparison, and neighbours that agree for ``LENGTH`` bytes are
-  verified byte by byte.
+  verified byte by byte;
+* an anchor in a passage that very many documents share would gather them all
+  in one task.  Its windows are told apart by a 128-bit digest each instead,
+  which spreads them over all tasks.
 
 Defined cases: null texts count as empty and nothing is removed from them; a
 row that repeats another one, id and text, is a copy like any other, and both
@@ -41,6 +44,8 @@ GRAM = 100
 GRAMS = LENGTH - GRAM + 1  # in one window
 #: Windows of one document that are worked on together; longer documents are read in such pieces.
 PIECE = 1 << 19
+#: Different stretches around one anchor, in a batch of documents and in all, beyond which it is crowded.
+CROWD_IN_BATCH, CROWD = 64, 4096
 _LOW = np.uint64((1 << 20) - 1)
 _FORWARD, _BACK = powers(BASE, PIECE + LENGTH), powers(INVERSE, PIECE + LENGTH)
 
@@ -81,9 +86,12 @@ def _joined(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"row": doc[new], "first": first[new], "last": np.maximum.reduceat(last, new)})
 
 
+COPIED = "anchor long, row long, first long, last long, offset int, bytes binary, state int"
+COPIED_COLUMNS = [column.split()[0] for column in COPIED.split(", ")]
 STRETCH = "anchor long, content long, row long, first long, last long, offset int, state int"
-#: States of a stretch: not compared yet, repeated as a whole, or to be compared in parts.
-NEW, WHOLE, PARTS = 0, 1, 2
+#: States of a stretch: not compared yet, repeated as a whole, or to be compared in parts: by sorting, or window by
+#: window if its anchor is crowded.  A batch sends one of its stretches as a sign to where a crowded anchor is gathered.
+NEW, WHOLE, PARTS, WINDOWS, SIGN = range(5)
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,7 +106,13 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows["row"] = np.repeat(np.array(docs, dtype=np.int64), [len(c) for c in columns[0]])
         rows = rows.assign(first=first, last=last, offset=offset, state=NEW)
         several = rows.duplicated(["anchor", "content"], keep=False)
-        yield rows[~rows.duplicated(["anchor", "content"])]
+        one = rows[~rows.duplicated(["anchor", "content"])]
+        crowded = one.groupby("anchor")["content"].transform("size") > CROWD_IN_BATCH
+        yield one[~crowded]
+        if crowded.any():
+            one = one[crowded]
+            yield one[~one.duplicated("anchor")].assign(state=SIGN)
+            yield one.assign(anchor=one["row"], state=WINDOWS)
         if several.any():
             whole = _joined(rows[several])
             # No anchor is needed any more: the document's id spreads them over all tasks.
@@ -108,8 +122,9 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per anchor: stretches repeated as a whole, and one of each kind where several kinds meet."""
     for rows, _ in whole_runs(batches, "anchor"):
-        yield rows[rows["state"] == WHOLE]
-        rows = rows[rows["state"] == NEW]
+        settled = rows["state"].isin((WHOLE, WINDOWS))
+        yield rows[settled]
+        rows = rows[~settled]
         if not len(rows):
             continue
         anchor, content = rows["anchor"].to_numpy(), rows["content"].to_numpy()
@@ -120,12 +135,24 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if len(whole):
             yield whole.assign(state=WHOLE)
         of_anchor = (np.cumsum(new_anchor) - 1)[kind]
-        yield rows.iloc[kind[np.bincount(of_anchor)[of_anchor] > 1]].assign(state=PARTS)
+        kinds = np.bincount(of_anchor)[of_anchor]
+        # What came as a sign is on its way already.
+        signs = np.logical_or.reduceat(rows["state"].to_numpy() == SIGN, kind)
+        crowded = (np.bincount(of_anchor, signs)[of_anchor] > 0) | (kinds > CROWD)
+        going = (kinds > 1) & ~signs
+        yield rows.iloc[kind[going]].assign(state=np.where(crowded[going], WINDOWS, PARTS))
 
 
 def _compare_parts(batches: Iterator[pd.DataFrame], at_once: int = 400_000) -> Iterator[pd.DataFrame]:
     """Ranges of windows that occur in more than one of the stretches around an anchor."""
-    for rows, starts in whole_runs(batches, "anchor"):
+    for rows, _ in whole_runs(batches, "anchor"):
+        windows = rows[rows["state"] == WINDOWS]
+        twice = windows.duplicated("bytes", keep=False)
+        yield pd.concat([rows[rows["state"] == WHOLE], windows[twice]])[["row", "first", "last"]]
+        rows = rows[rows["state"] == PARTS]
+        if not len(rows):
+            continue
+        starts = np.append(np.flatnonzero(np.append(True, np.diff(rows["anchor"].to_numpy()) != 0)), len(rows))
         count = (rows["last"] - rows["first"] + 1).to_numpy()
         before = np.append(0, np.cumsum(count))[starts]
         low = 0
@@ -160,16 +187,33 @@ def _compare_some(rows: pd.DataFrame, at_once: int) -> Iterator[pd.DataFrame]:
 
 
 def _copy_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes of each stretch that is to be compared in parts."""
+    """What is to be compared in parts: the bytes of each stretch, or the digests of its windows."""
     for batch in batches:
-        found = [
-            (part["anchor"], doc, part["first"], part["last"], part["offset"], data[part["first"] : part["last"] + LENGTH])
-            for doc, text, parts in zip(batch["row"], batch["text"], batch["parts"], strict=True)
-            if parts is not None
-            for data in [text.encode()]
-            for part in parts
-        ]
-        yield pd.DataFrame(found, columns=["anchor", "row", "first", "last", "offset", "bytes"])
+        found, windows = [], []
+        for row, text, parts in zip(batch["row"], batch["text"], batch["parts"], strict=True):
+            if parts is None:
+                continue
+            data = text.encode()
+            for part in parts:
+                first, last = part["first"], part["last"]
+                if part["state"] == PARTS:
+                    found.append((part["anchor"], row, first, last, part["offset"], data[first : last + LENGTH], PARTS))
+                else:
+                    windows += [(row, at, xxhash.xxh3_128_digest(data[at : at + LENGTH])) for at in range(first, last + 1)]
+        yield pd.DataFrame(found, columns=COPIED_COLUMNS)
+        if windows:
+            yield from _copy_windows(pd.DataFrame(windows, columns=["row", "first", "bytes"]))
+
+
+def _copy_windows(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Of equal windows in a batch, one goes on to where its digest is gathered and all are reported at once."""
+    rows = rows.assign(last=rows["first"], offset=0, state=WINDOWS)
+    one = rows[~rows.duplicated("bytes")]
+    yield one.assign(anchor=np.frombuffer(b"".join(one["bytes"]), dtype=np.int64)[::2])[COPIED_COLUMNS]
+    several = rows.duplicated("bytes", keep=False)
+    if several.any():
+        whole = _joined(rows[several])
+        yield whole.assign(anchor=whole["row"], offset=0, bytes=None, state=WHOLE)[COPIED_COLUMNS]
 
 
 def _without(text: str | None, ranges: list | None) -> tuple[bytes, list[dict]]:
@@ -192,13 +236,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     cut = texts.select("row", "text").mapInPandas(_cut, STRETCH).repartition("anchor").sortWithinPartitions("anchor", "content")
     settled = stored(cut.mapInPandas(_settle, STRETCH), "repeated-stretches")
 
-    parts = settled.filter(F.col("state") == PARTS).groupBy("row").agg(
-        F.collect_list(F.struct("anchor", "first", "last", "offset")).alias("parts")
+    parts = settled.filter(F.col("state") != WHOLE).groupBy("row").agg(
+        F.collect_list(F.struct("anchor", "first", "last", "offset", "state")).alias("parts")
     )
     # Both joins use the same shuffle of the texts, hence the outer join here too.
-    copied = texts.join(parts, "row", "left").mapInPandas(
-        _copy_parts, "anchor long, row long, first long, last long, offset int, bytes binary"
-    )
+    copied = texts.join(parts, "row", "left").mapInPandas(_copy_parts, COPIED)
     compared = copied.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
         _compare_parts, "row long, first long, last long"
     )

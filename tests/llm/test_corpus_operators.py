@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -106,6 +107,33 @@ def test_repeated_passages_go_to_the_byte(spark, no_docs):
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
 
 
+@pytest.mark.parametrize(("in_batch", "in_all"), [(3, 4096), (64, 5), (1, 1)])
+def test_passages_of_crowded_anchors_are_removed_alike(in_batch, in_all, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWD_IN_BATCH", in_batch)
+    monkeypatch.setattr(repeated_passages, "CROWD", in_all)
+    rng = random.Random(6)
+    shared = [prose(rng, "en", n) for n in (45, 60, 150)]
+    texts = [prose(rng, "de", rng.randint(1, 20)) + rng.choice(shared)[rng.choice([0, 0, 7]) :] + rng.choice("ab") * 9 for _ in range(90)]
+    texts += [texts[0], texts[1], shared[0], "z" * 450]
+    assert _remove_in_batches(texts, 31) == _brute_removal(list(enumerate(t.encode() for t in texts)))
+
+
+def _remove_in_batches(texts, size):
+    """The operator's steps on batches in memory, so that a test can lower the limits that tasks see."""
+    table = pd.DataFrame({"row": range(len(texts)), "text": texts})
+    batches = [table.iloc[i : i + size] for i in range(0, len(table), size)]
+    together = lambda parts, *keys: [pd.concat([p for p in parts if len(p)], ignore_index=True).sort_values(list(keys), ignore_index=True)]
+    settled = pd.concat(repeated_passages._settle(together(repeated_passages._cut(batches), "anchor", "content")))
+    assert (settled["state"] == repeated_passages.WINDOWS).any()
+    of_row = {row: part.to_dict("records") for row, part in settled[settled["state"] != repeated_passages.WHOLE].groupby("row")}
+    copied = repeated_passages._copy_parts(b.assign(parts=[of_row.get(r) for r in b["row"]]) for b in batches)
+    compared = pd.concat(repeated_passages._compare_parts(together(copied, "anchor")))
+    ranges = pd.concat([settled[settled["state"] == repeated_passages.WHOLE], compared])
+    return {
+        row: repeated_passages._without(text, ranges[ranges["row"] == row].to_dict("records"))[0] for row, text in enumerate(texts)
+    }
+
+
 def test_repeated_passages_take_null_and_reused_ids(spark):
     shared = " ".join(map(str, range(100)))
     texts = [(None, "a" + shared), (None, None), (1, shared + "b"), (1, "another text"), (1, None)]
