@@ -129,7 +129,7 @@ def _plausible(text: str, start: int, kind: int, end: int) -> bool:
     if kind == 0:
         return 0 < value.find("@") < value.rfind(".")
     if kind == 1:
-        return len(value.split(".")) == 4 and all(p.isdigit() and len(p) <= 3 and int(p) <= 255 for p in value.split("."))
+        return bool(_IP.fullmatch(value)) and all(len(p) <= 3 and int(p) <= 255 for p in value.split("."))
     if kind == 2:
         return 14 <= len(digits) <= 19 and _luhn(digits)
     return 9 <= len(digits) <= 15 and not any(c.isalpha() for c in value)
