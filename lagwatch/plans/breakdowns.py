@@ -16,6 +16,7 @@ from lagwatch.config import DEFAULT_SCOPE, OUTCOME_DELIVERED, OUTCOME_FAILED, PA
 from lagwatch.functions import (
     bucket_label,
     bucket_ordinal,
+    classify_outcome,
     clean_text,
     cohort_month,
     day_lag,
@@ -34,8 +35,10 @@ from lagwatch.operators import (
     terminal_filter,
 )
 from lagwatch.operators.aggregations import count_flags, package_flags
+from lagwatch.operators.filters import terminal_condition
 from lagwatch.operators.ranking import top_k
 from lagwatch.plans.distributions import bucket_pivot
+from lagwatch.plans.extract import logistics_base
 from lagwatch.sources import latest_snapshot
 
 
@@ -266,44 +269,40 @@ def split_outcome_orders(fulfillment: DataFrame, scope: Scope = DEFAULT_SCOPE) -
     )
 
 
-def cohort_funnel(
-    fulfillment: DataFrame, base: DataFrame, lagged_rows: DataFrame, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
+def cohort_funnel(fulfillment: DataFrame, logistics: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Packages per month and market surviving each step from fulfillment to a
     valid pickup lag: all, SLA-compliant, finished, matched to logistics, valid lag.
 
-    The three inputs are stacked and reduced with one aggregate per package.
+    Each table is read once and reduced to one row per package; the join and
+    the flags per package reuse that partitioning.
     """
-    f = _scoped_fulfillment(fulfillment, scope)
     sla = (F.col("sla_performance_flag") == scope.sla_flag) & (
         F.col("order_to_rts_days") <= scope.max_order_to_rts_days
     )
-    finished = sla & F.col("terminal_delivery_status").isin(list(scope.terminal_statuses))
-    false = F.lit(False)
-    stacked = (
-        f.select(
-            "month",
-            *PACKAGE_KEY,
-            F.coalesce(sla, false).alias("_sla"),
-            F.coalesce(finished, false).alias("_fin"),
-            false.alias("_match"),
-            false.alias("_lag"),
-        )
-        .unionByName(base.select("month", *PACKAGE_KEY, false.alias("_sla"), false.alias("_fin"), F.lit(True).alias("_match"), false.alias("_lag")))
-        .unionByName(
-            lagged_rows.select("month", *PACKAGE_KEY, false.alias("_sla"), false.alias("_fin"), false.alias("_match"), F.lit(True).alias("_lag"))
-        )
-    )
-    flags = stacked.groupBy("month", *PACKAGE_KEY).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.bool_or(c).alias(c) for c in ("_sla", "_fin", "_match", "_lag")],
-    )
-    counts = count_flags(
-        flags,
+    finished = sla & terminal_condition(scope.terminal_statuses)
+    item = F.struct(
+        "month",
+        sla.alias("sla"),
+        finished.alias("finished"),
+        F.when(finished, classify_outcome("terminal_delivery_status")).alias("outcome"),
+    )
+    f = _scoped_fulfillment(fulfillment, scope).groupBy(*PACKAGE_KEY).agg(F.collect_set(item).alias("_items"))
+    stages = logistics_base(logistics, scope)
+    lg = stages.groupBy(*PACKAGE_KEY).agg(
+        F.count(F.lit(1)).alias("_found"),
+        F.bool_or(day_lag("fd_time", "tts_time") >= 0).alias("_failed_lag"),
+        F.bool_or(day_lag("delivered_time", "tts_time") >= 0).alias("_delivered_lag"),
+    )
+    joined = f.join(lg, list(PACKAGE_KEY), "left").select("*", F.inline("_items"))
+    lag = ((F.col("outcome") == OUTCOME_FAILED) & F.col("_failed_lag")) | (
+        (F.col("outcome") == OUTCOME_DELIVERED) & F.col("_delivered_lag")
+    )
+    steps = {"_sla": F.col("sla"), "_fin": F.col("finished"), "_match": F.col("finished") & F.col("_found").isNotNull(), "_lag": lag}
+    return count_flags(
+        package_flags(joined, ["month"], {n: F.coalesce(c, F.lit(False)) for n, c in steps.items()}),
         ["month", "market_code"],
         {"fulfilled": None, "sla_ok": "_sla", "finished": "_fin", "matched": "_match", "valid_lag": "_lag"},
     )
-    return counts.where(F.col("fulfilled") > 0)
 
 
 def fd_ratio_confidence_interval(summary: DataFrame, z: float = 1.959964) -> DataFrame:

@@ -94,25 +94,39 @@ def weekly_tail_monitor(lagged_rows: DataFrame, market: str | None = None) -> Da
     )
 
 
-def buyer_failure_history(lagged_rows: DataFrame) -> DataFrame:
-    """Per buyer and market: failed, tail-failed and delivered packages and the
-    first and last month with a failure."""
+def _failure_history(lagged_rows: DataFrame) -> DataFrame:
+    """``buyer_failure_history`` with ``early_failed_packages``, those that failed before the tail.
+
+    Months are numbers until the end: text has no fixed width, and its minimum
+    would turn every step into a sort.
+    """
     rows = lagged_rows.where(F.col("buyer_account_id").isNotNull())
+    month = F.replace("month", F.lit("-"), F.lit("")).cast("int")
     failed = F.col("outcome") == OUTCOME_FAILED
     per_pkg = rows.groupBy("buyer_account_id", *PACKAGE_KEY).agg(
         F.bool_or(failed).alias("_f"),
         F.bool_or(failed & (F.col("bucket") == TAIL_FROM)).alias("_t"),
+        F.bool_or(failed & (F.col("bucket") != TAIL_FROM)).alias("_e"),
         F.bool_or(F.col("outcome") == OUTCOME_DELIVERED).alias("_d"),
-        F.min(F.when(failed, F.col("month"))).alias("_first"),
-        F.max(F.when(failed, F.col("month"))).alias("_last"),
+        F.min(F.when(failed, month)).alias("_first"),
+        F.max(F.when(failed, month)).alias("_last"),
     )
-    return per_pkg.groupBy("buyer_account_id", "market_code").agg(
+    history = per_pkg.groupBy("buyer_account_id", "market_code").agg(
         F.count_if("_f").alias("failed_packages"),
         F.count_if("_t").alias("tail_failed_packages"),
         F.count_if("_d").alias("delivered_packages"),
         F.min("_first").alias("first_failure_month"),
         F.max("_last").alias("last_failure_month"),
+        F.count_if("_e").alias("early_failed_packages"),
     )
+    as_text = lambda c: F.when(F.col(c).isNotNull(), F.format_string("%04d-%02d", F.floor(F.col(c) / 100), F.col(c) % 100))
+    return history.withColumns({c: as_text(c) for c in ("first_failure_month", "last_failure_month")})
+
+
+def buyer_failure_history(lagged_rows: DataFrame) -> DataFrame:
+    """Per buyer and market: failed, tail-failed and delivered packages and the
+    first and last month with a failure."""
+    return _failure_history(lagged_rows).drop("early_failed_packages")
 
 
 def top_failing_buyers(history: DataFrame, k: int = 20) -> DataFrame:
@@ -152,7 +166,7 @@ def cod_block_candidates(block_list: DataFrame, late_only: DataFrame) -> DataFra
     )
 
 
-def block_list_coverage(block_list: DataFrame, history: DataFrame, late_only: DataFrame, by=()) -> DataFrame:
+def block_list_coverage(block_list: DataFrame, lagged_rows: DataFrame, by=()) -> DataFrame:
     """Per market (and any extra block-list columns in ``by``): listed buyers,
     those with failures, those whose failures were all late, and those not
     seen in the extract at all."""
@@ -161,13 +175,15 @@ def block_list_coverage(block_list: DataFrame, history: DataFrame, late_only: Da
         .select("buyer_account_id", "market_code", *by)
         .distinct()
     )
-    h = history.select(
-        "buyer_account_id", "market_code", F.lit(True).alias("_seen"), (F.col("failed_packages") > 0).alias("_failed")
-    )
-    lo = late_only.select("buyer_account_id", "market_code", F.lit(True).alias("_late"))
-    joined = pairs.join(h, ["buyer_account_id", "market_code"], "left").join(
-        lo, ["buyer_account_id", "market_code"], "left"
+    failed = F.col("failed_packages") > 0
+    h = _failure_history(lagged_rows).select(
+        "buyer_account_id",
+        "market_code",
+        F.lit(True).alias("_seen"),
+        failed.alias("_failed"),
+        (failed & (F.col("early_failed_packages") == 0)).alias("_late"),
     )
+    joined = pairs.join(h, ["buyer_account_id", "market_code"], "left")
     return joined.groupBy("market_code", *by).agg(
         F.count(F.lit(1)).alias("listed"),
         F.count_if(F.coalesce("_failed", F.lit(False))).alias("with_failures"),
@@ -176,7 +192,7 @@ def block_list_coverage(block_list: DataFrame, history: DataFrame, late_only: Da
     )
 
 
-def block_rule_review(block_list: DataFrame, history: DataFrame, late_only: DataFrame) -> DataFrame:
+def block_rule_review(block_list: DataFrame, lagged_rows: DataFrame) -> DataFrame:
     """Per market and block rule: coverage counts and the share of listed
     buyers with failures whose failures were all late deliveries.
 
@@ -184,7 +200,7 @@ def block_rule_review(block_list: DataFrame, history: DataFrame, late_only: Data
     so it is the first to revisit.  A buyer listed under several rules counts
     under each.
     """
-    coverage = block_list_coverage(block_list, history, late_only, by=("rule_code",))
+    coverage = block_list_coverage(block_list, lagged_rows, by=("rule_code",))
     return coverage.withColumn("late_only_pct", safe_pct("late_only", "with_failures"))
 
 

@@ -290,23 +290,13 @@ def top_failing_buyers(spark: SparkSession, root: str, scope: Scope = DEFAULT_SC
 def block_list_coverage(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """How many block-listed buyers have failures, late-only failures or no history."""
     t = _tables(spark, root)
-    lagged_rows = _lagged(spark, root, ("buyer_account_id",), scope=scope)
-    return interventions.block_list_coverage(
-        t.block_list,
-        interventions.buyer_failure_history(lagged_rows),
-        interventions.late_only_buyers(lagged_rows),
-    )
+    return interventions.block_list_coverage(t.block_list, _lagged(spark, root, ("buyer_account_id",), scope=scope))
 
 
 def block_rule_review(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per market and block rule, coverage counts and the share of failing listed buyers who only failed late."""
     t = _tables(spark, root)
-    lagged_rows = _lagged(spark, root, ("buyer_account_id",), scope=scope)
-    return interventions.block_rule_review(
-        t.block_list,
-        interventions.buyer_failure_history(lagged_rows),
-        interventions.late_only_buyers(lagged_rows),
-    )
+    return interventions.block_rule_review(t.block_list, _lagged(spark, root, ("buyer_account_id",), scope=scope))
 
 
 # Breakdowns and scope summaries.
@@ -420,8 +410,7 @@ def split_outcome_orders(spark: SparkSession, root: str) -> DataFrame:
 def cohort_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Packages surviving each step from fulfillment to a valid pickup lag."""
     t = _tables(spark, root)
-    base = extract.base_extraction(t.fulfillment, t.logistics)
-    return breakdowns.cohort_funnel(t.fulfillment, base, extract.lagged(base))
+    return breakdowns.cohort_funnel(t.fulfillment, t.logistics)
 
 
 # Data checks.
