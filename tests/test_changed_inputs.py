@@ -118,15 +118,20 @@ def test_reports_take_scope_and_snapshots(spark, dataset):
     assert newest.count() == reports.base_extraction(spark, dataset).count()
 
 
-def test_the_summary_shuffles_at_most_four_times(spark, sf_small):
+@pytest.mark.parametrize(
+    ("report", "most"),
+    [(reports.fd_concentration_summary, 4), (reports.cohort_funnel, 3), (reports.buyer_failure_history, 3), (reports.block_list_coverage, 5)],
+    ids=lambda value: getattr(value, "__name__", str(value)),
+)
+def test_reports_shuffle_no_more_than_needed(spark, sf_small, report, most):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = reports.fd_concentration_summary(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        plan = report(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange hashpartitioning") <= 4
+    assert plan.count("Exchange hashpartitioning") <= most
 
 
 def test_equal_weeks_split_at_the_earliest(spark):
