@@ -6,11 +6,15 @@ characters goes through a battery of randomness tests in the encoding it seems
 to use: chi-squared uniformity over that alphabet, runs above and below its
 middle, and serial correlation of neighbouring characters.
 
-Short strings pass such tests easily, so passing is not enough.  Strings are
-grouped by encoding and length; the power of the uniformity test against
-written text and the number of strings it turned down tell how many of the
-passing ones are probably text.  A group is reported only while that share
-stays below ``FALSE_SHARE``.
+Short strings pass such tests easily, so passing is not enough.  Each string
+that passes is also weighed on its own: how much likelier its characters are
+when drawn at random than when somebody wrote words, names, paths or numbers.
+Text rarely reaches a high ratio (one in ``r`` reaches ``r``), so among all
+strings of about the same length a bar is set above which at most
+``FALSE_SHARE`` of the reported ones are expected to be text.  The bar rises
+with the logarithm of their number only, so a single key stands out among many
+paths.  Random decimals hardly differ from written numbers and need about a
+hundred digits.
 
 Everything is DataFrame expressions.  Positions are counted in code points,
 end exclusive.  Defined cases: a null text counts as empty and has no spans;
@@ -19,7 +23,9 @@ repeated rows are reported like any other; other columns are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagwatch.llm.common import stored
@@ -33,19 +39,36 @@ ACCESS_KEY = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
 KEY_LIKE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
-#: Encoding, test of a string, its alphabet in order, and the sums of the squared and cubed letter
-#: shares when people write text in that alphabet (prose letters; for hex and decimals, words and round numbers).
+#: Encoding, test of a string, and its alphabet in order.
 ENCODINGS = (
-    ("decimal", "^[0-9]+$", "0123456789", 0.20, 0.060),
-    ("hex", "^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef", 0.22, 0.060),
-    ("letters", "^([a-z]+|[A-Z]+)$", "abcdefghijklmnopqrstuvwxyz", 0.065, 0.0056),
-    ("base32", "^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.065, 0.0056),
-    ("base64", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.065, 0.0056),
+    ("decimal", "^[0-9]+$", "0123456789"),
+    ("hex", "^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
+    ("letters", "^([a-z]+|[A-Z]+)$", "abcdefghijklmnopqrstuvwxyz"),
+    ("base32", "^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("base64", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
+#: Alphabets that a string's encoding is chosen from; hex and letters come in two cases.
+ALPHABETS = 7
 #: Standard deviations from what random strings show at which a test turns a string down (about 1 in 1,000 each).
 CRITICAL = 3.1
 FALSE_SHARE = 0.01
 
+#: How rare each letter is after another one in written words and identifiers, in steps of 0.75 of the natural
+#: logarithm: a row for each letter before it, the last row for the start of a word.
+RARITY = """
+74447748596343949332567668 35563668347266369446388658 37563673593456269453578969 35542567387456459445566769
+46445557697443656233756469 46554378298465259445487959 46561664397454559345578978 27662677396556369454577969
+55444549898442359533859695 36452677486666358636375989 44552556387555558535566979 36652667397377369644468759
+24552678397457339646578979 37433437496665469632557979 55447568596442549244455789 37563675497367347353577959
+66555678598456866555177999 36552658396655369444567959 47462674395556447632476958 36462574396566459344577748
+54453559498332749333989799 27571678398656569655887889 26553664297554358346777789 56453567494536537632767569
+45454567487434528534666877 37671786498567479766687855 44344445466444547434555487
+""".split()
+#: Chance that a capital, small letter, digit or sign is followed by one of each in long names and paths.
+FOLLOWS = ((0.71, 0.12, 0.02, 0.15), (0.03, 0.82, 0.02, 0.13), (0.02, 0.16, 0.68, 0.14), (0.30, 0.61, 0.07, 0.02))
+#: Share of zeros in written numbers, which are often round.
+ZEROS = 0.385
+
 
 def _spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
     """Spans (start, rank, end, value) of a pattern's matches, leftmost first.
@@ -88,6 +111,57 @@ def known_shapes(text: Column) -> Column:
     )
 
 
+def _written() -> list[float]:
+    """Surprise (negative logarithm of the chance) of each base64 character after each other one in written text."""
+    signs = ENCODINGS[-1][2]
+    small = ENCODINGS[2][2]
+    kind = [0 if c.isupper() else 1 if c.islower() else 2 if c.isdigit() else 3 for c in signs]
+    result = []
+    for before, old in zip(signs, kind, strict=True):
+        chances = []
+        for c, new in zip(signs, kind, strict=True):
+            if new < 2:
+                inside = old < 2 and (old, new) != (1, 0)  # a capital after a small letter starts a word
+                row = RARITY[small.index(before.lower()) if inside else -1]
+                share = math.exp(-0.75 * int(row[small.index(c.lower())])) / sum(math.exp(-0.75 * int(d)) for d in row)
+            elif new == 2:
+                share = ZEROS if c == "0" else (1 - ZEROS) / 9
+            else:
+                share = 0.5
+            chances.append(FOLLOWS[old][new] * share)
+        result += [round(-math.log(chance / sum(chances)), 3) for chance in chances]
+    return result
+
+
+def with_evidence(strings: DataFrame) -> DataFrame:
+    """Adds ``evidence``: logarithm of how much likelier random characters give the string than written text does.
+
+    ``strings`` has ``value``, ``encoding``, ``n`` and ``k``.  The first character says nothing.  A number is
+    compared with written numbers, since many names are followed by one.
+    """
+    signs = ENCODINGS[-1][2]
+    places = f"transform(filter(split(regexp_replace(translate(value, '-_', '+/'), '=', ''), ''), c -> c <> ''), c -> locate(c, '{signs}'))"
+    surprise = f"cast(split('{' '.join(map(str, _written()))}', ' ') as array<double>)"
+    digits = FOLLOWS[2][2] / sum(FOLLOWS[2])
+    return (
+        strings.withColumn("places", F.expr(places))
+        .withColumn(
+            "written",
+            F.expr(
+                "aggregate(zip_with(slice(places, 1, n - 1), slice(places, 2, n - 1), (a, b) -> (a - 1) * 64 + b),"
+                f" 0D, (sum, pair) -> sum + element_at({surprise}, pair))"
+            ),
+        )
+        .withColumn(
+            "evidence",
+            F.col("written")
+            - (F.col("n") - 1) * (F.log("k") - F.when(F.col("encoding") == "decimal", math.log(digits)).otherwise(0.0))
+            - math.log(ALPHABETS),
+        )
+        .drop("places", "written")
+    )
+
+
 def randomness_tests(strings: DataFrame) -> DataFrame:
     """Adds to strings (column ``value``) the inferred ``encoding`` and the three test scores.
 
@@ -95,7 +169,7 @@ def randomness_tests(strings: DataFrame) -> DataFrame:
     string that has only one half of its alphabet has no runs and scores high.
     """
     encoding, alphabet = F.lit(ENCODINGS[-1][0]), F.lit(ENCODINGS[-1][2])
-    for name, test, letters, _, _ in reversed(ENCODINGS[:-1]):
+    for name, test, letters in reversed(ENCODINGS[:-1]):
         encoding = F.when(F.col("value").rlike(test), name).otherwise(encoding)
         alphabet = F.when(F.col("value").rlike(test), letters).otherwise(alphabet)
     written = F.regexp_replace(F.translate("value", "-_", "+/"), "=", "")
@@ -136,38 +210,27 @@ def randomness_tests(strings: DataFrame) -> DataFrame:
     )
 
 
-def _text_passes(shortest: Column) -> Column:
-    """Chance that written text of that many characters passes the uniformity test."""
-    result = F.lit(1.0)
-    for name, _, letters, squares, cubes in ENCODINGS:
-        k = len(letters)
-        limit = (k - 1) * (1 - 2 / (9 * (k - 1)) + CRITICAL * (2 / (9 * (k - 1))) ** 0.5) ** 3
-        mean = (k - 1) + (shortest - 1) * (k * squares - 1)
-        spread = F.sqrt(2 * (k - 1) + 4 * (shortest - 1) * k * k * (cubes - squares**2))
-        away = (mean - limit) / spread
-        far = F.abs(away)
-        tail = 0.5 * F.exp(-0.717 * far - 0.416 * far * far)  # close approximation of the normal tail
-        result = F.when(F.col("encoding") == name, F.when(away > 0, tail).otherwise(1 - tail)).otherwise(result)
-    return result
-
-
 def random_strings(strings: DataFrame) -> DataFrame:
-    """The strings that pass the battery and belong to a group with few probable texts among those passing."""
-    tested = randomness_tests(strings).withColumns(
+    """The strings that pass the battery and whose evidence is above the bar for their length."""
+    # Ruled lines of equals signs are padding only and have nothing to test.
+    strings = strings.filter(F.length(F.regexp_replace("value", "=", "")) > 1)
+    tested = with_evidence(randomness_tests(strings)).withColumns(
         {
             "passed": F.greatest("uniformity", "runs", "serial") <= CRITICAL,
             "length_class": F.floor(4 * F.log2(F.col("n"))),
         }
     )
-    tested = stored(tested, "tested-strings")
-    groups = tested.groupBy("encoding", "length_class").agg(
-        F.count_if("passed").alias("passing"), F.count_if(~F.col("passed")).alias("failing"), F.min("n").alias("shortest")
-    )
-    slip = F.least(_text_passes(F.col("shortest")), F.lit(1 - 1e-9))
-    probably_text = (F.col("failing") + 1) * slip / (1 - slip)
-    sound = groups.filter(probably_text <= FALSE_SHARE * F.col("passing")).select("encoding", "length_class")
-    # At most five encodings times four classes for each doubling of the length.
-    return tested.filter("passed").join(F.broadcast(sound), ["encoding", "length_class"], "left_semi")
+    # Whole steps bound the rows below; beyond 100 any number of strings is outweighed.
+    step = F.when(F.col("passed"), F.least(F.floor("evidence"), F.lit(100))).otherwise(0)
+    tested = stored(tested.withColumn("step", F.greatest(step, F.lit(0))), "tested-strings")
+    steps = tested.groupBy("length_class", "step").agg(F.count(F.lit(1)).alias("strings"))
+    of_length = Window.partitionBy("length_class")
+    above = F.sum("strings").over(of_length.orderBy(F.desc("step")))
+    ranked = steps.select("length_class", "step", above.alias("above"), F.sum("strings").over(of_length).alias("all"))
+    enough = (F.col("step") > 0) & (F.col("step") >= F.log(F.col("all") / (FALSE_SHARE * F.col("above"))))
+    bars = ranked.filter(enough).groupBy("length_class").agg(F.min("step").alias("bar"))
+    # At most four classes for each doubling of the length.
+    return tested.filter("passed").join(F.broadcast(bars), "length_class").filter(F.col("step") >= F.col("bar"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
