@@ -16,6 +16,11 @@ checkpoint so a restart resumes where it stopped:
 
 Reports then aggregate these tables in batch, so their results cover the
 whole feed regardless of arrival order, lateness or restarts.
+
+A stream knows its files by path and reads each one once.  When a file that was
+consumed has been written anew since, the feed is streamed again from the start
+into fresh tables with a fresh checkpoint.  The earlier ones stay as they are,
+since results that are still being read may come from them.
 """
 
 from __future__ import annotations
@@ -155,6 +160,32 @@ def feed_location(spark: SparkSession, dataset: str) -> tuple[str, str]:
     return dataset, "*.parquet"
 
 
+def consumed_files_changed(spark: SparkSession, directory: str, file_pattern: str, checkpoint_dir: str) -> bool:
+    """Whether a file that the checkpoint's stream has read was modified since.
+
+    The stream's own log has the path and modification time of every file it
+    took, as they were when it took them.  Files that are gone do not count.
+    """
+    log = os.path.join(checkpoint_dir, "sources", "0")
+    if not any(name[:1].isdigit() for name, _ in _entries(spark, log)):
+        return False
+
+    def path(column: str):
+        """A path with one slash behind its scheme, since local files are written with one or three."""
+        return F.regexp_replace(column, "^([^:/]+):/+", "$1:/").alias("path")
+
+    taken = (
+        spark.read.text(log)
+        .select(F.from_json("value", "path string, timestamp long").alias("file"))
+        .select(path("file.path"), F.col("file.timestamp").alias("taken"))
+        .where(F.col("path").isNotNull())
+    )
+    # Only the listing is used; the files' content is not read.
+    present = spark.read.format("binaryFile").option("pathGlobFilter", file_pattern).load(directory)
+    present = present.select(path("_metadata.file_path"), F.unix_millis("modificationTime").alias("modified"))
+    return not taken.join(present, "path").where(F.col("taken") != F.col("modified")).isEmpty()
+
+
 class FeedTables:
     """The durable tables kept current from one feed location."""
 
@@ -164,16 +195,22 @@ class FeedTables:
         self.file_pattern = file_pattern
         self.root = job_folder(spark, "feed", os.path.abspath(directory), file_pattern)
 
-    def _path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+    def _paths(self, checkpoint: str, *tables: str) -> list[str]:
+        """Folders of a stream's checkpoint and tables, new ones if a consumed file has changed."""
+        again = _numbers(_entries(self.spark, self.root), f"{checkpoint}_", folders=True)
+        suffix = f"_{again[-1]}" if again else ""
+        if consumed_files_changed(self.spark, self.directory, self.file_pattern, os.path.join(self.root, checkpoint + suffix)):
+            suffix = f"_{again[-1] + 1 if again else 1}"
+        return [os.path.join(self.root, name + suffix) for name in (checkpoint, *tables)]
 
     def _stream(self) -> DataFrame:
         return feed_stream(self.spark, self.directory, self.file_pattern)
 
     def events(self) -> DataFrame:
         """Every feed event exactly once, after consuming what has arrived."""
-        deduplicate_events(self._stream(), self._path("events"), self._path("events_checkpoint"))
-        return self.spark.read.schema(TRACKING_SCHEMA).parquet(self._path("events"))
+        checkpoint, events = self._paths("events_checkpoint", "events")
+        deduplicate_events(self._stream(), events, checkpoint)
+        return self.spark.read.schema(TRACKING_SCHEMA).parquet(events)
 
     def package_state(self) -> DataFrame:
         """Latest stage times and distinct events per package, after consuming what has arrived.
@@ -181,9 +218,10 @@ class FeedTables:
         The per-batch changes are folded into the package table (one row per
         package) after each run; a stop during the fold is repaired by the next run.
         """
-        upsert_stream(stage_state(self._stream()), self._path("package_changes"), self._path("package_checkpoint"))
+        checkpoint, changes, packages = self._paths("package_checkpoint", "package_changes", "package_table")
+        upsert_stream(stage_state(self._stream()), changes, checkpoint)
         columns = [*FEED_STAGES.keys(), "events"]
-        table = fold_changes(self.spark, self._path("package_changes"), self._path("package_table"), _KEY, columns)
+        table = fold_changes(self.spark, changes, packages, _KEY, columns)
         if table is None:
             schema = stage_state(self._stream()).schema
             return self.spark.createDataFrame([], schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from lagwatch.streaming import feed_reports
 from lagwatch.streaming.feed import FeedTables
@@ -48,3 +49,18 @@ def test_restart_with_new_files_equals_one_pass(spark, tmp_path):
     final_alerts = feed_reports.open_package_alerts(feed.package_state())
     assert_matches_sql(final_alerts, q.STREAM_OPEN_PACKAGE_ALERTS_SQL, folder)
     assert early_alerts
+
+
+@pytest.mark.parametrize("name", ["tracking_updates.parquet", "tracking +%41 updates.parquet"])
+def test_a_rewritten_file_is_read_again(spark, tmp_path, name):
+    source = pq.read_table(os.path.join(data_root(), "odd", "tracking_updates.parquet"))
+    path = str(tmp_path / name)
+    for part, rows in enumerate((source.num_rows // 3, source.num_rows // 2, source.num_rows)):
+        pq.write_table(source.slice(0, rows), path)
+        os.utime(path, (1_700_000_000 + part, 1_700_000_000 + part))
+        feed = FeedTables(spark, str(tmp_path), "*.parquet")
+        ids = set(source.slice(0, rows)["event_id"].to_pylist())
+        for _ in range(2):  # unchanged the second time
+            assert feed.events().count() == len(ids)
+            assert feed.package_state().agg({"events": "sum"}).first()[0] == len(ids)
+    assert len([f for f in os.listdir(feed.root) if f.startswith("events_checkpoint")]) == 3
