@@ -15,7 +15,9 @@ Rare terms are short lists and are added up first, which sets a high bar early.
 Queries come in blocks of bounded size, and every block runs against the stored
 index.  Defined cases: null and empty texts match nothing and, as queries,
 return no row; only documents that share a term with the query are returned;
-equal scores are ordered by doc_id; a repeated query term counts each time.
+equal scores are ordered by doc_id; a repeated query term counts each time;
+query rows that share a doc_id are one query, in which each term counts as often
+as in the row that has it most, so a repeated row changes nothing.
 """
 
 from __future__ import annotations
@@ -92,7 +94,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
-    """Terms (term, times) of each query (doc_id as query_id)."""
+    """Terms (term, times) of each query (doc_id as query_id), one row for each."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,7 +102,8 @@ def query_terms(queries: DataFrame) -> DataFrame:
                 counts = term_counts(text)
                 yield pd.DataFrame({"query_id": query, "term": _term_ids(list(counts)), "times": list(counts.values())})
 
-    return queries.select("doc_id", "text").mapInPandas(split, "query_id long, term long, times int")
+    found = queries.select("doc_id", "text").mapInPandas(split, "query_id long, term long, times int")
+    return found.groupBy("query_id", "term").agg(F.max("times").alias("times"))
 
 
 def weighted_queries(queries: DataFrame, index: DataFrame) -> tuple[DataFrame, float]:

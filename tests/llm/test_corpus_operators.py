@@ -40,13 +40,19 @@ def test_search_returns_the_best_of_all_shards(spark, docs, no_docs):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     texts = [(r[0], r[1]) for r in rows()]
-    for query, text in {r[0]: r[1] for r in rows() if r[0] % 10 == 0 and r[0]}.items():
+    for query, text in {r[0]: r[1] for r in rows() if r[0] % 10 == 0}.items():
         best = [r["doc_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query]
         assert best == _brute_search(texts, text, 5)
     assert bm25_search.search(docs, no_docs).count() == 0
     assert bm25_search.search(no_docs, docs).count() == 0
 
 
+def test_query_rows_with_one_id_are_one_query(spark, docs):
+    queries = docs.filter("doc_id in (3, 20)")
+    once, twice = (sorted(map(tuple, bm25_search.search(q, docs, k=8).collect())) for q in (queries, queries.union(queries)))
+    assert len(once) == 16 and once == twice
+
+
 def _plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
