@@ -19,11 +19,14 @@ from lagwatch.llm.source_mixing import mix_sources
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without any language and fills in the language where none is recorded."""
+    """Drops documents without a letter and fills in the language where none is recorded.
+
+    Without any recorded language there is nothing to learn from, and it stays null.
+    """
     found = language_columns(docs, fit(*labelled_sample(docs, rows_per_language=400)))
-    known = docs.select(F.struct("*").alias("doc"), found.alias("found")).filter(F.col("found.lang_pred") != UNDETERMINED)
-    filled = {"lang": F.coalesce("doc.lang", "found.lang_pred")}
-    return known.select(*[filled.get(c, F.col(f"doc.{quoted(c)}")).alias(c) for c in docs.columns])
+    written = docs.filter(F.col("text").rlike(r"\p{L}")).select(F.struct("*").alias("doc"), found.alias("found"))
+    filled = {"lang": F.coalesce("doc.lang", F.nullif("found.lang_pred", F.lit(UNDETERMINED)))}
+    return written.select(*[filled.get(c, F.col(f"doc.{quoted(c)}")).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -171,6 +171,12 @@ def test_a_large_mean_is_drawn_in_parts(spark):
     assert counts[0] == pytest.approx(90, rel=0.03) and counts[1] == pytest.approx(90, rel=0.35)
 
 
+def test_texts_stay_when_no_language_is_recorded(spark, docs):
+    found = corpus_pipeline.identify_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").collect()
+    assert sorted(r["doc_id"] for r in found) == sorted(r[0] for r in rows() if r[0] not in (103, 104, 105, 106))
+    assert {r["lang"] for r in found} == {None}
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, no_docs):
     for table, some in ((docs, True), (no_docs, False)):
         for name, stage in corpus_pipeline.STAGES[:-1]:
