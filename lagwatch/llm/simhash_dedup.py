@@ -15,8 +15,8 @@ whole node as soon as they exceed the limit.
 
 Defined cases: null and empty texts and texts without a word have fingerprint
 0 and are linked like any other; a text with fewer words than a shingle is one
-shingle; repeated rows are separate documents of one group; a row without a
-doc_id shares the group of documents with its very fingerprint and links no others.
+shingle; every row is a document of its own, also when it repeats a doc_id or has
+none; a group in which no row has a doc_id has a null component_id.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwatch.llm.common import quoted, stored, whole_runs
@@ -61,14 +61,14 @@ def fingerprint(text: str | None, words_each: int = 3, at_once: int = 1 << 16) -
     return int.from_bytes(np.packbits(2 * ones > len(hashes), bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, words_each: int = 3) -> DataFrame:
-    """Per document (doc_id) its fingerprint as a signed 64-bit number."""
+def fingerprint_column(words_each: int = 3) -> Column:
+    """Fingerprint of ``text`` as a signed 64-bit number."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, words_each) for t in texts], dtype=np.uint64).view(np.int64))
 
-    return docs.select("doc_id", simhash("text").alias("fingerprint"))
+    return simhash("text").alias("fingerprint")
 
 
 def gray_rank(values: np.ndarray) -> np.ndarray:
@@ -138,17 +138,18 @@ def group_run(values: np.ndarray, distance: int, pairs_at_once: int = 1 << 21) -
 
 
 def links_between(distinct: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) that connect all fingerprints within ``distance`` bits; ``distinct`` has (fingerprint, node)."""
+    """Links (a, b) that connect all fingerprints within ``distance`` bits; ``distinct`` has (fingerprint)."""
     blocks = distance + 1
     edges = [BITS * i // blocks for i in range(blocks + 1)]
     masks = [((1 << high) - (1 << low)) for low, high in zip(edges, edges[1:])]
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
     keys = F.array(*[F.struct(F.lit(i).alias("block"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)])
-    keyed = distinct.select("fingerprint", "node", F.explode(keys).alias("key")).select("fingerprint", "node", "key.*")
+    keyed = distinct.select("fingerprint", F.explode(keys).alias("key")).select("fingerprint", "key.*")
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, starts in whole_runs(batches, "block", "bits"):
-            values, nodes = rows["fingerprint"].to_numpy().view(np.uint64), rows["node"].to_numpy()
+            nodes = rows["fingerprint"].to_numpy()
+            values = nodes.view(np.uint64)
             found = []
             for low, high in zip(starts, starts[1:]):
                 if high - low > 1:
@@ -163,21 +164,31 @@ def links_between(distinct: DataFrame, distance: int) -> DataFrame:
     return together.mapInPandas(link, "a long, b long")
 
 
+def grouped_fingerprints(prints: DataFrame, distance: int, *order: str) -> DataFrame:
+    """Per ``fingerprint`` the ``root`` of its group and its ``first`` row: the smallest by ``order``, nulls last."""
+    place = F.struct(*[part for c in order for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(place).alias("first")), "distinct-fingerprints")
+    groups = connected_components(links_between(distinct, distance), "fingerprint-links")
+    linked = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return linked.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, words_each: int = 3, distance: int = 2) -> DataFrame:
     """Per document (doc_id) its ``fingerprint`` and ``component_id``, the smallest doc_id of its group."""
-    prints = stored(fingerprints(docs, words_each), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    groups = connected_components(links_between(distinct, distance), "fingerprint-links")
-    roots = distinct.join(groups, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(roots, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    prints = stored(docs.select("doc_id", fingerprint_column(words_each)), "fingerprints")
+    grouped = grouped_fingerprints(prints, distance, "doc_id")
+    smallest = grouped.groupBy("root").agg(F.min("first")["doc_id"].alias("component_id"))
+    groups = grouped.join(smallest, "root").select("fingerprint", "component_id")
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, words_each: int = 3, distance: int = 2) -> DataFrame:
-    """The documents without those that have a near copy with a smaller doc_id.
-
-    Rows that repeat a doc_id are one document and stay or go together; rows
-    without a doc_id stay.
-    """
-    groups = near_duplicate_groups(docs, words_each, distance)
-    copies = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select([F.col(quoted(c)) for c in docs.columns])
+    """Exactly one document of each group of near copies: the one with the smallest doc_id, and of its rows the first."""
+    # Stored, because row numbers of an input that is computed again may differ.
+    numbered = stored(
+        docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), fingerprint_column(words_each)),
+        "numbered-documents",
+    )
+    prints = numbered.select("fingerprint", F.col("doc.doc_id").alias("doc_id"), "row")
+    kept = grouped_fingerprints(prints, distance, "doc_id", "row").groupBy("root").agg(F.min("first")["row"].alias("row"))
+    return numbered.join(kept, "row", "left_semi").select([F.col(f"doc.{quoted(c)}").alias(c) for c in docs.columns])

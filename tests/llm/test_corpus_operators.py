@@ -73,6 +73,22 @@ def test_fingerprints_and_groups_of_near_copies(docs, no_docs):
     assert simhash_dedup.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(3)
+    one, two, three, four = (prose(rng, "en", 80) for _ in range(4))
+    table = [(5, one), (5, one), (None, two), (None, two), (1, three), (7, three), (7, four), (None, one)]
+    kept = simhash_dedup.keep_one_of_each_group(spark.createDataFrame(table, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, one), (None, two), (1, three), (7, four)], key=str)
+
+
+def test_rows_without_an_id_link_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(simhash_dedup, "fingerprint_column", lambda words_each: F.col("text").cast("long").alias("fingerprint"))
+    # 12 is within two bits of 0 only, which has no id.
+    table = spark.createDataFrame([(None, "0"), (8, "1"), (9, "2"), (4, "12"), (None, "4080")], "doc_id long, text string")
+    found = {r["fingerprint"]: r["component_id"] for r in simhash_dedup.near_duplicate_groups(table).collect()}
+    assert found == {0: 4, 1: 4, 2: 4, 12: 4, 4080: None}
+
+
 def test_gray_order_index_finds_every_near_pair():
     rng = np.random.default_rng(1)
     centres = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
