@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from lagwatch.llm import bpe, personal_data, secret_scan
 from lagwatch.llm.bm25_search import search
 from lagwatch.llm.common import documents
+from lagwatch.llm.embedding_dedup import near_copies
 from lagwatch.llm.language_id import identify_languages
 from lagwatch.llm.quality_classifier import score_quality
 from lagwatch.llm.quality_rules import apply_rules
 from lagwatch.llm.repeated_passages import remove_repeated_passages
 from lagwatch.llm.simhash_dedup import near_duplicate_groups
 from lagwatch.llm.source_mixing import mix_sources
+from lagwatch.llm.token_alignment import align_tokenizers, default_vocabularies
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -102,3 +104,14 @@ def unrepeated_text(spark: SparkSession, root: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """How many other vectors each embedding nearly equals, and the group that they form."""
+    return near_copies(spark.read.parquet(f"{root}/embeddings.parquet"), threshold=0.95)
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public tokenizers lie to each other in each document."""
+    columns = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return align_tokenizers(documents(spark, root), *default_vocabularies()).select(*columns)
