@@ -44,7 +44,7 @@ def base_extraction(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE
     """Joined extract of scoped finished packages with resolved stage times, stored by month for later analyses."""
     t = load_tables(spark, root)
     folder = job_folder(spark, "base_extraction", root, repr(scope))
-    return jobs.write_by_month(extract.base_extraction(t.fulfillment, t.logistics, scope), folder)
+    return jobs.write_run(extract.base_extraction(t.fulfillment, t.logistics, scope), folder, "month")
 
 
 def _lagged(

@@ -24,11 +24,30 @@ def test_job_matches_reference_sql(spark, dataset, report, sql):
     assert_matches_sql(report(spark, dataset), sql, dataset)
 
 
-def test_refresh_rerun_replaces(spark, dataset, tmp_path):
+def test_refresh_gives_the_same_again(spark, dataset, tmp_path):
     out = str(tmp_path / "reports")
-    first = spark_rows(jobs.daily_lag_report_refresh(spark, dataset, out))
-    second = spark_rows(jobs.daily_lag_report_refresh(spark, dataset, out))
-    assert first == second
+    first = jobs.daily_lag_report_refresh(spark, dataset, out)
+    second = jobs.daily_lag_report_refresh(spark, dataset, out)
+    assert spark_rows(first) == spark_rows(second)
+
+
+@pytest.mark.parametrize("report", [reports.base_extraction, reports.journey_stage_events])
+def test_results_can_be_read_after_a_rerun(spark, sf_small, report):
+    first = report(spark, sf_small)
+    second = report(spark, sf_small)
+    assert spark_rows(first) == spark_rows(second)
+
+
+def test_a_stopped_write_leaves_the_last_run(spark, tmp_path):
+    folder = str(tmp_path / "numbers")
+    assert jobs.newest_run(spark, folder) is None
+    jobs.write_run(spark.range(3), folder)
+    whole = jobs.newest_run(spark, folder)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        jobs.write_run(spark.range(3).selectExpr("1 / (id - 1) as id"), folder)
+    assert jobs.newest_run(spark, folder) == whole and spark.read.parquet(whole).count() == 3
+    jobs.write_run(spark.range(5), folder)
+    assert spark.read.parquet(jobs.newest_run(spark, folder)).count() == 5
 
 
 def test_history_skips_written_and_redo_matches(spark, dataset, tmp_path):
