@@ -19,12 +19,15 @@ from lagwatch.config import DEFAULT_SCOPE, Scope
 from lagwatch.plans import (
     approximate,
     breakdowns,
+    causes,
     diagnostics,
     distributions,
     extract,
     interventions,
     jobs,
+    market_repair,
     models,
+    outcomes,
     outlook,
     quality,
 )
@@ -214,6 +217,23 @@ def cohort_failure_projection(spark: SparkSession, root: str, scope: Scope = DEF
     return outlook.cohort_failure_projection(t.fulfillment, t.logistics, scope)
 
 
+def outcome_chances_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that a package still open after a number of days since ready-to-ship or pickup fails."""
+    return outcomes.outcome_chances_by_age(_tables(spark, root).logistics)
+
+
+def late_failure_attribution(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Whether late packages fail because they are late or because of who ordered them."""
+    columns = ("buyer_account_id", "payment_method_type", "buyer_risk_segment")
+    return causes.late_failure_attribution(_lagged(spark, root, columns, scope=scope))
+
+
+def spike_segment_search(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE, day: int = 6) -> DataFrame:
+    """Segments behind the failure spike on one day after pickup, tested against chance."""
+    columns = ("category_level2_name", "payment_method_type", "buyer_risk_segment")
+    return causes.spike_segment_search(_lagged(spark, root, columns, scope=scope), day)
+
+
 SPRING_TO_SUMMER = Scope(start=dt.date(2026, 4, 1), end=dt.date(2026, 8, 1))
 COMPARED_SCOPES = {"published": SPRING_TO_SUMMER, "any_sla": replace(SPRING_TO_SUMMER, sla_flag=None)}
 
@@ -233,6 +253,11 @@ def trigger_workload_replay(spark: SparkSession, root: str, scope: Scope = DEFAU
     return outlook.trigger_workload_replay(t.fulfillment, t.logistics, scope)
 
 
+def tail_early_warning(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Daily alarm per market once late failures have become more common."""
+    return outcomes.tail_early_warning(outcomes.daily_failures(_with_outcome_time(spark, root, scope=scope)))
+
+
 def aged_cod_contacts(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Open cash-on-delivery packages a week or more past pickup, for buyer contact."""
     return interventions.aged_cod_contacts(_open(spark, root, scope=scope))
@@ -422,6 +447,12 @@ def package_key_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.package_key_audit(t.fulfillment, t.logistics)
 
 
+def market_code_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Logistics packages under a wrong market, and the market that they belong to; writes the repaired snapshot."""
+    t = _tables(spark, root)
+    return market_repair.repair_logistics_markets(t.fulfillment, t.logistics, job_folder(spark, "market_repair", root)).decisions
+
+
 def stage_order_violations(spark: SparkSession, root: str) -> DataFrame:
     """Packages whose resolved journey times are out of order, per market."""
     return quality.stage_order_violations(_tables(spark, root).logistics)
