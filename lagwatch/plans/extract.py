@@ -236,6 +236,11 @@ def cohort_lags(
     )
 
 
+def paid_on_delivery(fulfillment: DataFrame) -> DataFrame:
+    """Keys of the packages with a cash-on-delivery row in the newest fulfillment snapshot, all markets."""
+    return latest_snapshot(fulfillment).where(normalized_payment() == "COD").select(*PACKAGE_KEY).distinct()
+
+
 def open_packages(fulfillment: DataFrame, logistics: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Unfinished packages of the newest snapshots, one row per package.
 

@@ -33,7 +33,7 @@ from lagwatch.plans import (
 )
 from lagwatch.sources import load_tables
 from lagwatch.sources.tables import table_path
-from lagwatch.streaming import feed_reports
+from lagwatch.streaming import feed_reports, overdue
 from lagwatch.streaming.feed import FeedTables, feed_location
 from lagwatch.workdir import job_folder
 
@@ -612,6 +612,11 @@ def stream_open_package_alerts(spark: SparkSession, root: str) -> DataFrame:
     return feed_reports.open_package_alerts(_feed(spark, root).package_state())
 
 
+def stream_overdue_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per cash-on-delivery package, at the moment it is in transit for seven days without a known outcome."""
+    return overdue.overdue_contacts(_feed(spark, root), extract.paid_on_delivery(_tables(spark, root).fulfillment))
+
+
 def stream_unmatched_updates(spark: SparkSession, root: str) -> DataFrame:
     """Feed events whose package is missing from the newest logistics snapshot."""
     return feed_reports.unmatched_updates(_feed(spark, root).events(), _tables(spark, root).logistics)

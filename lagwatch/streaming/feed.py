@@ -47,7 +47,7 @@ def feed_stream(
     return reader.parquet(directory)
 
 
-def _run_to_end(writer) -> None:
+def run_to_end(writer) -> None:
     """Process everything available now, then stop (resumable from the checkpoint)."""
     writer.trigger(availableNow=True).start().awaitTermination()
 
@@ -61,7 +61,7 @@ def deduplicate_events(stream: DataFrame, table_dir: str, checkpoint_dir: str) -
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
-    _run_to_end(writer)
+    run_to_end(writer)
 
 
 def stage_state(stream: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def upsert_stream(aggregate: DataFrame, table_dir: str, checkpoint_dir: str) ->
     writer = aggregate.writeStream.outputMode("update").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint_dir
     )
-    _run_to_end(writer)
+    run_to_end(writer)
 
 
 def newest_versions(versions: DataFrame, keys, columns) -> DataFrame:
@@ -97,7 +97,7 @@ def _file_system(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _entries(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+def entries_of(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is folder) of a folder's entries, listed through Hadoop; empty when it is absent."""
     hpath, fs = _file_system(spark, path)
     if not fs.exists(hpath):
@@ -126,13 +126,13 @@ def fold_changes(spark: SparkSession, changes_dir: str, table_dir: str, keys, co
     the other slot; a stop mid-write leaves the newest slot intact, and at
     most two copies of the table exist.
     """
-    batches = _numbers(_entries(spark, changes_dir), "batch_id=", folders=True)
+    batches = _numbers(entries_of(spark, changes_dir), "batch_id=", folders=True)
     if not batches:
         return None
     last = batches[-1]
     folded = {}
     for slot in (0, 1):
-        entries = _entries(spark, os.path.join(table_dir, f"slot={slot}"))
+        entries = entries_of(spark, os.path.join(table_dir, f"slot={slot}"))
         marks = _numbers(entries, "_upto_", folders=False)
         if ("_SUCCESS", False) in entries and marks and marks[-1] <= last:
             folded[slot] = marks[-1]
@@ -167,7 +167,7 @@ def consumed_files_changed(spark: SparkSession, directory: str, file_pattern: st
     took, as they were when it took them.  Files that are gone do not count.
     """
     log = os.path.join(checkpoint_dir, "sources", "0")
-    if not any(name[:1].isdigit() for name, _ in _entries(spark, log)):
+    if not any(name[:1].isdigit() for name, _ in entries_of(spark, log)):
         return False
 
     def path(column: str):
@@ -195,21 +195,22 @@ class FeedTables:
         self.file_pattern = file_pattern
         self.root = job_folder(spark, "feed", os.path.abspath(directory), file_pattern)
 
-    def _paths(self, checkpoint: str, *tables: str) -> list[str]:
+    def paths(self, checkpoint: str, *tables: str) -> list[str]:
         """Folders of a stream's checkpoint and tables, new ones if a consumed file has changed."""
-        again = _numbers(_entries(self.spark, self.root), f"{checkpoint}_", folders=True)
+        again = _numbers(entries_of(self.spark, self.root), f"{checkpoint}_", folders=True)
         suffix = f"_{again[-1]}" if again else ""
         if consumed_files_changed(self.spark, self.directory, self.file_pattern, os.path.join(self.root, checkpoint + suffix)):
             suffix = f"_{again[-1] + 1 if again else 1}"
         return [os.path.join(self.root, name + suffix) for name in (checkpoint, *tables)]
 
-    def _stream(self) -> DataFrame:
+    def stream(self) -> DataFrame:
+        """The feed as a stream, from its start."""
         return feed_stream(self.spark, self.directory, self.file_pattern)
 
     def events(self) -> DataFrame:
         """Every feed event exactly once, after consuming what has arrived."""
-        checkpoint, events = self._paths("events_checkpoint", "events")
-        deduplicate_events(self._stream(), events, checkpoint)
+        checkpoint, events = self.paths("events_checkpoint", "events")
+        deduplicate_events(self.stream(), events, checkpoint)
         return self.spark.read.schema(TRACKING_SCHEMA).parquet(events)
 
     def package_state(self) -> DataFrame:
@@ -218,11 +219,11 @@ class FeedTables:
         The per-batch changes are folded into the package table (one row per
         package) after each run; a stop during the fold is repaired by the next run.
         """
-        checkpoint, changes, packages = self._paths("package_checkpoint", "package_changes", "package_table")
-        upsert_stream(stage_state(self._stream()), changes, checkpoint)
+        checkpoint, changes, packages = self.paths("package_checkpoint", "package_changes", "package_table")
+        upsert_stream(stage_state(self.stream()), changes, checkpoint)
         columns = [*FEED_STAGES.keys(), "events"]
         table = fold_changes(self.spark, changes, packages, _KEY, columns)
         if table is None:
-            schema = stage_state(self._stream()).schema
+            schema = stage_state(self.stream()).schema
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(table)

@@ -110,3 +110,18 @@ d AS (
 SELECT market_code, day, CAST(sum(f) AS BIGINT) AS failed_packages, CAST(sum(dl) AS BIGINT) AS delivered_packages
 FROM d GROUP BY market_code, day
 """
+
+# Packages paid on delivery that were overdue at some moment, by what the feed had told by then.
+STREAM_OVERDUE_CONTACTS_SQL = """
+WITH cod AS (
+    SELECT DISTINCT tracking_reference, market_code FROM fulfillment_core
+    WHERE ds = (SELECT max(ds) FROM fulfillment_core) AND upper(trim(payment_method_type)) = 'COD'
+), e AS (SELECT u.* FROM tracking_updates u JOIN cod USING (tracking_reference, market_code)),
+ended AS (SELECT tracking_reference, market_code, min(received_ts) AS ended FROM e WHERE stage IN ('DELIVERED', 'DELIVERY_FAILED') GROUP BY ALL),
+news AS (SELECT tracking_reference, market_code, received_ts AS r, max(event_ts) AS t FROM e WHERE stage = 'TTS' GROUP BY ALL),
+known AS (SELECT *, max(t) OVER w AS m, lead(r) OVER w AS next FROM news WINDOW w AS (PARTITION BY tracking_reference, market_code ORDER BY r)),
+moments AS (SELECT *, greatest(r, m + INTERVAL 168 HOURS) AS moment FROM known LEFT JOIN ended USING (tracking_reference, market_code))
+SELECT tracking_reference, market_code, min_by(m, moment) AS tts_time, min(moment) AS alert_ts
+FROM moments WHERE (next IS NULL OR moment < next) AND (ended IS NULL OR moment < ended) AND moment <= TIMESTAMP '2026-08-10'
+GROUP BY tracking_reference, market_code
+"""
