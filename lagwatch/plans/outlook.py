@@ -157,14 +157,10 @@ class Trigger(NamedTuple):
 TRIGGERS = (Trigger("contact", 7, True), Trigger("intervene", 3, False))
 
 
-def trigger_workload_replay(
+def listed_packages(
     fulfillment: DataFrame, logistics: DataFrame, scope: Scope = DEFAULT_SCOPE, triggers: Sequence[Trigger] = TRIGGERS
 ) -> DataFrame:
-    """Per trigger, market and past day: packages listed, newly listed, and newly listed ones that later failed.
-
-    Packages with the same first and last listed day are counted together
-    before their days are spelled out.
-    """
+    """Per trigger and package that it lists: the ``first`` and ``last`` day listed, whether it ``ended`` and ``failed``."""
     paid = market_filter(latest_snapshot(fulfillment), scope.markets).groupBy(*_KEY).agg(
         F.bool_or(F.col("terminal_delivery_status").isin(list(scope.open_statuses))).alias("open"),
         F.bool_or(normalized_payment() == "COD").alias("cod"),
@@ -180,15 +176,27 @@ def trigger_workload_replay(
             for t in triggers
         ]
     )
-    as_of = F.lit(scope.as_of)
     listed = packages.select(
-        "market_code",
+        *_KEY,
         "cod",
-        F.least(F.to_date("ended"), as_of).alias("last"),
+        F.least(F.to_date("ended"), F.lit(scope.as_of)).alias("last"),
+        F.col("ended").isNotNull().alias("ended"),
         F.coalesce(F.col("ended") == F.col("fd"), F.lit(False)).alias("failed"),
         F.inline(listing),
     )
-    spans = listed.where("first <= last and (cod or not cod_only)").groupBy("trigger", "market_code", "first", "last", "failed").agg(F.count("*").alias("n"))
+    return listed.where("first <= last and (cod or not cod_only)").select("trigger", *_KEY, "first", "last", "ended", "failed")
+
+
+def trigger_workload_replay(
+    fulfillment: DataFrame, logistics: DataFrame, scope: Scope = DEFAULT_SCOPE, triggers: Sequence[Trigger] = TRIGGERS
+) -> DataFrame:
+    """Per trigger, market and past day: packages listed, newly listed, and newly listed ones that later failed.
+
+    Packages with the same first and last listed day are counted together
+    before their days are spelled out.
+    """
+    listed = listed_packages(fulfillment, logistics, scope, triggers)
+    spans = listed.groupBy("trigger", "market_code", "first", "last", "failed").agg(F.count("*").alias("n"))
     each = spans.select("*", F.explode(F.sequence("first", "last")).alias("day"))
     entered = F.col("day") == F.col("first")
     return each.groupBy("trigger", "market_code", "day").agg(

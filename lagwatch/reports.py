@@ -9,7 +9,7 @@ catalog tables.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from lagwatch.config import DEFAULT_SCOPE, Scope
 from lagwatch.plans import (
     approximate,
     breakdowns,
+    capacity,
     causes,
     diagnostics,
     distributions,
@@ -33,7 +34,7 @@ from lagwatch.plans import (
 )
 from lagwatch.sources import load_tables
 from lagwatch.sources.tables import table_path
-from lagwatch.streaming import feed_reports, overdue
+from lagwatch.streaming import daily_index, feed_reports, overdue
 from lagwatch.streaming.feed import FeedTables, feed_location
 from lagwatch.workdir import job_folder
 
@@ -253,6 +254,15 @@ def trigger_workload_replay(spark: SparkSession, root: str, scope: Scope = DEFAU
     return outlook.trigger_workload_replay(t.fulfillment, t.logistics, scope)
 
 
+def contact_capacity_replay(
+    spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE, capacities: Sequence[int] = (1, 10, 100, 1000)
+) -> DataFrame:
+    """Which packages of the contact list would have been reached in time with so many contacts a day."""
+    t = _tables(spark, root)
+    contact = [trigger for trigger in outlook.TRIGGERS if trigger.name == "contact"]
+    return capacity.contact_capacity_replay(outlook.listed_packages(t.fulfillment, t.logistics, scope, contact), capacities)
+
+
 def tail_early_warning(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Daily alarm per market once late failures have become more common."""
     return outcomes.tail_early_warning(outcomes.daily_failures(_with_outcome_time(spark, root, scope=scope)))
@@ -617,6 +627,13 @@ def stream_overdue_contacts(spark: SparkSession, root: str) -> DataFrame:
     return overdue.overdue_contacts(_feed(spark, root), extract.paid_on_delivery(_tables(spark, root).fulfillment))
 
 
+def package_counts_any_range(
+    spark: SparkSession, root: str, ranges: Sequence[tuple[dt.date, dt.date]] = daily_index.RUNS_OF_MONTHS
+) -> DataFrame:
+    """Distinct packages per stage and market in each date range, from a stored index of the feed."""
+    return daily_index.package_counts(daily_index.updated_index(_feed(spark, root)), ranges)
+
+
 def stream_unmatched_updates(spark: SparkSession, root: str) -> DataFrame:
     """Feed events whose package is missing from the newest logistics snapshot."""
     return feed_reports.unmatched_updates(_feed(spark, root).events(), _tables(spark, root).logistics)

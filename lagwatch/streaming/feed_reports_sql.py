@@ -125,3 +125,12 @@ SELECT tracking_reference, market_code, min_by(m, moment) AS tts_time, min(momen
 FROM moments WHERE (next IS NULL OR moment < next) AND (ended IS NULL OR moment < ended) AND moment <= TIMESTAMP '2026-08-10'
 GROUP BY tracking_reference, market_code
 """
+
+# Distinct packages with an event of a stage in every run of whole months.
+PACKAGE_COUNTS_ANY_RANGE_SQL = """
+WITH m AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2026-01-01', TIMESTAMP '2026-07-01', INTERVAL 1 MONTH)) AS DATE) AS d),
+r AS (SELECT a.d AS first_day, last_day(b.d) AS last_day FROM m a JOIN m b ON b.d >= a.d)
+SELECT first_day, last_day, market_code, stage, count(DISTINCT tracking_reference) AS packages
+FROM r JOIN tracking_updates ON CAST(event_ts AS DATE) BETWEEN first_day AND last_day
+GROUP BY first_day, last_day, market_code, stage
+"""

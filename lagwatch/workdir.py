@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -38,3 +39,14 @@ def job_folder(spark: SparkSession, job: str, *identity: str) -> str:
     """
     tag = hashlib.sha1("\x00".join(identity).encode()).hexdigest()[:16]
     return os.path.join(work_root(spark), "lagwatch", f"{job}-{tag}")
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table once to the shared folder and read it back.
+
+    Steps that use it several times don't compute it again, and a lost executor
+    costs a reread.
+    """
+    path = os.path.join(work_root(df.sparkSession), "lagwatch", "intermediate", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
