@@ -32,6 +32,10 @@ from lagwatch.streaming.feed import FeedTables, entries_of, feed_stream, run_to_
 _KEY = list(PACKAGE_KEY)
 _HOUR = 3_600_000_000
 _EPOCH = dt.datetime(1970, 1, 1)
+#: Stands for the pickup time where an event tells of an outcome.
+_OUTCOME = -(1 << 62)
+#: Ways that the events of one reference are dealt out on before those without a package are dropped.
+_SPREAD = 8
 
 ALERTS = "tracking_reference string, market_code string, tts_time timestamp_ntz, alert_ts timestamp_ntz"
 #: When a package learned of a pickup, and that pickup (pairs, by time), when of an outcome, and whether it was alerted.
@@ -67,10 +71,11 @@ def _follow(limit: int):
             yield pd.DataFrame([(*key, *(pd.Timestamp(t, unit="us") for t in (latest, moment)))], columns=[*_KEY, "tts_time", "alert_ts"])
             return
         for batch in batches:
-            pickup = batch["stage"] == "TTS"
-            pickups += zip(batch["received"][pickup].tolist(), batch["happened"][pickup].tolist(), strict=True)
-            outcomes = batch["received"][~pickup].tolist()
-            ended = min([*outcomes, *([] if ended is None else [ended])], default=None)
+            for received, picked_up in zip(batch["received"].tolist(), batch["picked_up"].tolist(), strict=True):
+                if picked_up != _OUTCOME:
+                    pickups.append((received, picked_up))
+                elif ended is None or received < ended:
+                    ended = received
         if alerted:
             state.update(([], [], None, True))
             return
@@ -89,11 +94,17 @@ def _micros(time: str):
 
 def overdue_alerts(feed: DataFrame, packages: DataFrame, hours: int, lateness: dt.timedelta) -> DataFrame:
     """Streaming alerts (package, ``tts_time``, ``alert_ts``) for ``packages``, a table of package keys, each once."""
-    rows = feed.select(*_KEY, "stage", _micros("received_ts").alias("received"), _micros("event_ts").alias("happened"))
-    rows = rows.where(F.col("stage").isin("TTS", "DELIVERED", "DELIVERY_FAILED"))
+    rows = feed.where(F.col("stage").isin("TTS", "DELIVERED", "DELIVERY_FAILED")).select(
+        *_KEY,
+        _micros("received_ts").alias("received"),
+        F.when(F.col("stage") == "TTS", _micros("event_ts")).otherwise(_OUTCOME).alias("picked_up"),
+        # A carrier's test label can hold a large part of all events, and no package matches it.
+        F.pmod(F.xxhash64("received_ts", "event_ts"), F.lit(_SPREAD)).alias("way"),
+    )
     timed = rows.withColumn("arrived", F.timestamp_micros("received")).withWatermark("arrived", f"{lateness.total_seconds()} seconds")
     # The clock's own row moves the watermark and matches no package.
-    known = timed.join(packages, _KEY)
+    ways = packages.select(*_KEY, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SPREAD - 1).cast("long"))).alias("way"))
+    known = timed.join(ways, [*_KEY, "way"]).drop("way")
     return known.groupBy(*_KEY).applyInPandasWithState(_follow(hours * _HOUR), ALERTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
