@@ -52,6 +52,8 @@ ALPHABETS = 7
 #: Standard deviations from what random strings show at which a test turns a string down (about 1 in 1,000 each).
 CRITICAL = 3.1
 FALSE_SHARE = 0.01
+#: Matches of a text whose positions are worked out together.
+PART = 64
 
 #: How rare each letter is after another one in written words and identifiers, in steps of 0.75 of the natural
 #: logarithm: a row for each letter before it, the last row for the start of a word.
@@ -70,33 +72,53 @@ FOLLOWS = ((0.71, 0.12, 0.02, 0.15), (0.03, 0.82, 0.02, 0.13), (0.02, 0.16, 0.68
 ZEROS = 0.385
 
 
+def _running_sums(sizes: Column, start: Column) -> Column:
+    """``start``, and ``start`` plus the first one, two, ... of ``sizes``."""
+    return F.aggregate(sizes, F.array(start), lambda sums, size: F.array_append(sums, F.element_at(sums, -1) + size))
+
+
 def _spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
     """Spans (start, rank, end, value) of a pattern's matches, leftmost first.
 
     The pieces between matches and the matches themselves alternate, so their
-    running lengths are the positions.
+    running lengths are the positions.  An array is copied whenever it grows;
+    therefore sums run within parts of ``PART`` matches and over the parts, and
+    a text with very many matches takes time in proportion to them.
     """
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,value:string>>")
     pairs = F.arrays_zip(
         F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")
     )
-
-    def add(so_far: Column, pair: Column) -> Column:
-        start = so_far["at"] + F.length(pair["before"])
-        end = start + F.length(pair["match"])
-        span = F.struct(
-            start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), pair["match"].alias("value")
-        )
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
-
     # The last piece has no match behind it.
-    walked = F.aggregate(
+    sized = F.transform(
         F.filter(pairs, lambda p: p["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        add,
-        lambda end: end["spans"],
+        lambda p: F.struct(
+            (F.length(p["before"]) + F.length(p["match"])).alias("step"), F.length(p["match"]).alias("length"), p["match"].alias("value")
+        ),
     )
-    found = F.when(text.rlike(pattern), walked).otherwise(empty)
+
+    def in_parts(matches: Column) -> Column:
+        number = F.ceil(F.size(matches) / PART).cast("int")
+        return F.transform(F.sequence(F.lit(1), number), lambda i: F.slice(matches, (i - 1) * PART + 1, PART))
+
+    def placed(part: Column, start: Column) -> Column:
+        ends = F.slice(_running_sums(F.transform(part, lambda m: m["step"]), start), 2, F.size(part))
+        return F.zip_with(
+            part,
+            ends,
+            lambda m, end: F.struct(
+                (end - m["length"]).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), m["value"].alias("value")
+            ),
+        )
+
+    def walked(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda total, m: total + m["step"]))
+        starts = F.slice(_running_sums(lengths, F.lit(0)), 1, F.size(parts))
+        return F.flatten(F.zip_with(parts, starts, placed))
+
+    # Each array is bound to a name, as the element of an array of one, so that it is made once.
+    once = F.transform(F.transform(F.array(sized), in_parts), walked)
+    found = F.when(text.rlike(pattern), once[0]).otherwise(empty)
     return found if keep is None else F.filter(found, keep)
 
 
@@ -233,14 +255,30 @@ def random_strings(strings: DataFrame) -> DataFrame:
     return tested.filter("passed").join(F.broadcast(bars), "length_class").filter(F.col("step") >= F.col("bar"))
 
 
+def _apart_from_known(random: DataFrame, scanned: DataFrame) -> DataFrame:
+    """The random strings (row, start, rank, end) that share no character with a known shape of their text.
+
+    Both kinds are sorted together, so a text with very many of both is gone
+    through once.
+    """
+    known = scanned.join(random.select("row").distinct(), "row", "left_semi").select("row", F.inline("known"))
+    both = random.select("row", "start", "rank", "end").unionByName(known.select("row", "start", "rank", "end"))
+    # Both windows grow row by row; one that shrinks would start anew for each row.
+    so_far = Window.partitionBy("row").rowsBetween(Window.unboundedPreceding, 0)
+    is_known = F.col("rank") < KINDS.index("random")
+    before = F.max(F.when(is_known, F.col("end"))).over(so_far.orderBy("start", "rank"))
+    behind = F.min(F.when(is_known, F.col("start"))).over(so_far.orderBy(F.desc("start"), F.desc("rank")))
+    placed = both.select("*", before.alias("before"), behind.alias("behind")).filter(~is_known)
+    return placed.filter("coalesce(before <= start, true) and coalesce(behind >= end, true)")
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Per document (doc_id) its spans (start, rank, end), sorted; ``rank`` is the place in KINDS."""
     text = F.coalesce("text", F.lit(""))
     scanned = docs.select("doc_id", known_shapes(text).alias("known"), _spans(text, KEY_LIKE, "random").alias("runs"))
     scanned = stored(scanned.withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
-    random = random_strings(scanned.select("row", "known", F.explode("runs").alias("run")).select("row", "known", "run.*"))
-    apart = ~F.exists("known", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    added = random.filter(apart).groupBy("row").agg(F.collect_list(F.struct("start", "rank", "end")).alias("added"))
+    random = random_strings(scanned.select("row", F.explode("runs").alias("run")).select("row", "run.*"))
+    added = _apart_from_known(random, scanned).groupBy("row").agg(F.collect_list(F.struct("start", "rank", "end")).alias("added"))
     every = F.concat(
         F.transform("known", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"))),
         F.coalesce("added", F.array().cast("array<struct<start:int,rank:int,end:int>>")),
