@@ -9,7 +9,8 @@ expressions, the same seed gives the same corpus on any cluster layout, and no
 source is ever gathered in one place.
 
 Defined cases: a null source is a source of its own; documents with the same id
-draw the same number of copies; a source without a target weight is left out
+draw the same number of copies; those without an id draw by their place in the
+table, each for itself; a source without a target weight is left out
 when weights are given; an empty table stays empty.
 """
 
@@ -85,14 +86,18 @@ def mix_sources(
         "repetition-rates",
     )
 
+    # Hashes skip nulls, so exactly one of the two counts.
+    identity = (F.col("doc.doc_id"), F.col("place_in_table"))
+
     def draw(number: Column) -> Column:
-        uniform = (F.pmod(F.xxhash64(F.col("doc.doc_id"), number, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+        uniform = (F.pmod(F.xxhash64(*identity, number, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
         return F.size(F.filter("steps", lambda step: step < uniform))
 
     copies = F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0), lambda total, i: total + draw(i))
-    rows = docs.select(F.struct("*").alias("doc"))
-    counted = rows.join(steps, F.col("doc.source").eqNullSafe(F.col("of"))).select("doc", copies.alias("copies"))
-    each = counted.filter("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-    place = F.xxhash64(F.col("doc.doc_id"), "copy", F.lit(seed + 1))
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    rows = docs.select(F.struct("*").alias("doc"), unnamed.alias("place_in_table"))
+    counted = rows.join(steps, F.col("doc.source").eqNullSafe(F.col("of"))).select("doc", "place_in_table", copies.alias("copies"))
+    each = counted.filter("copies > 0").select("doc", "place_in_table", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    place = F.xxhash64(*identity, "copy", F.lit(seed + 1))
     placed = each.select("doc", place.alias("place"))
     return placed.repartition("place").sortWithinPartitions("place").select("doc.*")

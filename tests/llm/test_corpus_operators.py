@@ -181,6 +181,32 @@ def test_mixing_reaches_the_target_shares(spark, no_docs):
     assert source_mixing.mix_sources(no_docs).count() == 0
 
 
+def test_copies_equal_a_plain_inversion(spark):
+    mixed = source_mixing.mix_sources(spark.range(500).selectExpr("id as doc_id", "'s' as source"), growth=2.5, seed=23)
+    found = {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    for doc in range(500):
+        number = 42
+        for value in (doc.to_bytes(8, "little"), (1).to_bytes(4, "little"), (23).to_bytes(4, "little")):
+            number = xxhash.xxh64_intdigest(value, number)
+        uniform, copies, below = (number % (1 << 52) + 0.5) / (1 << 52), 0, math.exp(-2.5)
+        while below < uniform:
+            copies += 1
+            below += math.exp(-2.5) * 2.5**copies / math.factorial(copies)
+        assert found.get(doc, 0) == copies
+
+
+@pytest.mark.parametrize("seed", [17, 18, 19, 20])
+def test_documents_without_an_id_are_drawn_one_by_one(spark, seed):
+    unnamed = spark.range(1000).selectExpr("cast(null as long) as doc_id", "'s' as source", "id as number")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = source_mixing.mix_sources(unnamed, seed=seed).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert 880 < len(mixed) < 1120 and len({r["number"] for r in mixed}) > 500
+    assert max(Counter(r["task"] for r in mixed).values()) < 600
+
+
 def test_a_large_mean_is_drawn_in_parts(spark):
     few = spark.range(300).selectExpr("id as doc_id", "'s' as source")
     counts = source_mixing.mix_sources(few, growth=90.0).groupBy("doc_id").count().agg(F.avg("count"), F.variance("count")).first()
