@@ -8,7 +8,6 @@ from lagwatch.functions.expressions import (
     cohort_month,
     day_lag,
     exact_fraction,
-    exact_pct,
     label_ordinal,
     lag_bucket,
     latest_stage_time,
@@ -29,7 +28,6 @@ __all__ = [
     "cohort_month",
     "day_lag",
     "exact_fraction",
-    "exact_pct",
     "label_ordinal",
     "lag_bucket",
     "latest_stage_time",

@@ -115,12 +115,6 @@ def safe_pct(num: ColumnOrName, den: ColumnOrName) -> Column:
     return F.when(d > 0, _round_half_up_ratio(n, d))
 
 
-def exact_pct(num: ColumnOrName, den: ColumnOrName) -> Column:
-    """Unrounded fraction num / den as a double; null when den is 0 or null."""
-    n, d = _col(num), _col(den)
-    return F.when(d > 0, n.cast("double") / d.cast("double"))
-
-
 def pct_point_change(
     num: ColumnOrName, den: ColumnOrName, prev_num: ColumnOrName, prev_den: ColumnOrName
 ) -> Column:

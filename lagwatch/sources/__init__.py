@@ -11,7 +11,6 @@ from lagwatch.sources.tables import (
     latest_snapshot,
     load_tables,
     read_table,
-    snapshot_at,
 )
 
 __all__ = [
@@ -23,5 +22,4 @@ __all__ = [
     "latest_snapshot",
     "load_tables",
     "read_table",
-    "snapshot_at",
 ]

@@ -43,11 +43,6 @@ def latest_snapshot(df: DataFrame, partition: str = "ds", at: str | None = None)
     return df.where(snapshot_condition(df, partition, at))
 
 
-def snapshot_at(df: DataFrame, value: str, partition: str = "ds") -> DataFrame:
-    """Keep the rows of one named snapshot; an absent value gives no rows."""
-    return df.where(F.col(partition) == F.lit(value))
-
-
 class Tables:
     """The four input tables of one data root.
 

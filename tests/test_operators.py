@@ -14,12 +14,14 @@ from lagwatch.functions import (
     bucket_label,
     bucket_ordinal,
     day_lag,
+    lag_bucket,
     latest_stage_time,
     monday_of,
+    outcome_lag,
     pct_point_change,
     safe_pct,
 )
-from lagwatch.operators import filters, outcome_pivot
+from lagwatch.operators import filters, outcome_pivot, report_order, windows
 from lagwatch.operators.ranking import score_rank, top_k
 
 
@@ -139,3 +141,19 @@ def test_filters_by_stage_and_service_level(spark):
     df = spark.createDataFrame(rows, "id string, sla_performance_flag string, order_to_rts_days int, tts_time timestamp_ntz")
     assert [r["id"] for r in filters.stage_present_filter(df, "tts_time").collect()] == ["a"]
     assert [r["id"] for r in filters.sla_filter(df).collect()] == ["a"]
+
+
+def test_lag_and_bucket_of_each_outcome(spark):
+    start, end = dt.datetime(2026, 5, 1, 23), dt.datetime(2026, 5, 9, 1)
+    rows = [("Failed", start, end, None), ("Delivered", start, end, start), ("Delivered", start, end, None), (None, start, end, end)]
+    table = spark.createDataFrame(rows, "outcome string, tts_time timestamp_ntz, fd_time timestamp_ntz, delivered_time timestamp_ntz")
+    found = table.select(outcome_lag().alias("days"), lag_bucket(outcome_lag()).alias("bucket")).collect()
+    assert [tuple(r) for r in found] == [(8, "8 days and above"), (0, "1 day"), (None, None), (None, None)]
+
+
+def test_concentrations_and_order_of_a_report(spark):
+    rows = [("M2", "2 days", 1, 0), ("M1", "other", 0, 2), ("M1", "8 days and above", 3, 1), ("M1", "1 day", 1, 1)]
+    table = spark.createDataFrame(rows, "market_code string, time_lag_bucket string, fd_packages long, sd_packages long")
+    shares = windows.sd_concentration(windows.fd_concentration(table, ["market_code"]), ["market_code"])
+    found = [tuple(r)[:2] + tuple(r)[4:] for r in report_order(shares, ["market_code"]).collect()]
+    assert found == [("M1", "1 day", 25.0, 25.0), ("M1", "8 days and above", 75.0, 25.0), ("M1", "other", 0.0, 50.0), ("M2", "2 days", 100.0, None)]
