@@ -35,7 +35,7 @@ from lagwatch.llm.components import connected_components
 #: Vectors that the axes and the cuts between blocks are fitted on.  They decide the speed only, never the links.
 FITTED_ON = 20_000
 #: Vectors in a block: as few as keep all cores busy, and no more than fit in a task twice.
-SMALL_BLOCK, LARGE_BLOCK = 8_192, 65_536
+SMALL_BLOCK, LARGE_BLOCK = 1_024, 65_536
 #: Rows and columns of a tile.
 TILE = (1024, 4096)
 #: Leading axes along which blocks are cut and held apart.

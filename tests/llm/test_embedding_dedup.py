@@ -44,7 +44,7 @@ def rows(seed=3, dims=24):
     return table + [(*o, None) for o in odd]
 
 
-@pytest.mark.parametrize(("small", "large"), [(8192, 65536), (16, 40), (30, 30)])
+@pytest.mark.parametrize(("small", "large"), [(1024, 65536), (16, 40), (30, 30)])
 def test_links_and_components_equal_all_pairs(spark, monkeypatch, small, large):
     monkeypatch.setattr(embedding_dedup, "SMALL_BLOCK", small)
     monkeypatch.setattr(embedding_dedup, "LARGE_BLOCK", large)
