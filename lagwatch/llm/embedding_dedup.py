@@ -195,7 +195,7 @@ def near_copies(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     sample = distinct.filter(drawn(1.2 * FITTED_ON / count, "node")).select("packed").limit(FITTED_ON).toPandas()
     unit = as_matrix(sample["packed"], dims, kind) if len(sample) else np.eye(dims)
     axes = principal_axes(unit)
-    size = min(max(count // 8, SMALL_BLOCK), LARGE_BLOCK)
+    size = min(max(-(-count // 8), SMALL_BLOCK), LARGE_BLOCK)
     cuts = median_cuts(unit @ axes, min(12, math.ceil(math.log2(max(1.0, count / size)))))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
