@@ -31,6 +31,7 @@ from lagwatch.plans import (
     outcomes,
     outlook,
     quality,
+    stage_paths,
 )
 from lagwatch.sources import load_tables
 from lagwatch.sources.tables import table_path
@@ -223,6 +224,12 @@ def outcome_chances_by_age(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.outcome_chances_by_age(_tables(spark, root).logistics)
 
 
+def stage_path_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of each ending for packages at each stage, and the stage after which they are lost."""
+    t = _tables(spark, root)
+    return stage_paths.stage_path_outcomes(t.fulfillment, t.logistics)
+
+
 def late_failure_attribution(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Whether late packages fail because they are late or because of who ordered them."""
     columns = ("buyer_account_id", "payment_method_type", "buyer_risk_segment")

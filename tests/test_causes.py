@@ -6,16 +6,18 @@ import math
 import random
 from fractions import Fraction
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lagwatch import reports
-from lagwatch.plans import causes, causes_sql, market_repair, market_repair_sql, outcomes, outcomes_sql
+from lagwatch.plans import causes, causes_sql, market_repair, market_repair_sql, outcomes, outcomes_sql, stage_paths, stage_paths_sql
 from lagwatch.sources import load_tables
 from tests.compare import assert_matches_sql, spark_rows
 
 CASES = [
     (reports.outcome_chances_by_age, outcomes_sql.OUTCOME_CHANCES_BY_AGE_SQL),
+    (reports.stage_path_outcomes, stage_paths_sql.STAGE_PATH_OUTCOMES_SQL),
     (reports.tail_early_warning, outcomes_sql.TAIL_EARLY_WARNING_SQL),
     (reports.late_failure_attribution, causes_sql.LATE_FAILURE_ATTRIBUTION_SQL),
     (reports.market_code_repair, market_repair_sql.MARKET_CODE_REPAIR_SQL),
@@ -54,6 +56,24 @@ def test_chances_of_four_packages(spark):
         assert [r[name] for r in found] == pytest.approx(expected)
 
 
+def test_endings_follow_the_moves_between_stages():
+    """A third of the moves from pickup lead to a failed attempt, and a quarter of those from there back to pickup."""
+    paths = [
+        (["ORDERED", "cancelled"], 1),
+        (["ORDERED", "RTS", "TTS", "delivered"], 5),
+        (["ORDERED", "RTS", "TTS", "DELIVERY_FAILED", "failed"], 2),
+        (["ORDERED", "RTS", "TTS", "DELIVERY_FAILED", "TTS", "delivered"], 1),
+        (["ORDERED", "RTS", "DELIVERY_FAILED", "failed"], 1),
+    ]
+    found = stage_paths._chances(pd.DataFrame(paths, columns=["path", "n"]).assign(market_code="MARKET_1"))
+    failed = found[found["ending"] == "failed"].set_index("stage")
+    assert failed["chance"].to_dict() == pytest.approx(
+        {"ORDERED": 3 / 10, "RTS": 3 / 9, "TTS": 3 / 11, "DELIVERY_FAILED": 9 / 11}
+    )
+    assert failed["observed_share"].to_dict() == pytest.approx({"ORDERED": 3 / 10, "RTS": 3 / 9, "TTS": 2 / 8, "DELIVERY_FAILED": 3 / 4})
+    assert failed["ended_here"].to_dict() == {"ORDERED": 0, "RTS": 0, "TTS": 0, "DELIVERY_FAILED": 3}
+
+
 def test_calm_markets_seldom_raise_a_false_alarm(spark):
     """A thousand markets, made up and unchanged for two years, and one whose late failures double."""
     rng = random.Random(12)
