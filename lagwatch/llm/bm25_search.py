@@ -17,7 +17,8 @@ index.  Defined cases: null and empty texts match nothing and, as queries,
 return no row; only documents that share a term with the query are returned;
 equal scores are ordered by doc_id; a repeated query term counts each time;
 query rows that share a doc_id are one query, in which each term counts as often
-as in the row that has it most, so a repeated row changes nothing.
+as in the row that has it most, so a repeated row changes nothing; a null doc_id
+is an id like any other, lower than all.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ QUERIES_AT_ONCE = 256
 #: Terms of all queries in one block, repeated terms of different queries included (about 16 bytes each).
 TERMS_PER_QUERY_BLOCK = 1_000_000
 DECIMALS = 6
+#: Stands for a null doc_id inside, since pandas would turn a column with nulls into inexact numbers.
+NO_ID = -(1 << 63)
 
 _WORD = re.compile(r"\w+")
 INDEX = "doc_ids array<long>, lengths array<int>, terms array<long>, ends array<int>, docs array<int>, times array<int>"
@@ -60,6 +63,10 @@ def _term_ids(words: list[str]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(w) for w in words], dtype=np.uint64).view(np.int64)
 
 
+def _with_whole_ids(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+
+
 def build_index(docs: DataFrame) -> DataFrame:
     """One row per shard: its documents, its terms in order of their hash, and the postings of each term."""
 
@@ -90,7 +97,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 }
             )
 
-    return stored(docs.select("doc_id", "text").mapInPandas(index, INDEX), "search-index")
+    return stored(_with_whole_ids(docs).mapInPandas(index, INDEX), "search-index")
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
@@ -102,7 +109,7 @@ def query_terms(queries: DataFrame) -> DataFrame:
                 counts = term_counts(text)
                 yield pd.DataFrame({"query_id": query, "term": _term_ids(list(counts)), "times": list(counts.values())})
 
-    found = queries.select("doc_id", "text").mapInPandas(split, "query_id long, term long, times int")
+    found = _with_whole_ids(queries).mapInPandas(split, "query_id long, term long, times int")
     return found.groupBy("query_id", "term").agg(F.max("times").alias("times"))
 
 
@@ -243,4 +250,6 @@ def search(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
     found = [_search_block(index, weighted.filter(in_block == i).toArrow().to_pandas(), mean_length, k) for i in range(blocks)]
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     ranked = reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(best_first))
-    return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    return ranked.filter(F.col("rank") <= k).select(
+        F.nullif("query_id", F.lit(NO_ID)).alias("query_id"), "rank", F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "score"
+    )

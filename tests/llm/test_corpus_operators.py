@@ -47,6 +47,20 @@ def test_search_returns_the_best_of_all_shards(spark, docs, no_docs):
     assert bm25_search.search(no_docs, docs).count() == 0
 
 
+def test_search_in_one_shard_of_many_blocks_keeps_large_and_null_ids(spark):
+    rng = random.Random(21)
+    words = [f"w{i}" for i in range(400)]
+    ids = [None, 2**53 + 1, *range(1500)]
+    table = [(i, " ".join(rng.choices(words, [1 / (n + 1) for n in range(400)], k=rng.randint(1, 60)))) for i in ids]
+    docs = spark.createDataFrame(table, "doc_id long, text string").coalesce(1)
+    found = bm25_search.search(docs.filter("doc_id is null or doc_id > 1490"), docs, k=5).orderBy("rank").collect()
+    known = [(bm25_search.NO_ID if i is None else i, text) for i, text in table]
+    for query, text in table:
+        if query is None or query > 1490:
+            best = [bm25_search.NO_ID if r["doc_id"] is None else r["doc_id"] for r in found if r["query_id"] == query]
+            assert best == _brute_search(known, text, 5)
+
+
 def test_query_rows_with_one_id_are_one_query(spark, docs):
     queries = docs.filter("doc_id in (3, 20)")
     once, twice = (sorted(map(tuple, bm25_search.search(q, docs, k=8).collect())) for q in (queries, queries.union(queries)))
