@@ -18,7 +18,9 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -26,13 +28,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwatch.llm.common import drawn
-from lagwatch.llm.span_tagger import PAD, SpanTagger, symbol
+from lagwatch.llm.span_tagger import PAD, SpanTagger, symbol, symbols_of
 
 #: Kinds in the order in which spans with the same start are listed; label 0 of the tagger is plain text.
 KINDS = ("email", "ip", "card", "phone")
 WINDOW = 48
 STRIDE = 24
 CONTEXT = 12
+#: Characters after which a group of texts goes to the tagger, and windows that it reads together; they bound its memory.
+AT_ONCE = 1 << 19
+WINDOWS_AT_ONCE = 1024
 
 _LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -92,32 +97,49 @@ def windows(text: str) -> list[int]:
     return starts
 
 
-def tagged_spans(texts: list[str], tagger: SpanTagger, at_once: int = 2048) -> list[list[tuple[int, int, int]]]:
+def tagged_spans(texts: list[str], tagger: SpanTagger) -> Iterator[list[tuple[int, int, int]]]:
     """Spans (start, kind, end) that the tagger sees in each text, whatever the patterns say."""
-    placed = [(row, start) for row, text in enumerate(texts) for start in windows(text)]
-    labels: list[dict[int, tuple[int, int]]] = [{} for _ in texts]  # position -> (context around it, label)
-    for first in range(0, len(placed), at_once):
-        part = placed[first : first + at_once]
-        symbols = np.full((len(part), WINDOW), PAD)
-        for i, (row, start) in enumerate(part):
-            read = texts[row][start : start + WINDOW]
-            symbols[i, : len(read)] = [symbol(c) for c in read]
-        decoded = tagger.decode(symbols)
-        for i, k in zip(*map(np.ndarray.tolist, np.nonzero(symbols)), strict=True):
-            row, start = part[i]
-            edge = min(k if start else WINDOW, WINDOW - 1 - k if start + WINDOW < len(texts[row]) else WINDOW)
-            labels[row][start + k] = max(labels[row].get(start + k, (-1, 0)), (edge, int(decoded[i, k])))
-    result = []
-    for seen in labels:
-        spans: list[tuple[int, int, int]] = []
-        for at in sorted(seen):
-            label = seen[at][1]
-            if label and spans and spans[-1][2] == at and spans[-1][1] == label - 1:
-                spans[-1] = (spans[-1][0], label - 1, at + 1)
-            elif label:
-                spans.append((at, label - 1, at + 1))
-        result.append(spans)
-    return result
+    group: list[tuple[str, list[int]]] = []
+    size = 0
+    for text in texts:
+        group.append((text, windows(text)))
+        size += len(text)
+        if size >= AT_ONCE:
+            yield from _spans_of_group(group, tagger)
+            group, size = [], 0
+    yield from _spans_of_group(group, tagger)
+
+
+def _spans_of_group(group: list[tuple[str, list[int]]], tagger: SpanTagger) -> list[list[tuple[int, int, int]]]:
+    """Spans of several texts with their windows, laid out one after the other with padding between them."""
+    spans: list[list[tuple[int, int, int]]] = [[] for _ in group]
+    rows = [row for row, (_, starts) in enumerate(group) if starts]
+    if not rows:
+        return spans
+    padding = np.full(WINDOW, PAD, dtype=np.uint8)
+    symbols = np.concatenate([part for row in rows for part in (symbols_of(group[row][0]), padding)])
+    lengths = np.array([len(group[row][0]) for row in rows])
+    offsets = np.cumsum(lengths + WINDOW) - lengths - WINDOW
+    text_of = np.repeat(np.arange(len(rows)), [len(group[row][1]) for row in rows])
+    starts = np.concatenate([group[row][1] for row in rows]).astype(np.int64)
+
+    inside, labels = np.arange(WINDOW), len(KINDS) + 1
+    best = np.zeros(len(symbols), dtype=np.int16)  # context around a character and its label, in one number
+    for first in range(0, len(starts), WINDOWS_AT_ONCE):
+        part = slice(first, first + WINDOWS_AT_ONCE)
+        start, text = starts[part, None], text_of[part, None]
+        places = offsets[text] + start + inside
+        # A window's edge lacks context only where the text goes on beyond it.
+        before = np.where(start > 0, inside, WINDOW)
+        after = np.where(start + WINDOW < lengths[text], WINDOW - 1 - inside, WINDOW)
+        np.maximum.at(best, places, labels * (np.minimum(before, after) + 1) + tagger.decode(symbols[places]))
+    found = np.where(symbols == PAD, 0, best % labels)
+    bounds = np.append(np.flatnonzero(np.diff(found, prepend=-1)), len(found))
+    for at in np.flatnonzero(found[bounds[:-1]]):
+        start, end = int(bounds[at]), int(bounds[at + 1])
+        text = int(np.searchsorted(offsets, start, side="right")) - 1
+        spans[rows[text]].append((start - int(offsets[text]), int(found[start]) - 1, end - int(offsets[text])))
+    return spans
 
 
 def _plausible(text: str, start: int, kind: int, end: int) -> bool:
@@ -141,16 +163,15 @@ def find_spans(texts: list[str | None], tagger: SpanTagger) -> list[tuple[list,
     result = []
     for text, tagged in zip(whole, tagged_spans(whole, tagger), strict=True):
         known = known_forms(text)
-        taken = set()
-        for start, _, end in known:
-            taken.update(range(start, end))
+        starts, reach = [k[0] for k in known], list(accumulate((k[2] for k in known), max, initial=0))
         added = []
         for start, kind, end in tagged:
             while end > start and text[end - 1] in " \n.,-":
                 end -= 1
             while end > start and text[start] in " \n.,-":
                 start += 1
-            if end > start and taken.isdisjoint(range(start, end)) and _plausible(text, start, kind, end):
+            # Of the known spans that start before this one ends, none may reach into it.
+            if end > start and reach[bisect_left(starts, end)] <= start and _plausible(text, start, kind, end):
                 added.append((start, kind, end))
         result.append((known, added))
     return result

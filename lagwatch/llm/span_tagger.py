@@ -25,6 +25,19 @@ def symbol(char: str) -> int:
     return 1 + len(SIGNS) + kinds.index(True)
 
 
+_ASCII = np.array([symbol(chr(c)) for c in range(128)], dtype=np.uint8)
+
+
+def symbols_of(text: str) -> np.ndarray:
+    """The symbol of every character of a text."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    symbols = _ASCII[np.minimum(codes, 127)]
+    beyond = np.flatnonzero(codes > 127)
+    other, place = np.unique(codes[beyond], return_inverse=True)
+    symbols[beyond] = np.array([symbol(chr(c)) for c in other], dtype=np.uint8)[place]
+    return symbols
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
@@ -56,8 +69,8 @@ class SpanTagger:
             }
         )
 
-    def _run(self, symbols: np.ndarray, way: int) -> tuple[np.ndarray, list]:
-        """Hidden states of one direction in reading order, and what the gradient needs."""
+    def _run(self, symbols: np.ndarray, way: int, learn: bool) -> tuple[np.ndarray, list]:
+        """Hidden states of one direction in reading order, and what the gradient needs if it is to learn."""
         w = self.weights
         size = w["recurrent"].shape[1]
         read = symbols[:, ::-1] if way else symbols
@@ -72,13 +85,14 @@ class SpanTagger:
             reach = np.tanh(c)
             h = o * reach
             states[:, t] = h
-            steps.append((i, f, o, g, reach, before_h, before_c))
+            if learn:
+                steps.append((i, f, o, g, reach, before_h, before_c))
         return states, steps
 
-    def emissions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+    def emissions(self, symbols: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray, tuple]:
         """Label scores (windows x characters x labels)."""
-        ahead, first = self._run(symbols, 0)
-        back, second = self._run(symbols, 1)
+        ahead, first = self._run(symbols, 0, learn)
+        back, second = self._run(symbols, 1, learn)
         hidden = np.concatenate([ahead, back[:, ::-1]], axis=2)
         return hidden @ self.weights["out"] + self.weights["bias"], hidden, (first, second)
 
@@ -100,7 +114,7 @@ class SpanTagger:
         """Mean negative log-likelihood of the labelled windows and its gradient."""
         w = self.weights
         n, length = symbols.shape
-        scores, hidden, steps = self.emissions(symbols)
+        scores, hidden, steps = self.emissions(symbols, learn=True)
         forward, backward = np.empty_like(scores), np.zeros_like(scores)
         forward[:, 0] = scores[:, 0]
         for t in range(1, length):
