@@ -43,6 +43,8 @@ BLOCK = 64
 COMMON = 32
 #: Documents in one shard at most; bounds what a task holds for its common terms.
 SHARD = 4096
+#: Shards in one file of the index; bounds what a task holds while it writes or reads them.
+SHARDS_PER_FILE = 4
 QUERIES_AT_ONCE = 256
 #: Terms of all queries in one block, repeated terms of different queries included (about 16 bytes each).
 TERMS_PER_QUERY_BLOCK = 1_000_000
@@ -97,7 +99,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 }
             )
 
-    return stored(_with_whole_ids(docs).mapInPandas(index, INDEX), "search-index")
+    return stored(_with_whole_ids(docs).mapInPandas(index, INDEX), "search-index", SHARDS_PER_FILE)
 
 
 def query_terms(queries: DataFrame) -> DataFrame:

@@ -28,15 +28,17 @@ def drawn(share: float, *of: str) -> Column:
     return F.pmod(F.xxhash64(*of), F.lit(1 << 52)) < F.lit(int(min(1.0, share) * (1 << 52)))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` once to the session's shared folder and read it back.
 
     Later steps then start from files that every executor sees, so a lost
-    executor costs a reread and not the whole lineage.
+    executor costs a reread and not the whole lineage.  Rows of many megabytes
+    need few ``rows_per_file`` (0: no limit), since a task holds thousands of
+    rows of one file at once, but never those of two.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/lagwatch-llm/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

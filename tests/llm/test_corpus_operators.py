@@ -61,6 +61,14 @@ def test_search_in_one_shard_of_many_blocks_keeps_large_and_null_ids(spark):
             assert best == _brute_search(known, text, 5)
 
 
+def test_index_files_hold_few_shards_however_many_documents_a_task_reads(spark):
+    docs = spark.range(0, 6 * bm25_search.SHARD, 1, 1).selectExpr("id as doc_id", "concat('w', id % 7) as text")
+    index = bm25_search.build_index(docs)
+    files = index.groupBy(F.input_file_name()).agg(F.count("*").alias("shards"), F.sum(F.size("doc_ids")).alias("docs")).collect()
+    assert sum(f["docs"] for f in files) == 6 * bm25_search.SHARD
+    assert max(f["shards"] for f in files) <= 4
+
+
 def test_query_rows_with_one_id_are_one_query(spark, docs):
     queries = docs.filter("doc_id in (3, 20)")
     once, twice = (sorted(map(tuple, bm25_search.search(q, docs, k=8).collect())) for q in (queries, queries.union(queries)))
