@@ -1,29 +1,28 @@
-"""Alerts for packages in transit for too long, raised by timers over the tracking feed.
+"""Alerts for packages in transit for too long, raised by session windows over the tracking feed.
 
 Time in this stream is the time at which events were received, since an alert
-can rest on what was known at its moment only.  Each package keeps when it
-learned of which pickup and of its first outcome.  From these follows the first
-moment at which it is overdue, and a timer is set to it.  The timer goes off once
-the stream's watermark has passed that moment, whether or not the package is
-heard of again.  A clock, streamed beside the feed, moves the watermark on when
-the feed is silent.
-
-Timers and what packages know are part of the stream's checkpointed state, and
-the alert table commits each batch once, so a restart neither loses nor repeats
-an alert.  State stays for every package that was picked up, as a row of a few
-numbers; an alerted package must not be alerted again, however late its next
-event is.
+can rest on what was known at its moment only.  News of a pickup opens a wait,
+which ends once that pickup is so many hours ago.  News of a later pickup within
+the wait prolongs it, and an outcome known by its end makes it last forever.
+These are session windows: waits that touch are one, and the first of a package
+that comes to an end is its alert.  It is raised when the stream's watermark has
+passed that end, whether or not the package is heard of again.  A clock, streamed
+beside the feed, moves the watermark on when the feed is silent.
+
+Open waits are part of the stream's checkpointed state.  Each batch writes its
+alerts to a folder of its own, without the packages that earlier batches alerted,
+and a batch repeated after a stop replaces its folder.  So a restart neither
+loses nor repeats an alert.  State stays for every package with a known outcome,
+as one row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lagwatch.config import PACKAGE_KEY
 from lagwatch.sources.schemas import TRACKING_SCHEMA
@@ -32,80 +31,64 @@ from lagwatch.streaming.feed import FeedTables, entries_of, feed_stream, run_to_
 _KEY = list(PACKAGE_KEY)
 _HOUR = 3_600_000_000
 _EPOCH = dt.datetime(1970, 1, 1)
-#: Stands for the pickup time where an event tells of an outcome.
-_OUTCOME = -(1 << 62)
+#: Microseconds that no watermark outlives, about 30,000 years.
+_FOREVER = 950_000_000_000_000_000
 #: Ways that the events of one reference are dealt out on before those without a package are dropped.
 _SPREAD = 8
 
 ALERTS = "tracking_reference string, market_code string, tts_time timestamp_ntz, alert_ts timestamp_ntz"
-#: When a package learned of a pickup, and that pickup (pairs, by time), when of an outcome, and whether it was alerted.
-STATE = "learned array<bigint>, picked_up array<bigint>, ended bigint, alerted boolean"
-
-
-def later_pickups(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The (received, picked up) pairs that told of a later pickup than known by then."""
-    kept: list[tuple[int, int]] = []
-    for received, picked_up in sorted(pairs, key=lambda p: (p[0], -p[1])):
-        if not kept or picked_up > kept[-1][1]:
-            kept.append((received, picked_up))
-    return kept
-
-
-def first_overdue(pickups: list[tuple[int, int]], ended: int | None, limit: int) -> tuple[int, int] | None:
-    """First moment at which the latest known pickup is ``limit`` ago and no outcome is known, and that pickup."""
-    for n, (received, picked_up) in enumerate(pickups):
-        moment = max(received, picked_up + limit)
-        news = [t for t in (pickups[n + 1][0] if n + 1 < len(pickups) else None, ended) if t is not None]
-        if all(moment < t for t in news):
-            return moment, picked_up
-    return None
-
-
-def _follow(limit: int):
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        learned, picked_up, ended, alerted = state.get if state.exists else ([], [], None, False)
-        pickups = list(zip(learned, picked_up, strict=True))
-        if state.hasTimedOut:
-            moment, latest = first_overdue(pickups, ended, limit)
-            state.update(([], [], None, True))
-            yield pd.DataFrame([(*key, *(pd.Timestamp(t, unit="us") for t in (latest, moment)))], columns=[*_KEY, "tts_time", "alert_ts"])
-            return
-        for batch in batches:
-            for received, picked_up in zip(batch["received"].tolist(), batch["picked_up"].tolist(), strict=True):
-                if picked_up != _OUTCOME:
-                    pickups.append((received, picked_up))
-                elif ended is None or received < ended:
-                    ended = received
-        if alerted:
-            state.update(([], [], None, True))
-            return
-        pickups = later_pickups(pickups)
-        state.update(([p[0] for p in pickups], [p[1] for p in pickups], ended, False))
-        overdue = first_overdue(pickups, ended, limit)
-        if overdue:
-            state.setTimeoutTimestamp(max(overdue[0] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-
-    return follow
-
-
-def _micros(time: str):
+
+
+def _micros(time: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), F.col(time))
 
 
-def overdue_alerts(feed: DataFrame, packages: DataFrame, hours: int, lateness: dt.timedelta) -> DataFrame:
-    """Streaming alerts (package, ``tts_time``, ``alert_ts``) for ``packages``, a table of package keys, each once."""
-    rows = feed.where(F.col("stage").isin("TTS", "DELIVERED", "DELIVERY_FAILED")).select(
+def _time(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH)).cast("timestamp_ntz")
+
+
+def overdue_waits(feed: DataFrame, packages: DataFrame, hours: int, lateness: dt.timedelta) -> DataFrame:
+    """Streaming waits (package, ``tts_time``, ``alert_ts``) that ended without a known outcome.
+
+    ``packages`` is a table of package keys, each once.  A package picked up
+    again after an alert can have further waits.
+
+    A window needs some length and has no part in its end, but a wait can be
+    over at once and includes its last moment.  So the stream's time is twice
+    the real one: a wait ends at the odd number after its last moment.
+    """
+    pickup = (F.col("stage") == "TTS") & F.col("event_ts").isNotNull()
+    rows = feed.where(pickup | F.col("stage").isin("DELIVERED", "DELIVERY_FAILED")).select(
         *_KEY,
         _micros("received_ts").alias("received"),
-        F.when(F.col("stage") == "TTS", _micros("event_ts")).otherwise(_OUTCOME).alias("picked_up"),
+        F.when(pickup, _micros("event_ts")).alias("picked_up"),
         # A carrier's test label can hold a large part of all events, and no package matches it.
         F.pmod(F.xxhash64("received_ts", "event_ts"), F.lit(_SPREAD)).alias("way"),
     )
-    timed = rows.withColumn("arrived", F.timestamp_micros("received")).withWatermark("arrived", f"{lateness.total_seconds()} seconds")
+    timed = rows.withColumn("arrived", F.timestamp_micros(2 * F.col("received"))).withWatermark("arrived", f"{2 * lateness.total_seconds()} seconds")
     # The clock's own row moves the watermark and matches no package.
     ways = packages.select(*_KEY, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SPREAD - 1).cast("long"))).alias("way"))
-    known = timed.join(ways, [*_KEY, "way"]).drop("way")
-    return known.groupBy(*_KEY).applyInPandasWithState(_follow(hours * _HOUR), ALERTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    known = timed.join(ways, [*_KEY, "way"])
+    still = F.greatest(F.lit(0), F.col("picked_up") + hours * _HOUR - F.col("received"))
+    length = F.when(F.col("picked_up").isNull(), F.lit(_FOREVER)).otherwise(2 * still + 1)
+    wait = F.session_window("arrived", F.make_interval(secs=(length / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")))
+    waits = known.groupBy(*_KEY, wait.alias("wait")).agg(F.max("picked_up").alias("picked_up"))
+    return waits.select(*_KEY, _time(F.col("picked_up")).alias("tts_time"), _time(F.shiftright(F.unix_micros("wait.end"), 1)).alias("alert_ts"))
+
+
+def write_alerts(waits: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
+    """Keep the first wait of each package in a Parquet table with a folder per batch."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first = batch.groupBy(*_KEY).agg(F.min_by("tts_time", "alert_ts").alias("tts_time"), F.min("alert_ts").alias("alert_ts"))
+        earlier = [n for n, _ in entries_of(spark, table_dir) if n.startswith("batch_id=") and int(n.removeprefix("batch_id=")) < batch_id]
+        if earlier:
+            alerted = spark.read.schema(ALERTS).parquet(*[os.path.join(table_dir, n) for n in earlier])
+            first = first.join(alerted, _KEY, "left_anti")
+        first.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
+
+    run_to_end(waits.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
 
 
 def set_clock(spark: SparkSession, folder: str, now: dt.datetime) -> None:
@@ -129,9 +112,8 @@ def overdue_contacts(
     alerts so far.  An event may be read up to ``lateness`` after later ones;
     with a call, everything received up to its ``as_of`` has to have arrived.
     """
-    checkpoint, alerts, clock = feed.paths("overdue_checkpoint", "overdue_alerts", "overdue_clock")
+    checkpoint, alerts, clock = feed.paths("overdue_waits_checkpoint", "overdue_wait_alerts", "overdue_waits_clock")
     set_clock(feed.spark, clock, as_of + lateness + dt.timedelta(seconds=1))
     events = feed.stream().unionByName(feed_stream(feed.spark, clock))
-    writer = overdue_alerts(events, packages, hours, lateness).writeStream.format("parquet").outputMode("append")
-    run_to_end(writer.option("path", alerts).option("checkpointLocation", checkpoint))
-    return feed.spark.read.schema(ALERTS).parquet(alerts).where(F.col("alert_ts") <= F.lit(as_of))
+    write_alerts(overdue_waits(events, packages, hours, lateness), alerts, checkpoint)
+    return feed.spark.read.schema(ALERTS).parquet(alerts).where(F.col("alert_ts") <= F.lit(as_of)).select(*_KEY, "tts_time", "alert_ts")

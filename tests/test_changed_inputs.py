@@ -26,7 +26,8 @@ def feed_as_folder(spark, sf_small, tmp_path_factory):
     """The same tables with the feed stored as a folder of part files."""
     root = str(tmp_path_factory.mktemp("folder-feed"))
     read_table(spark, sf_small, "tracking_updates").repartition(3).write.parquet(f"{root}/tracking_updates.parquet")
-    os.symlink(f"{sf_small}/logistics_detail.parquet", f"{root}/logistics_detail.parquet")
+    for name in ("fulfillment_core", "logistics_detail"):
+        os.symlink(f"{sf_small}/{name}.parquet", f"{root}/{name}.parquet")
     return root
 
 
